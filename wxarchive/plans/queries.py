@@ -14,12 +14,16 @@ from pyspark.sql import types as T
 from wxarchive.operators import catalog as cat
 from wxarchive.operators import census
 from wxarchive.operators import observations as obs
+from wxarchive.operators import estimates
+from wxarchive.operators import geo
 from wxarchive.operators import quality
-from wxarchive.schemas import CATALOG_SCHEMA, CORE_ELEMENTS, DAILY_COLUMNS, DAILY_SCHEMA
+from wxarchive.plans.batch import run_archive_batch
+from wxarchive.schemas import CORE_ELEMENTS, DAILY_COLUMNS, DAILY_SCHEMA, PAIR_SCHEMA
 from wxarchive.session import run_dir
 from wxarchive.sources import exports
 from wxarchive.sources.archive import open_archive
 from wxarchive.sources.daily import load_daily
+from wxarchive.sources.incremental import incremental_load
 
 RAINFALL_SCHEMA = T.StructType(
     [
@@ -337,4 +341,69 @@ def export_reconciliation(spark: SparkSession, root: str, code: str = "NZ", outp
     return both.withColumn("matches", F.col("source_rows") == F.col("export_rows"))
 
 
+def incremental_daily_load(spark: SparkSession, root: str, years=None, output: str | None = None) -> DataFrame:
+    """Load the archive year by year into a table split by file year, and return the table."""
+    path = output or run_dir(spark, "incremental_daily_load")
+    return incremental_load(open_archive(spark, root), f"{path}/table", f"{path}/progress", years=years)
+
+
+def weather_archive_batch(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    return run_archive_batch(spark, root, output)
+
+
+# Geography ------------------------------------------------------------------------------------
+
+
+def country_station_pair_distances(spark: SparkSession, root: str, country: str = "New Zealand", output: str | None = None) -> DataFrame:
+    """Every ordered pair of different stations of a country with its distance, stored as headerless CSV."""
+    pairs = geo.country_pairs(_catalog(spark, root), country)
+    path = output or run_dir(spark, "country_station_pair_distances")
+    exports.write_csv(pairs, path, header=False, mode="errorifexists")
+    return exports.read_csv(spark, path, PAIR_SCHEMA)
+
+
+def closest_station_pairs(spark: SparkSession, root: str, country: str = "New Zealand", k: int = 20) -> DataFrame:
+    return geo.closest_pairs(_catalog(spark, root), country, k)
+
+
+def cross_country_pair_distances(spark: SparkSession, root: str, first: str = "New Zealand", second: str = "Australia") -> DataFrame:
+    catalog = _catalog(spark, root)
+    return geo.cross_pairs(census.in_country(catalog, first), census.in_country(catalog, second))
+
+
+def pair_distance_formulas(spark: SparkSession, root: str, country: str = "New Zealand") -> DataFrame:
+    return geo.pair_distance_formulas(_catalog(spark, root), country)
+
+
+def nearest_station_neighbour(spark: SparkSession, root: str) -> DataFrame:
+    return geo.nearest_neighbour(_catalog(spark, root))
+
+
+def station_proximity_groups(spark: SparkSession, root: str, radius_km: float = 25.0) -> DataFrame:
+    return geo.proximity_groups(_catalog(spark, root), radius_km)
+
+
+def station_sample(spark: SparkSession, root: str, fraction: float = 0.1, seed: int = 42, limit: int = 1000) -> DataFrame:
+    return geo.sample_stations(_catalog(spark, root), fraction, seed, limit)
+
+
+# Estimates ------------------------------------------------------------------------------------
+
+
+def approx_distinct_stations_by_country_year(spark: SparkSession, root: str) -> DataFrame:
+    return estimates.approx_distinct_stations_by_country_year(_daily(spark, root))
+
+
+def approx_temperature_medians_by_country(spark: SparkSession, root: str) -> DataFrame:
+    return estimates.approx_temperature_medians_by_country(_daily(spark, root))
+
+
+def approx_rainfall_by_country_year_sampled(spark: SparkSession, root: str, fraction: float = 0.05, seed: int = 7) -> DataFrame:
+    return estimates.sampled_rainfall_by_country_year(_daily(spark, root), fraction, seed)
+
+
+def temperature_geography_regression(spark: SparkSession, root: str) -> DataFrame:
+    return estimates.temperature_geography_regression(_daily(spark, root), _catalog(spark, root))
+
+
 __all__ = [name for name in dir() if not name.startswith("_")]
