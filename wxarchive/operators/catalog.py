@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wxarchive.functions.columns import country_code
-from wxarchive.operators.joins import LOOKUP_MAX_ROWS, STATION_BROADCAST_MAX_ROWS, broadcast_if_small
+from wxarchive.operators.joins import LOOKUP_MAX_ROWS, STATION_BROADCAST_MAX_ROWS, all_fit, broadcast_if_small
 from wxarchive.schemas import CATALOG_COLUMNS, CORE_ELEMENTS, DAILY_COLUMNS
 
 
@@ -49,31 +49,41 @@ def inventory_summary(inventory: DataFrame) -> DataFrame:
     )
 
 
-def _lookup(codes: DataFrame, name_col: str) -> DataFrame:
-    return broadcast_if_small(
-        codes.select(F.col("code").alias("_code"), F.col("name").alias(name_col)), LOOKUP_MAX_ROWS
-    )
+def _lookup(codes: DataFrame, name_col: str, small: bool | None) -> DataFrame:
+    """A code-to-name lookup, broadcast when it is known (`small`) or checked to be small."""
+    lookup = codes.select(F.col("code").alias("_code"), F.col("name").alias(name_col))
+    if small is None:
+        return broadcast_if_small(lookup, LOOKUP_MAX_ROWS)
+    return F.broadcast(lookup) if small else lookup
+
 
+def attach_country(stations: DataFrame, countries: DataFrame, small: bool | None = None) -> DataFrame:
+    """Add `country_code` (first two characters of id) and `country_name` (NULL for an unknown code).
 
-def attach_country(stations: DataFrame, countries: DataFrame) -> DataFrame:
-    """Add `country_code` (first two characters of id) and `country_name` (NULL for an unknown code)."""
+    `small` says whether the countries table is known to fit a broadcast; when None it is checked.
+    """
     df = stations.withColumn("country_code", country_code("id"))
-    lookup = _lookup(countries, "country_name")
+    lookup = _lookup(countries, "country_name", small)
     return df.join(lookup, df["country_code"] == lookup["_code"], "left").drop("_code")
 
 
-def attach_state(stations: DataFrame, states: DataFrame) -> DataFrame:
+def attach_state(stations: DataFrame, states: DataFrame, small: bool | None = None) -> DataFrame:
     """Add `state_name` by the station's own state field, never by its country prefix."""
-    lookup = _lookup(states, "state_name")
+    lookup = _lookup(states, "state_name", small)
     return stations.join(lookup, stations["state"] == lookup["_code"], "left").drop("_code")
 
 
-def station_catalog(stations: DataFrame, countries: DataFrame, states: DataFrame, inventory: DataFrame) -> DataFrame:
+def station_catalog(
+    stations: DataFrame, countries: DataFrame, states: DataFrame, inventory: DataFrame, lookups_small: bool | None = None
+) -> DataFrame:
     """The 18-column catalog: one row per distinct station row, with names and inventory coverage.
 
     A station without inventory keeps NULL summary fields; otherwise absent counts are 0.
+    `lookups_small` says whether countries and states are known to fit a broadcast (checked when None).
     """
-    base = attach_state(attach_country(distinct_stations(stations), countries), states)
+    if lookups_small is None:
+        lookups_small = all_fit([countries, states], LOOKUP_MAX_ROWS)
+    base = attach_state(attach_country(distinct_stations(stations), countries, lookups_small), states, lookups_small)
     summary = inventory_summary(inventory).withColumnRenamed("id", "_sid")
     joined = base.join(summary, base["id"] == summary["_sid"], "left")
     return joined.select(*CATALOG_COLUMNS)

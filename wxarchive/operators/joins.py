@@ -23,6 +23,16 @@ def fits(df: DataFrame, max_rows: int) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
+def all_fit(frames, max_rows: int) -> bool:
+    """True when every frame has at most `max_rows` rows, checked in one job."""
+    frames = list(frames)
+    counts = [f.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("_n")) for f in frames]
+    union = counts[0]
+    for c in counts[1:]:
+        union = union.unionByName(c)
+    return union.agg(F.max("_n").alias("_m")).first()["_m"] <= max_rows
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = LOOKUP_MAX_ROWS) -> DataFrame:
     """Mark `df` for broadcast when its row count is within `max_rows`; leave it unmarked otherwise."""
     return F.broadcast(df) if fits(df, max_rows) else df

@@ -15,7 +15,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wxarchive.operators import catalog as cat
 from wxarchive.operators import census
 from wxarchive.operators import geo
 from wxarchive.operators import observations as obs
@@ -34,7 +33,7 @@ def run_archive_batch(
     paths = {}
 
     paths["catalog"] = exports.write_csv(
-        cat.station_catalog(arc.stations, arc.countries, arc.states, arc.inventory), f"{out}/catalog"
+        arc.catalog(), f"{out}/catalog"
     )
     catalog = exports.read_catalog(spark, paths["catalog"])
 

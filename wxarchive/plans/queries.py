@@ -53,8 +53,7 @@ def _daily(spark: SparkSession, root: str, years=None) -> DataFrame:
 
 
 def _catalog(spark: SparkSession, root: str) -> DataFrame:
-    arc = open_archive(spark, root)
-    return cat.station_catalog(arc.stations, arc.countries, arc.states, arc.inventory)
+    return open_archive(spark, root).catalog()
 
 
 # Readers -------------------------------------------------------------------------------------
@@ -97,12 +96,12 @@ def inventory_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def stations_with_country(spark: SparkSession, root: str) -> DataFrame:
     arc = open_archive(spark, root)
-    return cat.attach_country(cat.distinct_stations(arc.stations), arc.countries)
+    return cat.attach_country(cat.distinct_stations(arc.stations), arc.countries, arc.lookups_small)
 
 
 def stations_with_state(spark: SparkSession, root: str) -> DataFrame:
     arc = open_archive(spark, root)
-    return cat.attach_state(cat.distinct_stations(arc.stations), arc.states)
+    return cat.attach_state(cat.distinct_stations(arc.stations), arc.states, arc.lookups_small)
 
 
 def station_catalog(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
@@ -113,7 +112,8 @@ def station_catalog(spark: SparkSession, root: str, output: str | None = None) -
 
 
 def observations_with_station(spark: SparkSession, root: str) -> DataFrame:
-    return cat.attach_station(_daily(spark, root), _catalog(spark, root))
+    arc = open_archive(spark, root)
+    return cat.attach_station(load_daily(arc), arc.catalog())
 
 
 def stations_per_country(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
@@ -180,7 +180,8 @@ def stations_in_country(spark: SparkSession, root: str, country: str = "New Zeal
 
 
 def network_coverage_by_country(spark: SparkSession, root: str) -> DataFrame:
-    return census.network_coverage_by_country(open_archive(spark, root).countries, _catalog(spark, root))
+    arc = open_archive(spark, root)
+    return census.network_coverage_by_country(arc.countries, arc.catalog())
 
 
 def distinct_station_count(spark: SparkSession, root: str) -> DataFrame:
@@ -293,8 +294,9 @@ def unpaired_temperature_days(spark: SparkSession, root: str, has: str = "TMIN",
 
 
 def unpaired_network_stations(spark: SparkSession, root: str) -> DataFrame:
-    unpaired = quality.unpaired_observations(_daily(spark, root))
-    return quality.unpaired_network_stations(unpaired, _catalog(spark, root))
+    arc = open_archive(spark, root)
+    unpaired = quality.unpaired_observations(load_daily(arc))
+    return quality.unpaired_network_stations(unpaired, arc.catalog())
 
 
 def daily_validation(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
@@ -403,7 +405,8 @@ def approx_rainfall_by_country_year_sampled(spark: SparkSession, root: str, frac
 
 
 def temperature_geography_regression(spark: SparkSession, root: str) -> DataFrame:
-    return estimates.temperature_geography_regression(_daily(spark, root), _catalog(spark, root))
+    arc = open_archive(spark, root)
+    return estimates.temperature_geography_regression(load_daily(arc), arc.catalog())
 
 
 __all__ = [name for name in dir() if not name.startswith("_")]

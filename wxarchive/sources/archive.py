@@ -91,6 +91,19 @@ class Archive:
     def states(self) -> DataFrame:
         return fixed_width.parse_states(self.lines("states"))
 
+    @cached_property
+    def lookups_small(self) -> bool:
+        """Whether countries and states fit a broadcast (at most 26 x 26 rows each), checked once."""
+        from wxarchive.operators.joins import LOOKUP_MAX_ROWS, all_fit
+
+        return all_fit([self.countries, self.states], LOOKUP_MAX_ROWS)
+
+    def catalog(self) -> DataFrame:
+        """The enriched station catalog built from this archive's tables."""
+        from wxarchive.operators.catalog import station_catalog
+
+        return station_catalog(self.stations, self.countries, self.states, self.inventory, self.lookups_small)
+
 
 def open_archive(spark: SparkSession, root: str, fmt: str = "parquet") -> Archive:
     if fmt not in ("parquet", "text"):
