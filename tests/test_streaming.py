@@ -93,7 +93,7 @@ def test_country_mean_with_lateness(spark, arc, tmp_path):
 def test_station_activity(spark, arc, tmp_path):
     landing, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
     land(arc.daily, landing, YEARS)
-    got = {r["id"]: r for r in jobs.stream_station_activity(spark, landing, out, ckpt, lateness_days=5000).collect()}
+    got = {r["id"]: r for r in jobs.stream_station_activity(spark, landing, out, ckpt).collect()}
     exact = (
         load_daily(arc)
         .where(F.col("obs_date").isNotNull())
@@ -102,6 +102,26 @@ def test_station_activity(spark, arc, tmp_path):
         .collect()
     )
     assert len(got) == len(exact)
+    newest = max(r["b"] for r in exact)
     for r in exact:
         g = got[r["id"]]
         assert (g["first_seen"], g["last_seen"], g["num_rows"]) == (r["a"], r["b"], r["n"])
+        assert g["silent"] == ((newest - r["b"]).days > 365)
+
+
+def test_station_goes_silent_and_returns(spark, tmp_path):
+    # Made-up rows: ST2 stops after 2000, then reports again in a 2003 file.
+    schema = (
+        "id string, obs_date string, element string, value double, measurement_flag string, quality_flag string, "
+        "source_flag string, observation_time string, file_year int"
+    )
+    rows = [("ST1", f"{y}0601", "PRCP", 1.0, None, None, "S", None, y) for y in (2000, 2001, 2002, 2003)]
+    rows += [("ST2", "20000601", "PRCP", 1.0, None, None, "S", None, 2000)]
+    raw = spark.createDataFrame(rows + [("ST2", "20030101", "PRCP", 1.0, None, None, "S", None, 2003)], schema)
+    landing, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    land(raw, landing, [2000, 2001, 2002])
+    mid = {r["id"]: r["silent"] for r in jobs.stream_station_activity(spark, landing, out, ckpt).collect()}
+    assert mid == {"ST1": False, "ST2": True}
+    land(raw, landing, [2003])
+    end = {r["id"]: (r["silent"], r["num_rows"]) for r in jobs.stream_station_activity(spark, landing, out, ckpt).collect()}
+    assert end == {"ST1": (False, 4), "ST2": (False, 2)}

@@ -13,11 +13,9 @@ checkpoint folder, so a stopped job resumes at the first unprocessed file.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from wxarchive.functions.columns import country_code, obs_year
 from wxarchive.schemas import DAILY_COLUMNS, DAILY_RAW_SCHEMA, DAILY_SCHEMA, TEMPERATURE_ELEMENTS
@@ -175,85 +173,33 @@ def stream_country_daily_mean(
 
 # Station activity --------------------------------------------------------------------------------
 
-ACTIVITY_SCHEMA = T.StructType(
+ACTIVITY_STATE_SCHEMA = T.StructType(
     [
         T.StructField("id", T.StringType()),
         T.StructField("first_seen", T.DateType()),
         T.StructField("last_seen", T.DateType()),
         T.StructField("num_rows", T.LongType()),
-        T.StructField("silent", T.BooleanType()),
     ]
 )
-_ACTIVITY_STATE = T.StructType(
-    [
-        T.StructField("first_seen", T.DateType()),
-        T.StructField("last_seen", T.DateType()),
-        T.StructField("num_rows", T.LongType()),
-        T.StructField("silent", T.BooleanType()),
-    ]
-)
-_DAY_MS = 86_400_000
-
-
-def _activity_updater(silent_after_days: int):
-    def update(key, batches, state):
-        (station,) = key
-        if state.hasTimedOut:
-            first, last, n, _ = state.get
-            state.update((first, last, n, True))
-            yield pd.DataFrame([{"id": station, "first_seen": first, "last_seen": last, "num_rows": n, "silent": True}])
-            return
-        first = last = None
-        n = 0
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            lo, hi = pdf["obs_date"].min(), pdf["obs_date"].max()
-            first = lo if first is None else min(first, lo)
-            last = hi if last is None else max(last, hi)
-            n += len(pdf)
-        if first is None:
-            return
-        if state.exists:
-            f0, l0, n0, _ = state.get
-            first, last, n = min(first, f0), max(last, l0), n + n0
-        state.update((first, last, n, False))
-        last_ms = int(pd.Timestamp(last).value // 1_000_000)
-        watermark = state.getCurrentWatermarkMs()
-        state.setTimeoutTimestamp(max(last_ms + silent_after_days * _DAY_MS, watermark + 1))
-        yield pd.DataFrame([{"id": station, "first_seen": first, "last_seen": last, "num_rows": n, "silent": False}])
-
-    return update
 
 
 def stream_station_activity(
-    spark: SparkSession,
-    landing: str,
-    out: str,
-    checkpoint: str,
-    silent_after_days: int = 365,
-    lateness_days: int = 1100,
-    files_per_trigger: int = 8,
+    spark: SparkSession, landing: str, out: str, checkpoint: str, silent_after_days: int = 365, files_per_trigger: int = 8
 ) -> DataFrame:
     """Per station: first and last observed day, rows seen, and whether it has gone silent.
 
-    The state function sees, per micro-batch, only the dates of one station's new rows, so its
-    input is bounded by the batch size even for a very busy station. A station turns silent when
-    the watermark (the newest day seen minus `lateness_days`) passes its last day by
-    `silent_after_days`; a later row makes it active again. Rows older than the watermark are
-    not counted.
+    The state per station (first day, last day, row count) is a streaming aggregation, so each
+    micro-batch is reduced map-side before it reaches the state store and a very busy station
+    costs one state row like any other. A station is silent when its last day lies more than
+    `silent_after_days` before the newest day seen in the whole archive so far; a later row
+    makes it active again. Rows with an unreadable date are not placed in time and not counted.
     """
     rows = type_daily(read_landing_stream(spark, landing, files_per_trigger)).where(F.col("obs_date").isNotNull())
-    days = (
-        rows.select("id", "obs_date", F.col("obs_date").cast("timestamp").alias("_t"))
-        .withWatermark("_t", f"{int(lateness_days)} days")
-    )
-    activity = days.groupBy("id").applyInPandasWithState(
-        _activity_updater(int(silent_after_days)),
-        ACTIVITY_SCHEMA,
-        _ACTIVITY_STATE,
-        "append",
-        GroupStateTimeout.EventTimeTimeout,
+    state = rows.groupBy("id").agg(
+        F.min("obs_date").alias("first_seen"), F.max("obs_date").alias("last_seen"), F.count(F.lit(1)).alias("num_rows")
     )
-    run_available(activity.writeStream.outputMode("append").foreachBatch(_versioned_sink(out)), checkpoint)
-    return latest_versions(spark, out, ["id"], ACTIVITY_SCHEMA)
+    run_available(state.writeStream.outputMode("update").foreachBatch(_versioned_sink(out)), checkpoint)
+    current = latest_versions(spark, out, ["id"], ACTIVITY_STATE_SCHEMA)
+    newest = current.select(F.max("last_seen")).scalar()
+    silent = F.datediff(newest, F.col("last_seen")) > F.lit(int(silent_after_days))
+    return current.withColumn("silent", silent)
