@@ -82,3 +82,13 @@ def test_usable_station_lines(arc):
     reported = quality.station_line_validation(lines)
     usable = quality.usable_station_lines(lines)
     assert usable.count() + lines.join(reported, "line", "left_semi").count() == lines.count()
+
+
+def test_storage_profile(spark, arc, tmp_path):
+    from wxarchive.sources.archive import storage_profile
+
+    per_file = storage_profile(arc.daily).collect()
+    whole = storage_profile(arc.daily, by="dataset").first()
+    assert sum(r["num_rows"] for r in per_file) == whole["num_rows"] == arc.daily.count()
+    assert abs(sum(r["share_of_bytes"] for r in per_file) - 1.0) < 1e-9
+    assert whole["num_files"] == len(per_file)

@@ -49,6 +49,11 @@ def inventory_summary(inventory: DataFrame) -> DataFrame:
     )
 
 
+def station_lifespan(inventory: DataFrame) -> DataFrame:
+    """Per station: earliest first year, latest last year and the number of distinct elements."""
+    return inventory_summary(inventory).select("id", "first_year", "last_year", "num_elements")
+
+
 def _lookup(codes: DataFrame, name_col: str, small: bool | None) -> DataFrame:
     """A code-to-name lookup, broadcast when it is known (`small`) or checked to be small."""
     lookup = codes.select(F.col("code").alias("_code"), F.col("name").alias(name_col))

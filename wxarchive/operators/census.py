@@ -113,6 +113,11 @@ def station_count(df: DataFrame) -> DataFrame:
     return df.select("id").distinct().agg(F.count(F.lit(1)).alias("num_stations"))
 
 
+def count_stations_by(catalog: DataFrame, key: str) -> DataFrame:
+    """Distinct non-NULL station ids per value of `key` (such as country_name or state); NULL is its own group."""
+    return catalog.groupBy(key).agg(F.count_distinct("id").alias("num_stations"))
+
+
 def station_census(catalog: DataFrame, year: int = 2017, country: str = "United States") -> DataFrame:
     """Distinct station ids per census measure, all measures from one aggregate over one scan."""
     measures = [

@@ -233,6 +233,13 @@ def years_covered(spark: SparkSession, root: str, code: str = "NZ") -> DataFrame
     return obs.years_covered(obs.country_series(_daily(spark, root), code))
 
 
+def storage_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Files, bytes and rows of each stored file of the daily table."""
+    from wxarchive.sources.archive import storage_profile as profile
+
+    return profile(open_archive(spark, root).daily)
+
+
 def archive_profile(spark: SparkSession, root: str) -> DataFrame:
     return obs.archive_profile(open_archive(spark, root).daily)
 

@@ -40,6 +40,30 @@ def read_daily_csv(spark: SparkSession, paths, raw: bool = False) -> DataFrame:
     return df.withColumn("file_year", F.nullif(year, F.lit("")).cast("int"))
 
 
+def storage_profile(df: DataFrame, by: str = "file") -> DataFrame:
+    """Files, bytes and rows of the files behind a file-based DataFrame, with each one's share of bytes.
+
+    `by="file"` gives one row per file; `by="dataset"` one row for the whole table. Only the
+    file metadata column and a row count are read.
+    """
+    per_file = df.select(
+        F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_size").alias("file_size")
+    ).groupBy("file_path", "file_size").agg(F.count(F.lit(1)).alias("num_rows"))
+    if by == "dataset":
+        return per_file.agg(
+            F.count(F.lit(1)).alias("num_files"),
+            F.sum("file_size").alias("num_bytes"),
+            F.sum("num_rows").alias("num_rows"),
+        )
+    total = per_file.select(F.sum("file_size")).scalar()
+    return per_file.select(
+        "file_path",
+        F.col("file_size").alias("num_bytes"),
+        "num_rows",
+        (F.col("file_size") / total).alias("share_of_bytes"),
+    )
+
+
 @dataclass
 class Archive:
     """The five raw tables of one archive. Every property is a lazy DataFrame."""
