@@ -1,4 +1,4 @@
-"""Every named job against its reference SQL, on the small and the odd tables."""
+"""Every named job against its expected-result SQL, on the small and the odd tables."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from tests.compare import assert_same_rows, duckdb_rows
 from wxarchive.plans import queries
 from wxarchive.plans.expected_sql import EXPECTED_SQL
 
-# Jobs with reference SQL that live in the library (the streaming ones are checked elsewhere).
+# Jobs with expected-result SQL that live in the library (the streaming ones are checked elsewhere).
 NAMES = sorted(n for n in EXPECTED_SQL if hasattr(queries, n))
 
 

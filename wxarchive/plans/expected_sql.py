@@ -1,4 +1,4 @@
-"""Reference SQL for the named jobs, written for DuckDB over the raw tables.
+"""Expected results of the named jobs, stated as SQL for DuckDB over the raw tables.
 
 Each constant states, in plain SQL over the tables `daily`, `stations`, `inventory`,
 `countries` and `states` (the last four one text line per row, column `line`), the rows a job
@@ -536,5 +536,5 @@ SELECT id, group_id, count(*) OVER (PARTITION BY group_id) AS group_size FROM gr
 
 
 def expected_sql(name: str) -> str:
-    """The reference SQL of a named job."""
+    """The expected-result SQL of a named job."""
     return EXPECTED_SQL[name]
