@@ -92,3 +92,21 @@ def test_storage_profile(spark, arc, tmp_path):
     assert sum(r["num_rows"] for r in per_file) == whole["num_rows"] == arc.daily.count()
     assert abs(sum(r["share_of_bytes"] for r in per_file) - 1.0) < 1e-9
     assert whole["num_files"] == len(per_file)
+
+
+def test_archive_batch_on_raw_layout(spark, tmp_path):
+    from tests.edge_archive import write_raw_archive
+    from wxarchive.plans.batch import run_archive_batch
+
+    root = write_raw_archive(str(tmp_path / "raw"))
+    result = run_archive_batch(spark, root, output=str(tmp_path / "out"), fmt="text")
+    rows = {r["output"]: r["num_rows"] for r in result.collect()}
+    assert rows == {
+        "catalog": 7,
+        "country_counts": 4,
+        "state_counts": 2,
+        "pair_distances": 6,
+        "temperature_series": 4,
+        "daily_means": 9,
+        "rainfall": 3,
+    }
