@@ -33,16 +33,28 @@ def build_session(master: str | None = None, app_name: str = "wxarchive", conf:
     return builder.getOrCreate()
 
 
+def _context(spark: SparkSession):
+    """The SparkContext, or None for a session without one (such as a Spark Connect client)."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared folder for checkpoints and written intermediate tables."""
+    """The cluster's shared folder for checkpoints and written intermediate tables.
+
+    Read from `spark.checkpoint.dir` (or a checkpoint folder already set on the context). When
+    neither is set, Spark's warehouse folder is used and registered as the checkpoint folder.
+    """
+    sc = _context(spark)
     path = spark.conf.get("spark.checkpoint.dir", None)
+    if not path and sc is not None:
+        path = sc.getCheckpointDir()
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        path = spark.conf.get("spark.sql.warehouse.dir") + "/_wxarchive"
-        spark.sparkContext.setCheckpointDir(path)
-    elif spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(path)
+        path = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_wxarchive"
+    if sc is not None and sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(path)
     return path.rstrip("/")
 
 
