@@ -218,3 +218,34 @@ def station_monthly_temperature_means(daily: DataFrame) -> DataFrame:
     return rows.groupBy(
         "id", obs_year("obs_date").alias("year"), F.month("obs_date").alias("month"), "element"
     ).agg(F.count("value").alias("num_values"), F.avg("value").alias("mean_value"))
+
+
+def station_element_gaps(daily: DataFrame) -> DataFrame:
+    """Per station, element and year: days with a value and the longest run of days without one.
+
+    Only (id, element, year) with at least one non-NULL value appear. The longest gap counts the
+    days before the first observed day, between observed days and after the last one, within the
+    calendar year, so a broken instrument shows as a long gap. Observed days are first reduced to
+    distinct (id, element, date) with a map-side combine, so repeated copies of a row never pile
+    up in one task; the window then sees at most 366 days per group.
+    """
+    days = (
+        daily.where(F.col("obs_date").isNotNull() & F.col("value").isNotNull())
+        .select("id", "element", "obs_date")
+        .distinct()
+        .withColumn("year", obs_year("obs_date"))
+    )
+    year_start = F.make_date(F.col("year"), F.lit(1), F.lit(1))
+    previous = F.lag("obs_date").over(Window.partitionBy("id", "element", "year").orderBy("obs_date"))
+    gap_before = F.coalesce(F.datediff("obs_date", previous) - 1, F.datediff("obs_date", year_start))
+    per_year = days.withColumn("_gap", gap_before).groupBy("id", "element", "year").agg(
+        F.count(F.lit(1)).alias("days_observed"),
+        F.min("obs_date").alias("first_day"),
+        F.max("obs_date").alias("last_day"),
+        F.max("_gap").alias("_inner"),
+    )
+    year_end = F.make_date(F.col("year"), F.lit(12), F.lit(31))
+    longest = F.greatest(F.col("_inner"), F.datediff(year_end, F.col("last_day")))
+    return per_year.select(
+        "id", "element", "year", "days_observed", "first_day", "last_day", longest.cast("int").alias("longest_gap_days")
+    )

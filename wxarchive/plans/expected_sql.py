@@ -338,6 +338,24 @@ SELECT id, CAST(year(obs_date) AS INTEGER) AS year, element,
          / CASE WHEN (year(obs_date) % 4 = 0 AND year(obs_date) % 100 <> 0) OR year(obs_date) % 400 = 0 THEN 366 ELSE 365 END
          AS completeness
 FROM daily_typed WHERE obs_date IS NOT NULL GROUP BY id, year(obs_date), element
+""",
+    ),
+    "station_element_gaps": _with(
+        [DAILY_TYPED],
+        """
+, days AS (
+  SELECT DISTINCT id, element, obs_date, CAST(year(obs_date) AS INTEGER) AS year FROM daily_typed
+  WHERE obs_date IS NOT NULL AND value IS NOT NULL
+),
+gaps AS (
+  SELECT *, coalesce(
+           obs_date - lag(obs_date) OVER (PARTITION BY id, element, year ORDER BY obs_date) - 1,
+           obs_date - make_date(year, 1, 1)) AS gap
+  FROM days
+)
+SELECT id, element, year, count(*) AS days_observed, min(obs_date) AS first_day, max(obs_date) AS last_day,
+       CAST(greatest(max(gap), make_date(year, 12, 31) - max(obs_date)) AS INTEGER) AS longest_gap_days
+FROM gaps GROUP BY id, element, year
 """,
     ),
     "tmin_above_tmax_days": _with(

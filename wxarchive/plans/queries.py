@@ -276,6 +276,10 @@ def station_year_completeness(spark: SparkSession, root: str) -> DataFrame:
     return obs.station_year_completeness(_daily(spark, root))
 
 
+def station_element_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return obs.station_element_gaps(_daily(spark, root))
+
+
 def tmin_above_tmax_days(spark: SparkSession, root: str) -> DataFrame:
     return obs.tmin_above_tmax_days(_daily(spark, root))
 
