@@ -25,3 +25,19 @@ def test_station_element_gaps(spark):
     got = {(r["id"], r["year"]): (r["days_observed"], r["longest_gap_days"]) for r in obs.station_element_gaps(daily).collect()}
     # 2016: 3 days inside Jan 1..5, 360 days between Jan 5 and Dec 31. 2017: 181 days before Jul 1, 183 after.
     assert got == {("A", 2016): (3, 360), ("A", 2017): (1, 183)}
+
+
+def test_station_record_highs(spark):
+    # Made-up readings: a record equalled in a later year keeps the first year; the sentinel never counts.
+    rows = [
+        ("A", D(2001, 7, 4), "TMAX", 300.0),
+        ("A", D(2005, 7, 4), "TMAX", 310.0),
+        ("A", D(2009, 7, 4), "TMAX", 310.0),
+        ("A", D(2010, 7, 4), "TMAX", None),
+        ("A", D(2011, 7, 4), "TMIN", 400.0),
+        ("A", D(2004, 2, 29), "TMAX", -9999.0),
+        ("A", D(2008, 2, 29), "TMAX", 10.0),
+    ]
+    daily = spark.createDataFrame(rows, "id string, obs_date date, element string, value double")
+    got = {(r["month"], r["day"]): (r["record_tmax"], r["record_year"], r["num_values"]) for r in obs.station_record_highs(daily).collect()}
+    assert got == {(7, 4): (310.0, 2005, 3), (2, 29): (10.0, 2008, 1)}

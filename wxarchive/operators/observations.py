@@ -249,3 +249,30 @@ def station_element_gaps(daily: DataFrame) -> DataFrame:
     return per_year.select(
         "id", "element", "year", "days_observed", "first_day", "last_day", longest.cast("int").alias("longest_gap_days")
     )
+
+
+def station_record_highs(daily: DataFrame) -> DataFrame:
+    """Per station and calendar day (month, day): the highest TMAX value and the year it was set.
+
+    NULL values and the -9999 sentinel are left out; a record equalled later keeps its first
+    year. Keyed by calendar day, a busy station spreads over up to 366 groups, and the maximum
+    is a partial aggregate, so no group gathers its rows in one place.
+    """
+    rows = daily.where(
+        (F.col("element") == "TMAX")
+        & F.col("obs_date").isNotNull()
+        & F.col("value").isNotNull()
+        & (F.col("value") != MISSING_SENTINEL)
+    )
+    best = rows.groupBy("id", F.month("obs_date").alias("month"), F.dayofmonth("obs_date").alias("day")).agg(
+        F.max(F.struct(F.col("value"), (-obs_year("obs_date")).alias("_neg_year"))).alias("_best"),
+        F.count(F.lit(1)).alias("num_values"),
+    )
+    return best.select(
+        "id",
+        "month",
+        "day",
+        F.col("_best.value").alias("record_tmax"),
+        (-F.col("_best._neg_year")).alias("record_year"),
+        "num_values",
+    )

@@ -356,6 +356,20 @@ gaps AS (
 SELECT id, element, year, count(*) AS days_observed, min(obs_date) AS first_day, max(obs_date) AS last_day,
        CAST(greatest(max(gap), make_date(year, 12, 31) - max(obs_date)) AS INTEGER) AS longest_gap_days
 FROM gaps GROUP BY id, element, year
+""",
+    ),
+    "station_record_highs": _with(
+        [DAILY_TYPED],
+        """
+, ranked AS (
+  SELECT id, CAST(month(obs_date) AS INTEGER) AS month, CAST(day(obs_date) AS INTEGER) AS day, value,
+         CAST(year(obs_date) AS INTEGER) AS year,
+         row_number() OVER (PARTITION BY id, month(obs_date), day(obs_date) ORDER BY value DESC, year(obs_date)) AS rn,
+         count(*) OVER (PARTITION BY id, month(obs_date), day(obs_date)) AS num_values
+  FROM daily_typed
+  WHERE element = 'TMAX' AND obs_date IS NOT NULL AND value IS NOT NULL AND value <> -9999
+)
+SELECT id, month, day, value AS record_tmax, year AS record_year, num_values FROM ranked WHERE rn = 1
 """,
     ),
     "tmin_above_tmax_days": _with(

@@ -280,6 +280,10 @@ def station_element_gaps(spark: SparkSession, root: str) -> DataFrame:
     return obs.station_element_gaps(_daily(spark, root))
 
 
+def station_record_highs(spark: SparkSession, root: str) -> DataFrame:
+    return obs.station_record_highs(_daily(spark, root))
+
+
 def tmin_above_tmax_days(spark: SparkSession, root: str) -> DataFrame:
     return obs.tmin_above_tmax_days(_daily(spark, root))
 
