@@ -33,8 +33,13 @@ def loaded_years(spark: SparkSession, progress: str) -> set[int]:
 
 
 def load_year(archive, table: str, year: int) -> None:
-    """Replace the table's folder for `year` with that yearly file's typed rows."""
-    rows = load_daily(archive, years=[year], check=False)
+    """Replace the table's folder for `year` with that yearly file's typed rows.
+
+    Each write task sorts its rows by station, date and element (no shuffle), so every row group
+    covers a narrow range of ids: Parquet statistics then let station and country-prefix filters
+    skip most of a year's row groups.
+    """
+    rows = load_daily(archive, years=[year], check=False).sortWithinPartitions("id", "obs_date", "element")
     (
         rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
