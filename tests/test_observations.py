@@ -41,3 +41,20 @@ def test_station_record_highs(spark):
     daily = spark.createDataFrame(rows, "id string, obs_date date, element string, value double")
     got = {(r["month"], r["day"]): (r["record_tmax"], r["record_year"], r["num_values"]) for r in obs.station_record_highs(daily).collect()}
     assert got == {(7, 4): (310.0, 2005, 3), (2, 29): (10.0, 2008, 1)}
+
+
+def test_station_climate_normals(spark):
+    # Made-up readings: ten Januaries with 24 days of TMAX 100 and PRCP 2, one thin January, a sentinel,
+    # a second source on one day, and a year outside the window.
+    rows = []
+    for year in range(2001, 2011):
+        for day in range(1, 25):
+            rows += [("A", D(year, 1, day), "TMAX", 100.0), ("A", D(year, 1, day), "PRCP", 2.0)]
+    rows += [("A", D(2011, 1, d), "TMAX", 500.0) for d in range(1, 10)]
+    rows += [("A", D(2001, 1, 25), "TMAX", -9999.0), ("A", D(2001, 1, 1), "TMAX", 120.0)]
+    rows += [("A", D(1980, 1, d), "TMAX", 900.0) for d in range(1, 31)]
+    daily = spark.createDataFrame(rows, "id string, obs_date date, element string, value double")
+    got = {(r["element"], r["month"]): (round(r["normal_value"], 6), r["num_years"]) for r in obs.station_climate_normals(daily).collect()}
+    # 2001's January mean is (23 * 100 + 110) / 24; the other nine are 100. PRCP totals are 48 each year.
+    jan_2001 = (23 * 100 + 110) / 24
+    assert got == {("TMAX", 1): (round((jan_2001 + 9 * 100) / 10, 6), 10), ("PRCP", 1): (48.0, 10)}

@@ -276,3 +276,35 @@ def station_record_highs(daily: DataFrame) -> DataFrame:
         (-F.col("_best._neg_year")).alias("record_year"),
         "num_values",
     )
+
+
+def station_climate_normals(
+    daily: DataFrame, first_year: int = 1991, last_year: int = 2020, min_days: int = 24, min_years: int = 10
+) -> DataFrame:
+    """Per station, element (TMAX, TMIN, PRCP) and calendar month: the month's normal over a window of years.
+
+    Each day first gets one value, the mean of its usable readings (NULL and -9999 left out), so
+    overlapping sources count once. A month of a year counts when it has at least `min_days`
+    such days; its value is the mean of the days for temperatures and their sum for
+    precipitation. The normal is the mean of the counting months over `first_year` to
+    `last_year`, reported when at least `min_years` months count.
+    """
+    rows = daily.where(
+        F.col("element").isin("TMAX", "TMIN", "PRCP")
+        & F.col("obs_date").isNotNull()
+        & F.col("value").isNotNull()
+        & (F.col("value") != MISSING_SENTINEL)
+    )
+    rows = rows.where(obs_year("obs_date").between(int(first_year), int(last_year)))
+    days = rows.groupBy("id", "element", "obs_date").agg(F.avg("value").alias("day_value"))
+    months = days.groupBy("id", "element", obs_year("obs_date").alias("year"), F.month("obs_date").alias("month")).agg(
+        F.count(F.lit(1)).alias("num_days"),
+        F.avg("day_value").alias("_mean"),
+        F.sum("day_value").alias("_total"),
+    )
+    month_value = F.when(F.col("element") == "PRCP", F.col("_total")).otherwise(F.col("_mean"))
+    counted = months.where(F.col("num_days") >= int(min_days)).withColumn("month_value", month_value)
+    normals = counted.groupBy("id", "element", "month").agg(
+        F.avg("month_value").alias("normal_value"), F.count(F.lit(1)).alias("num_years")
+    )
+    return normals.where(F.col("num_years") >= int(min_years))

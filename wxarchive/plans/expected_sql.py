@@ -370,6 +370,24 @@ FROM gaps GROUP BY id, element, year
   WHERE element = 'TMAX' AND obs_date IS NOT NULL AND value IS NOT NULL AND value <> -9999
 )
 SELECT id, month, day, value AS record_tmax, year AS record_year, num_values FROM ranked WHERE rn = 1
+""",
+    ),
+    "station_climate_normals": _with(
+        [DAILY_TYPED],
+        """
+, days AS (
+  SELECT id, element, obs_date, avg(value) AS day_value FROM daily_typed
+  WHERE element IN ('TMAX', 'TMIN', 'PRCP') AND obs_date IS NOT NULL AND value IS NOT NULL AND value <> -9999
+    AND year(obs_date) BETWEEN 1991 AND 2020
+  GROUP BY id, element, obs_date
+),
+months AS (
+  SELECT id, element, year(obs_date) AS year, CAST(month(obs_date) AS INTEGER) AS month, count(*) AS num_days,
+         CASE WHEN element = 'PRCP' THEN sum(day_value) ELSE avg(day_value) END AS month_value
+  FROM days GROUP BY id, element, year(obs_date), month(obs_date)
+)
+SELECT id, element, month, avg(month_value) AS normal_value, count(*) AS num_years
+FROM months WHERE num_days >= 24 GROUP BY id, element, month HAVING count(*) >= 10
 """,
     ),
     "tmin_above_tmax_days": _with(

@@ -284,6 +284,10 @@ def station_record_highs(spark: SparkSession, root: str) -> DataFrame:
     return obs.station_record_highs(_daily(spark, root))
 
 
+def station_climate_normals(spark: SparkSession, root: str, first_year: int = 1991, last_year: int = 2020) -> DataFrame:
+    return obs.station_climate_normals(_daily(spark, root), first_year, last_year)
+
+
 def tmin_above_tmax_days(spark: SparkSession, root: str) -> DataFrame:
     return obs.tmin_above_tmax_days(_daily(spark, root))
 
