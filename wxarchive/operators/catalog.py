@@ -94,7 +94,7 @@ def station_catalog(
     return joined.select(*CATALOG_COLUMNS)
 
 
-def attach_station(daily: DataFrame, catalog: DataFrame) -> DataFrame:
+def attach_station(daily: DataFrame, catalog: DataFrame, broadcast_max_rows: int = STATION_BROADCAST_MAX_ROWS) -> DataFrame:
     """Left-join station attributes onto each observation; an unknown id keeps NULL attributes.
 
     The observation side is the big one. The catalog side is broadcast when its row count is
@@ -113,6 +113,6 @@ def attach_station(daily: DataFrame, catalog: DataFrame) -> DataFrame:
         "gsn_flag",
         "hcn_crn_flag",
     )
-    attrs = broadcast_if_small(attrs, STATION_BROADCAST_MAX_ROWS)
+    attrs = broadcast_if_small(attrs, broadcast_max_rows)
     joined = daily.join(attrs, daily["id"] == attrs["_sid"], "left").drop("_sid")
     return joined.select(*DAILY_COLUMNS, *[c for c in attrs.columns if c != "_sid"])
