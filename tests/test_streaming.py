@@ -71,11 +71,14 @@ def test_unpaired_stream_drops_days_paired_later(spark, tmp_path):
     assert after == {("ST1", datetime.date(2000, 1, 2)), ("ST1", None)}
 
 
-def test_unpaired_stream_equals_batch(spark, arc, tmp_path):
+@pytest.mark.parametrize("horizon", [None, 1500])
+def test_unpaired_stream_equals_batch(spark, arc, tmp_path, horizon):
     landing, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
-    land(arc.daily, landing, YEARS)
-    got = jobs.stream_unpaired_days(spark, landing, out, ckpt)
-    assert_same_rows(got.collect(), quality.unpaired_observations(load_daily(arc)).collect(), "unpaired stream")
+    land(arc.daily, landing, YEARS[:20])
+    jobs.stream_unpaired_days(spark, landing, out, ckpt, horizon_days=horizon)
+    land(arc.daily, landing, YEARS[20:])
+    got = jobs.stream_unpaired_days(spark, landing, out, ckpt, horizon_days=horizon)
+    assert_same_rows(got.collect(), quality.unpaired_observations(load_daily(arc)).collect(), f"unpaired, horizon {horizon}")
 
 
 def test_country_mean_with_lateness(spark, arc, tmp_path):

@@ -107,14 +107,31 @@ UNPAIRED_STATE_SCHEMA = T.StructType(
 
 
 def stream_unpaired_days(
-    spark: SparkSession, landing: str, out: str, checkpoint: str, has: str = "TMIN", lacks: str = "TMAX", files_per_trigger: int = 8
+    spark: SparkSession,
+    landing: str,
+    out: str,
+    checkpoint: str,
+    has: str = "TMIN",
+    lacks: str = "TMAX",
+    files_per_trigger: int = 8,
+    horizon_days: int | None = None,
 ) -> DataFrame:
-    """Station-days with a `has` row and no `lacks` row so far; a later `lacks` row removes the day."""
+    """Station-days with a `has` row and no `lacks` row so far; a later `lacks` row removes the day.
+
+    By default every station-day stays in the state store, since a row may arrive any number of
+    files later. With `horizon_days`, a watermark that far behind the newest day lets the state of
+    older days be dropped; rows arriving later than the horizon are then ignored. Days with an
+    unreadable date form one group that is always kept.
+    """
     rows = type_daily(read_landing_stream(spark, landing, files_per_trigger)).where(F.col("element").isin(has, lacks))
-    flags = rows.groupBy("id", "obs_date").agg(
+    keys = ["id", "obs_date"]
+    if horizon_days is not None:
+        rows = rows.withColumn("_t", F.col("obs_date").cast("timestamp")).withWatermark("_t", f"{int(horizon_days)} days")
+        keys = ["id", "_t", "obs_date"]
+    flags = rows.groupBy(*keys).agg(
         F.max((F.col("element") == has).cast("int")).cast("boolean").alias("has_first"),
         F.max((F.col("element") == lacks).cast("int")).cast("boolean").alias("has_second"),
-    )
+    ).select("id", "obs_date", "has_first", "has_second")
     run_available(flags.writeStream.outputMode("update").foreachBatch(_versioned_sink(out)), checkpoint)
     state = latest_versions(spark, out, ["id", "obs_date"], UNPAIRED_STATE_SCHEMA)
     return state.where(F.col("has_first") & ~F.col("has_second")).select("id", "obs_date")
