@@ -128,3 +128,10 @@ def test_station_goes_silent_and_returns(spark, tmp_path):
     land(raw, landing, [2003])
     end = {r["id"]: (r["silent"], r["num_rows"]) for r in jobs.stream_station_activity(spark, landing, out, ckpt).collect()}
     assert end == {"ST1": (False, 4), "ST2": (False, 2)}
+
+
+def test_nothing_landed_yet(spark, tmp_path):
+    landing = tmp_path / "in"
+    landing.mkdir()
+    assert jobs.ingest_daily(spark, str(landing), str(tmp_path / "t"), str(tmp_path / "c1")).count() == 0
+    assert jobs.stream_rainfall_by_country_year(spark, str(landing), str(tmp_path / "o"), str(tmp_path / "c2")).count() == 0

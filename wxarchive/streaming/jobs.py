@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 from wxarchive.functions.columns import country_code, obs_year
 from wxarchive.schemas import DAILY_COLUMNS, DAILY_RAW_SCHEMA, DAILY_SCHEMA, TEMPERATURE_ELEMENTS
@@ -55,9 +56,17 @@ def _versioned_sink(path: str):
     return write_batch
 
 
+def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The Parquet table at `path`, or an empty table when nothing has been written there yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
 def latest_versions(spark: SparkSession, path: str, keys, schema: T.StructType) -> DataFrame:
     """The newest version of each group written by an aggregating job."""
-    versions = spark.read.schema(T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])).parquet(path)
+    versions = _read_or_empty(spark, path, T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())]))
     newest = F.row_number().over(Window.partitionBy(*keys).orderBy(F.col("batch_id").desc()))
     return versions.withColumn("_v", newest).where(F.col("_v") == 1).drop("_v", "batch_id")
 
@@ -69,7 +78,7 @@ def ingest_daily(spark: SparkSession, landing: str, table: str, checkpoint: str,
     """Append every landed row, typed, to `table` exactly once; returns the table."""
     typed = type_daily(read_landing_stream(spark, landing, files_per_trigger))
     run_available(typed.writeStream.format("parquet").option("path", table).outputMode("append"), checkpoint)
-    return spark.read.schema(DAILY_SCHEMA).parquet(table)
+    return _read_or_empty(spark, table, DAILY_SCHEMA)
 
 
 # Rainfall -------------------------------------------------------------------------------------
@@ -185,7 +194,7 @@ def stream_country_daily_mean(
     late = rows.where(~F.coalesce(ok, F.lit(False)))
     run_available(late.writeStream.format("parquet").option("path", dropped).outputMode("append"), f"{checkpoint}/dropped")
     result = latest_versions(spark, out, ["obs_date", "element"], DAILY_MEAN_SCHEMA)
-    return result, spark.read.schema(DAILY_SCHEMA).parquet(dropped)
+    return result, _read_or_empty(spark, dropped, DAILY_SCHEMA)
 
 
 # Station activity --------------------------------------------------------------------------------
