@@ -94,12 +94,15 @@ def station_catalog(
     return joined.select(*CATALOG_COLUMNS)
 
 
-def attach_station(daily: DataFrame, catalog: DataFrame, broadcast_max_rows: int = STATION_BROADCAST_MAX_ROWS) -> DataFrame:
+def attach_station(
+    daily: DataFrame, catalog: DataFrame, broadcast_max_rows: int = STATION_BROADCAST_MAX_ROWS, small: bool | None = None
+) -> DataFrame:
     """Left-join station attributes onto each observation; an unknown id keeps NULL attributes.
 
     The observation side is the big one. The catalog side is broadcast when its row count is
-    within a checked bound; beyond it the join shuffles on `id` and adaptive execution splits the
-    partitions of very busy stations (one station may deliver a large share of all rows).
+    within a checked bound (`small`, when the caller has already proved it, or a capped count);
+    beyond it the join shuffles on `id` and adaptive execution splits the partitions of very busy
+    stations (one station may deliver a large share of all rows).
     """
     attrs = catalog.select(
         F.col("id").alias("_sid"),
@@ -113,6 +116,9 @@ def attach_station(daily: DataFrame, catalog: DataFrame, broadcast_max_rows: int
         "gsn_flag",
         "hcn_crn_flag",
     )
-    attrs = broadcast_if_small(attrs, broadcast_max_rows)
+    if small is None:
+        attrs = broadcast_if_small(attrs, broadcast_max_rows)
+    elif small:
+        attrs = F.broadcast(attrs)
     joined = daily.join(attrs, daily["id"] == attrs["_sid"], "left").drop("_sid")
     return joined.select(*DAILY_COLUMNS, *[c for c in attrs.columns if c != "_sid"])

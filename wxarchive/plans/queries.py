@@ -113,7 +113,7 @@ def station_catalog(spark: SparkSession, root: str, output: str | None = None) -
 
 def observations_with_station(spark: SparkSession, root: str) -> DataFrame:
     arc = open_archive(spark, root)
-    return cat.attach_station(load_daily(arc), arc.catalog())
+    return cat.attach_station(load_daily(arc), arc.catalog(), small=arc.stations_small)
 
 
 def stations_per_country(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
@@ -305,7 +305,7 @@ def station_monthly_temperature_means(spark: SparkSession, root: str) -> DataFra
 
 def orphan_stations(spark: SparkSession, root: str) -> DataFrame:
     arc = open_archive(spark, root)
-    return quality.orphan_stations(arc.daily, arc.stations)
+    return quality.orphan_stations(arc.daily, arc.stations, small=arc.stations_small)
 
 
 def unpaired_temperature_days(spark: SparkSession, root: str, has: str = "TMIN", lacks: str = "TMAX") -> DataFrame:
@@ -321,7 +321,7 @@ def unpaired_network_stations(spark: SparkSession, root: str) -> DataFrame:
 def daily_validation(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Classify every daily row once, store valid and rejected rows split by reason, return the rejected."""
     arc = open_archive(spark, root)
-    classified = quality.classify_daily(arc.daily.select(*DAILY_COLUMNS), arc.stations)
+    classified = quality.classify_daily(arc.daily.select(*DAILY_COLUMNS), arc.stations, small=arc.stations_small)
     path = output or run_dir(spark, "daily_validation")
     classified.write.mode("errorifexists").partitionBy("reason").parquet(path)
     stored = spark.read.parquet(path)

@@ -122,6 +122,17 @@ class Archive:
 
         return all_fit([self.countries, self.states], LOOKUP_MAX_ROWS)
 
+    @cached_property
+    def stations_small(self) -> bool:
+        """Whether station-level tables fit a broadcast.
+
+        Every table with one row per station listing (catalog, station ids) has at most as many
+        rows as the station file has lines, so one capped line count proves the bound.
+        """
+        from wxarchive.operators.joins import STATION_BROADCAST_MAX_ROWS, fits
+
+        return fits(self.lines("stations"), STATION_BROADCAST_MAX_ROWS)
+
     def catalog(self) -> DataFrame:
         """The enriched station catalog built from this archive's tables."""
         from wxarchive.operators.catalog import station_catalog
