@@ -44,14 +44,17 @@ def test_catalog_round_trip(spark, arc, tmp_path):
         exports.write_csv(built, path)
 
 
-def test_overwrite_replaces_and_single_file(spark, arc, tmp_path):
+def test_published_export_replaces_without_deleting(spark, arc, tmp_path):
     daily = load_daily(arc)
-    path = str(tmp_path / "rain")
-    exports.write_csv(obs.rainfall_by_country_year(daily), path, header=True, mode="overwrite", single_file=True)
-    exports.write_csv(obs.rainfall_by_country_year(daily), path, header=True, mode="overwrite", single_file=True)
-    parts = [p for p in (tmp_path / "rain").iterdir() if p.name.startswith("part-")]
+    root = str(tmp_path / "rain")
+    first = exports.publish_csv(obs.rainfall_by_country_year(daily).limit(3), root, single_file=True)
+    second = exports.publish_csv(obs.rainfall_by_country_year(daily), root, single_file=True)
+    assert first < second
+    versions = sorted(p.name for p in (tmp_path / "rain").iterdir())
+    assert len(versions) == 2
+    parts = [p for p in (tmp_path / "rain" / versions[1]).iterdir() if p.name.startswith("part-")]
     assert len(parts) == 1
-    back = exports.read_csv(spark, path, queries.RAINFALL_SCHEMA, header=True)
+    back = exports.read_published_csv(spark, root, queries.RAINFALL_SCHEMA)
     assert_same_rows(back.collect(), obs.rainfall_by_country_year(daily).collect(), "rainfall")
 
 

@@ -4,7 +4,7 @@
     python -m wxarchive rainfall_by_country_year /data/archive --show 20
     python -m wxarchive station_catalog /data/archive --save /out/catalog.parquet
 
-The job's result is shown (`--show`) or stored as Parquet (`--save`, replacing that path).
+The job's result is shown (`--show`) or stored as Parquet (`--save`, at a path that must not exist yet).
 """
 
 from __future__ import annotations
@@ -33,7 +33,7 @@ def main(argv=None) -> int:
     parser.add_argument("root", nargs="?", help="folder holding the archive's tables")
     parser.add_argument("--master", default=None, help="Spark master, such as local[8]; default: from the environment")
     parser.add_argument("--show", type=int, default=20, help="rows to show when not saving")
-    parser.add_argument("--save", default=None, help="store the result as Parquet at this path")
+    parser.add_argument("--save", default=None, help="store the result as Parquet at this new path")
     args = parser.parse_args(argv)
 
     if args.job == "list":
@@ -49,7 +49,7 @@ def main(argv=None) -> int:
     spark = build_session(args.master)
     result = getattr(queries, args.job)(spark, args.root)
     if args.save:
-        result.write.mode("overwrite").parquet(args.save)
+        result.write.mode("errorifexists").parquet(args.save)
     else:
         result.show(args.show, truncate=False)
     return 0

@@ -38,10 +38,10 @@ def run_archive_batch(
     catalog = exports.read_catalog(spark, paths["catalog"])
 
     paths["country_counts"] = exports.write_csv(
-        census.stations_per_country(arc.countries, arc.stations), f"{out}/country_counts", header=True, mode="overwrite"
+        census.stations_per_country(arc.countries, arc.stations), f"{out}/country_counts", header=True
     )
     paths["state_counts"] = exports.write_csv(
-        census.stations_per_state(arc.states, arc.stations), f"{out}/state_counts", header=True, mode="overwrite"
+        census.stations_per_state(arc.states, arc.stations), f"{out}/state_counts", header=True
     )
     paths["pair_distances"] = exports.write_csv(geo.country_pairs(catalog, country), f"{out}/pair_distances")
     series_order = [F.col(k).asc_nulls_last() for k in obs.SERIES_ORDER]
@@ -52,7 +52,7 @@ def run_archive_batch(
         obs.daily_mean(daily), f"{out}/daily_means", order_by=[F.col("obs_date").asc_nulls_last(), "element"]
     )
     paths["rainfall"] = exports.write_csv(
-        obs.rainfall_by_country_year(daily), f"{out}/rainfall", header=True, mode="overwrite", single_file=True
+        obs.rainfall_by_country_year(daily), f"{out}/rainfall", header=True, single_file=True
     )
 
     headers = {"country_counts", "state_counts", "rainfall"}

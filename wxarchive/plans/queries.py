@@ -120,16 +120,16 @@ def stations_per_country(spark: SparkSession, root: str, output: str | None = No
     arc = open_archive(spark, root)
     counts = census.stations_per_country(arc.countries, arc.stations)
     path = output or run_dir(spark, "stations_per_country")
-    exports.write_csv(counts, path, header=True, mode="overwrite")
-    return exports.read_csv(spark, path, CODE_COUNT_SCHEMA, header=True)
+    exports.publish_csv(counts, path, header=True)
+    return exports.read_published_csv(spark, path, CODE_COUNT_SCHEMA, header=True)
 
 
 def stations_per_state(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     arc = open_archive(spark, root)
     counts = census.stations_per_state(arc.states, arc.stations)
     path = output or run_dir(spark, "stations_per_state")
-    exports.write_csv(counts, path, header=True, mode="overwrite")
-    return exports.read_csv(spark, path, CODE_COUNT_SCHEMA, header=True)
+    exports.publish_csv(counts, path, header=True)
+    return exports.read_published_csv(spark, path, CODE_COUNT_SCHEMA, header=True)
 
 
 # Census ---------------------------------------------------------------------------------------
@@ -195,12 +195,15 @@ def distinct_station_count(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rainfall_by_country_year(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
-    """Mean PRCP per country and year, exported as one delimited file with a header."""
+    """Mean PRCP per country and year, exported as one delimited file with a header.
+
+    Each run publishes a new version of the export at `output`; readers see the newest.
+    """
     result = obs.rainfall_by_country_year(_daily(spark, root))
     path = output or run_dir(spark, "rainfall_by_country_year")
     # One file: the result has one row per country and year, a size bounded by its keys.
-    exports.write_csv(result, path, header=True, mode="overwrite", single_file=True)
-    return exports.read_csv(spark, path, RAINFALL_SCHEMA, header=True)
+    exports.publish_csv(result, path, header=True, single_file=True)
+    return exports.read_published_csv(spark, path, RAINFALL_SCHEMA, header=True)
 
 
 def core_element_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -211,21 +214,21 @@ def country_temperature_series(spark: SparkSession, root: str, code: str = "NZ",
     """One country's TMAX and TMIN rows, exported in (id, obs_date, element) order."""
     series = obs.country_series(_daily(spark, root), code)
     path = output or run_dir(spark, "country_temperature_series")
-    exports.write_csv(series, path, header=False, mode="overwrite", order_by=[F.col(k).asc_nulls_last() for k in obs.SERIES_ORDER])
+    exports.write_csv(series, path, header=False, mode="errorifexists", order_by=[F.col(k).asc_nulls_last() for k in obs.SERIES_ORDER])
     return exports.read_csv(spark, path, DAILY_SCHEMA)
 
 
 def daily_mean_by_element(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     means = obs.daily_mean(_daily(spark, root))
     path = output or run_dir(spark, "daily_mean_by_element")
-    exports.write_csv(means, path, header=False, mode="overwrite", order_by=[F.col("obs_date").asc_nulls_last(), "element"])
+    exports.write_csv(means, path, header=False, mode="errorifexists", order_by=[F.col("obs_date").asc_nulls_last(), "element"])
     return exports.read_csv(spark, path, DAILY_MEAN_SCHEMA)
 
 
 def country_daily_mean(spark: SparkSession, root: str, code: str = "NZ", output: str | None = None) -> DataFrame:
     means = obs.country_daily_mean(_daily(spark, root), code)
     path = output or run_dir(spark, "country_daily_mean")
-    exports.write_csv(means, path, header=False, mode="overwrite", order_by=[F.col("obs_date").asc_nulls_last(), "element"])
+    exports.write_csv(means, path, header=False, mode="errorifexists", order_by=[F.col("obs_date").asc_nulls_last(), "element"])
     return exports.read_csv(spark, path, DAILY_MEAN_SCHEMA)
 
 

@@ -23,7 +23,9 @@ def write_csv(
 ) -> str:
     """Write `df` as CSV part files.
 
-    `mode="errorifexists"` (the default) fails on an existing path; `mode="overwrite"` replaces it.
+    `mode="errorifexists"` (the default) fails on an existing path; a caller may pass
+    `mode="overwrite"` to replace it. The library's own jobs never overwrite: they publish new
+    versions with `publish_csv`.
     `order_by` writes in global order: Spark range-partitions the rows, so part files follow one
     another in key order and no single task sorts everything. Dates are written as `yyyyMMdd`.
     """
@@ -43,6 +45,33 @@ def write_csv(
     return path
 
 
+def new_version() -> str:
+    """A version label that sorts by creation time: milliseconds since the epoch and a random suffix."""
+    import time
+    import uuid
+
+    return f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+
+
+def publish_csv(df: DataFrame, root: str, header: bool = True, single_file: bool = False, sep: str = ",", order_by=None) -> str:
+    """Write `df` as the newest version of the export at `root`, without removing earlier ones.
+
+    Each call writes a fresh folder `root/v=<version>`; `read_published_csv` reads the newest, so
+    a new run replaces what readers see while nothing written before is deleted.
+    """
+    return write_csv(df, f"{root.rstrip('/')}/v={new_version()}", header=header, single_file=single_file, sep=sep, order_by=order_by)
+
+
+def read_published_csv(spark: SparkSession, root: str, schema, header: bool = True, sep: str = ",") -> DataFrame:
+    """The newest version of an export written by `publish_csv`."""
+    from pyspark.sql import types as T
+
+    versioned = T.StructType(list(schema.fields) + [T.StructField("v", T.StringType(), True)])
+    rows = read_csv(spark, root, versioned, header=header, sep=sep)
+    newest = rows.select(F.max("v")).scalar()
+    return rows.where(F.col("v") == newest).drop("v")
+
+
 def read_csv(spark: SparkSession, path: str, schema, header: bool = False, sep: str = ",") -> DataFrame:
     """Load an export by position under a declared schema."""
     return (

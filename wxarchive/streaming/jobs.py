@@ -6,9 +6,9 @@ checkpoint folder, so a stopped job resumes at the first unprocessed file.
 
 * Ingest appends typed rows through the file sink, whose commit log writes each input row once.
 * Aggregating jobs keep their groups in the state store and hand each micro-batch's changed
-  groups to `foreachBatch`, which writes them under `batch_id=<n>` with a dynamic partition
-  overwrite: a replayed batch rewrites its own partition and never adds copies. The current
-  result is the latest version of each group (`latest_versions`).
+  groups to `foreachBatch`, which writes them once under `batch_id=<n>`: a batch replayed after
+  a restart finds its folder committed and adds nothing. The current result is the latest
+  version of each group (`latest_versions`).
 """
 
 from __future__ import annotations
@@ -44,14 +44,18 @@ def run_available(writer, checkpoint: str):
 
 
 def _versioned_sink(path: str):
+    """Write each micro-batch once to `path/batch_id=<n>`.
+
+    A batch that Spark replays after a restart finds its folder already committed and is
+    skipped: its rows are the same, so nothing is written twice and nothing is removed.
+    """
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.withColumn("batch_id", F.lit(int(batch_id)))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(path)
-        )
+        try:
+            batch.write.mode("errorifexists").parquet(f"{path}/batch_id={int(batch_id)}")
+        except AnalysisException as err:
+            if "PATH_ALREADY_EXISTS" not in str(err) and "already exists" not in str(err):
+                raise
 
     return write_batch
 
