@@ -13,7 +13,7 @@ from wxarchive.schemas import DAILY_SCHEMA
 from wxarchive.sources import exports
 from wxarchive.sources.archive import open_archive
 from wxarchive.sources.daily import load_daily
-from wxarchive.sources.incremental import incremental_load, load_year, loaded_years
+from wxarchive.sources.incremental import incremental_load, load_year, loaded_years, read_loaded
 
 
 @pytest.fixture(scope="module")
@@ -26,14 +26,18 @@ def test_incremental_load_reload_and_resume(spark, arc, tmp_path):
     years = [1995, 1996, 1997]
     incremental_load(arc, table, progress, years=years[:2])
     assert loaded_years(spark, progress) == {1995, 1996}
-    # A stop after writing 1997 but before recording it: the resumed load rewrites 1997 once.
+    # A stop after writing 1997 but before recording it: the unrecorded load is ignored and the
+    # resumed load writes 1997 once more, without copies.
     load_year(arc, table, 1997)
+    assert read_loaded(spark, table, progress).count() == load_daily(arc, years=years[:2]).count()
     final = incremental_load(arc, table, progress, years=years)
     assert_same_rows(final.collect(), load_daily(arc, years=years).collect(), "resumed")
-    # Reloading a year replaces it and leaves the others alone.
+    # Reloading a year replaces its rows and leaves the others alone; nothing is deleted.
+    before = sorted(p.name for p in (tmp_path / "table" / "file_year=1996").iterdir())
     again = incremental_load(arc, table, progress, years=[1996], reload=True)
-    assert again.count() == load_daily(arc, years=years).count()
-    assert again.where(F.col("file_year") == 1996).count() == load_daily(arc, years=[1996]).count()
+    assert_same_rows(again.collect(), load_daily(arc, years=years).collect(), "reloaded")
+    after = sorted(p.name for p in (tmp_path / "table" / "file_year=1996").iterdir())
+    assert set(before) < set(after)
 
 
 def test_catalog_round_trip(spark, arc, tmp_path):

@@ -1,9 +1,11 @@
 """Load an archive into a table one yearly file at a time.
 
-The table is Parquet split by `file_year`. Each year is written with a dynamic partition
-overwrite, so reloading a year replaces exactly that year's folder and leaves the others alone;
-Spark stages the new files and swaps them in at commit, so a load stopped half way adds nothing.
-A small progress table records each committed year, and a resumed load skips those years.
+The table is Parquet split by `file_year`. Every load of a year writes a new folder
+`file_year=<year>/load=<version>`, and a small progress table records each committed load. The
+table's rows are, for every year, those of its newest recorded load: reloading a year replaces
+its rows and never adds copies, other years stay as they are, and nothing already written is
+deleted. A load stopped half way leaves an unrecorded folder that readers ignore; a resumed load
+skips the years already recorded.
 """
 
 from __future__ import annotations
@@ -13,10 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-from wxarchive.schemas import DAILY_SCHEMA
+from wxarchive.schemas import DAILY_COLUMNS, DAILY_SCHEMA
 from wxarchive.sources.daily import check_years_present, load_daily
+from wxarchive.sources.exports import new_version
 
-PROGRESS_SCHEMA = T.StructType([T.StructField("file_year", T.IntegerType())])
+PROGRESS_SCHEMA = T.StructType([T.StructField("file_year", T.IntegerType()), T.StructField("load", T.StringType())])
 
 
 def file_years(archive) -> list[int]:
@@ -25,27 +28,38 @@ def file_years(archive) -> list[int]:
     return sorted(r["file_year"] for r in rows)
 
 
-def loaded_years(spark: SparkSession, progress: str) -> set[int]:
+def _progress(spark: SparkSession, progress: str) -> DataFrame:
     try:
-        return {r["file_year"] for r in spark.read.schema(PROGRESS_SCHEMA).parquet(progress).select("file_year").collect()}
+        return spark.read.schema(PROGRESS_SCHEMA).parquet(progress)
     except AnalysisException:
-        return set()
+        return spark.createDataFrame([], PROGRESS_SCHEMA)
+
+
+def current_loads(spark: SparkSession, progress: str) -> dict[int, str]:
+    """The newest recorded load of each year (one small row per year)."""
+    rows = _progress(spark, progress).groupBy("file_year").agg(F.max("load").alias("load")).collect()
+    return {r["file_year"]: r["load"] for r in rows}
+
+
+def loaded_years(spark: SparkSession, progress: str) -> set[int]:
+    return set(current_loads(spark, progress))
 
 
-def load_year(archive, table: str, year: int) -> None:
-    """Replace the table's folder for `year` with that yearly file's typed rows.
+def load_year(archive, table: str, year: int) -> str:
+    """Write that yearly file's typed rows as a new load of `year`; returns the load's version.
 
     Each write task sorts its rows by station, date and element (no shuffle), so every row group
     covers a narrow range of ids: Parquet statistics then let station and country-prefix filters
     skip most of a year's row groups.
     """
+    version = new_version()
     rows = load_daily(archive, years=[year], check=False).sortWithinPartitions("id", "obs_date", "element")
-    (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("file_year")
-        .parquet(table)
-    )
+    rows.drop("file_year").write.mode("errorifexists").parquet(f"{table}/file_year={int(year)}/load={version}")
+    return version
+
+
+def record_load(spark: SparkSession, progress: str, year: int, version: str) -> None:
+    spark.createDataFrame([(int(year), version)], PROGRESS_SCHEMA).write.mode("append").parquet(progress)
 
 
 def incremental_load(archive, table: str, progress: str, years=None, reload: bool = False) -> DataFrame:
@@ -60,11 +74,15 @@ def incremental_load(archive, table: str, progress: str, years=None, reload: boo
     for year in todo:
         if year in done:
             continue
-        load_year(archive, table, year)
-        spark.createDataFrame([(year,)], PROGRESS_SCHEMA).write.mode("append").parquet(progress)
-    return read_loaded(spark, table)
-
-
-def read_loaded(spark: SparkSession, table: str) -> DataFrame:
-    """The loaded table with the typed daily schema; `file_year` comes from the folder names."""
-    return spark.read.schema(DAILY_SCHEMA).parquet(table)
+        record_load(spark, progress, year, load_year(archive, table, year))
+    return read_loaded(spark, table, progress)
+
+
+def read_loaded(spark: SparkSession, table: str, progress: str) -> DataFrame:
+    """The loaded table with the typed daily schema: each year's newest recorded load."""
+    loads = current_loads(spark, progress)
+    if not loads:
+        return spark.createDataFrame([], DAILY_SCHEMA)
+    paths = [f"{table}/file_year={y}/load={v}" for y, v in sorted(loads.items())]
+    schema = T.StructType(list(DAILY_SCHEMA.fields) + [T.StructField("load", T.StringType())])
+    return spark.read.schema(schema).option("basePath", table).parquet(*paths).select(*DAILY_COLUMNS)
