@@ -135,3 +135,14 @@ def test_nothing_landed_yet(spark, tmp_path):
     landing.mkdir()
     assert jobs.ingest_daily(spark, str(landing), str(tmp_path / "t"), str(tmp_path / "c1")).count() == 0
     assert jobs.stream_rainfall_by_country_year(spark, str(landing), str(tmp_path / "o"), str(tmp_path / "c2")).count() == 0
+
+
+def test_replayed_batch_is_written_once(spark, tmp_path):
+    # Made-up rows standing for one micro-batch that Spark runs again after a restart.
+    batch = spark.createDataFrame([("NZ", 2000, 1.5), ("US", 2000, 2.5)], jobs.RAINFALL_SCHEMA)
+    sink = jobs._versioned_sink(str(tmp_path / "out"))
+    sink(batch, 0)
+    sink(batch, 0)
+    sink(batch.where("country_code = 'NZ'").selectExpr("country_code", "year", "mean_rainfall + 1 AS mean_rainfall"), 1)
+    got = {(r["country_code"], r["mean_rainfall"]) for r in jobs.latest_versions(spark, str(tmp_path / "out"), ["country_code", "year"], jobs.RAINFALL_SCHEMA).collect()}
+    assert got == {("NZ", 2.5), ("US", 2.5)}
