@@ -143,3 +143,48 @@ def test_observations_keep_every_row(arc, catalog):
     joined = cat.attach_station(load_daily(arc), catalog)
     assert joined.count() == 12
     assert joined.where(F.col("id") == n(99)).first()["country_name"] is None
+
+
+def test_station_line_validation(spark):
+    # Made-up station lines.
+    good = "NZM00000001 -41.0000  174.0000   12.0    HARBOUR"
+    lines = [
+        good,
+        good + "      ",  # the same listing with trailing spaces: parses alike, no conflict
+        good,  # an exact repeat: reported at most once
+        "",  # a blank line
+        "NZM00000002  95.0000  174.0000   12.0    TOO FAR NORTH",
+        "NZM00000003  abc      174.0000   12.0    NO LATITUDE",
+        "USC00000004  36.0000 -120.0000  100.0 CA VALLEY",
+        "USC00000004  36.5000 -120.0000  100.0 CA VALLEY",
+    ]
+    df = spark.createDataFrame([(x,) for x in lines], "line string")
+    got = {r["line"]: r["reason"] for r in quality.station_line_validation(df).collect()}
+    assert got == {
+        "": "no_id",
+        lines[4]: "bad_coordinates",
+        lines[5]: "bad_coordinates",
+        lines[6]: "conflicting_listing",
+        lines[7]: "conflicting_listing",
+    }
+    usable = {r["line"] for r in quality.usable_station_lines(df).collect()}
+    assert usable == {good, good + "      "}
+
+
+def test_daily_validation_reasons(spark):
+    # Made-up rows: the first reason that applies wins; flags and the sentinel are not reasons.
+    raw = spark.createDataFrame(
+        [
+            ("NZM00000001", "20170101", "TMAX", 1.0, None, "X", "S", None, 2017),
+            ("NZM00000001", "20170101", "TMAX", -9999.0, None, None, "S", None, 2017),
+            ("NZM00000001", "20170230", "TMAX", None, None, None, "S", None, 2017),
+            ("NZM00000001", "20170102", "TMAX", None, None, None, "S", None, 2017),
+            ("ZZ000000009", "2017-01-03", "TMAX", 1.0, None, None, "S", None, 2017),
+            ("ZZ000000009", "20170103", "TMAX", 1.0, None, None, "S", None, 2017),
+        ],
+        "id string, obs_date string, element string, value double, measurement_flag string, quality_flag string, "
+        "source_flag string, observation_time string, file_year int",
+    )
+    stations = spark.createDataFrame([("NZM00000001",), (None,)], "id string")
+    got = [r["reason"] for r in quality.classify_daily(raw, stations).collect()]
+    assert sorted(got) == sorted(["valid", "valid", "bad_date", "missing_value", "bad_date", "unknown_station"])
