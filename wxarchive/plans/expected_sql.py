@@ -550,6 +550,37 @@ SELECT a.id AS id1, b.id AS id2,
        {_cosines('a.latitude', 'a.longitude', 'b.latitude', 'b.longitude')} AS distance_cosines_km,
        {_haversine('a.latitude', 'a.longitude', 'b.latitude', 'b.longitude')} AS distance_haversine_km
 FROM catalog a JOIN catalog b ON a.country_name = 'New Zealand' AND b.country_name = 'New Zealand' AND a.id < b.id
+""",
+    ),
+    "station_homogeneity_breaks": _with(
+        [DAILY_TYPED] + CATALOG_CTES,
+        f"""
+, days AS (
+  SELECT id, obs_date, avg(value) AS day_value FROM daily_typed
+  WHERE element = 'TMAX' AND obs_date IS NOT NULL AND value IS NOT NULL AND value <> -9999
+  GROUP BY id, obs_date
+),
+annual AS (
+  SELECT id, CAST(year(obs_date) AS INTEGER) AS year, avg(day_value) AS annual_mean FROM days
+  GROUP BY 1, 2 HAVING count(*) >= 100
+),
+pts AS (SELECT id, latitude, longitude FROM catalog WHERE latitude IS NOT NULL AND longitude IS NOT NULL),
+links AS (
+  SELECT DISTINCT a.id AS id1, b.id AS id2 FROM pts a JOIN pts b ON a.id <> b.id
+  WHERE {_cosines('a.latitude', 'a.longitude', 'b.latitude', 'b.longitude')} <= 500.0
+),
+neigh AS (
+  SELECT l.id1 AS id, t.year, avg(t.annual_mean) AS neighbour_mean, count(*) AS num_neighbours
+  FROM links l JOIN annual t ON t.id = l.id2 GROUP BY 1, 2
+),
+joined AS (
+  SELECT a.id, a.year, a.annual_mean, n.neighbour_mean, n.num_neighbours, a.annual_mean - n.neighbour_mean AS difference
+  FROM annual a JOIN neigh n ON a.id = n.id AND a.year = n.year
+)
+SELECT id, year, annual_mean, neighbour_mean, num_neighbours, difference,
+       difference - lag(difference) OVER (PARTITION BY id ORDER BY year) AS jump,
+       coalesce(abs(difference - lag(difference) OVER (PARTITION BY id ORDER BY year)) >= 20.0, false) AS is_break
+FROM joined
 """,
     ),
     "nearest_station_neighbour": _with(

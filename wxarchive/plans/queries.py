@@ -407,6 +407,11 @@ def station_proximity_groups(spark: SparkSession, root: str, radius_km: float =
     return geo.proximity_groups(_catalog(spark, root), radius_km)
 
 
+def station_homogeneity_breaks(spark: SparkSession, root: str, element: str = "TMAX", radius_km: float = 500.0) -> DataFrame:
+    arc = open_archive(spark, root)
+    return geo.homogeneity_breaks(load_daily(arc), arc.catalog(), element, radius_km)
+
+
 def station_sample(spark: SparkSession, root: str, fraction: float = 0.1, seed: int = 42, limit: int = 1000) -> DataFrame:
     return geo.sample_stations(_catalog(spark, root), fraction, seed, limit)
 
