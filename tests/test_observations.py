@@ -58,3 +58,25 @@ def test_station_climate_normals(spark):
     # 2001's January mean is (23 * 100 + 110) / 24; the other nine are 100. PRCP totals are 48 each year.
     jan_2001 = (23 * 100 + 110) / 24
     assert got == {("TMAX", 1): (round((jan_2001 + 9 * 100) / 10, 6), 10), ("PRCP", 1): (48.0, 10)}
+
+
+def test_station_snow_seasons(spark):
+    # Made-up stations: N in the north with a winter across New Year, S in the south, U unknown.
+    catalog = spark.createDataFrame([("N", 45.0), ("S", -40.0), ("U", None)], "id string, latitude double")
+    rows = [
+        ("N", D(2000, 11, 20), "SNWD", 30.0),
+        ("N", D(2001, 3, 2), "SNWD", 10.0),
+        ("N", D(2001, 3, 2), "SNWD", 12.0),
+        ("N", D(2001, 4, 1), "SNWD", 0.0),
+        ("N", D(2001, 5, 1), "SNWD", -9999.0),
+        ("N", D(2001, 12, 5), "SNOW", 40.0),
+        ("S", D(2001, 6, 10), "SNWD", 5.0),
+        ("S", D(2001, 8, 20), "SNWD", 5.0),
+        ("U", D(2001, 1, 1), "SNWD", 5.0),
+    ]
+    daily = spark.createDataFrame(rows, "id string, obs_date date, element string, value double")
+    got = {(r["id"], r["season"]): (r["first_snow"], r["last_snow"], r["snow_days"], r["season_days"]) for r in obs.station_snow_seasons(daily, catalog).collect()}
+    assert got == {
+        ("N", 2000): (D(2000, 11, 20), D(2001, 3, 2), 2, 103),
+        ("S", 2001): (D(2001, 6, 10), D(2001, 8, 20), 2, 72),
+    }

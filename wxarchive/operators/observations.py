@@ -308,3 +308,36 @@ def station_climate_normals(
         F.avg("month_value").alias("normal_value"), F.count(F.lit(1)).alias("num_years")
     )
     return normals.where(F.col("num_years") >= int(min_years))
+
+
+def station_snow_seasons(daily: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per station and snow season: first and last day with snow on the ground, and their span.
+
+    A day counts when it has a snow depth (SNWD) above zero (NULL and -9999 left out). Seasons run
+    from July to June for stations in the northern hemisphere (named by the year they start) and
+    follow the calendar year for stations whose every catalog row lies south of the equator.
+    Stations without a known latitude are left out. The day list is reduced to distinct
+    (id, date) map-side before the station join, which is size-checked like the catalog joins.
+    """
+    from wxarchive.operators.joins import STATION_BROADCAST_MAX_ROWS, broadcast_if_small
+
+    snow = daily.where(
+        (F.col("element") == "SNWD")
+        & F.col("obs_date").isNotNull()
+        & F.col("value").isNotNull()
+        & (F.col("value") != MISSING_SENTINEL)
+        & (F.col("value") > 0)
+    ).select("id", "obs_date").distinct()
+    sides = (
+        catalog.where(F.col("id").isNotNull() & F.col("latitude").isNotNull())
+        .groupBy(F.col("id").alias("_sid"))
+        .agg((F.max("latitude") < 0).alias("_south"))
+    )
+    sides = broadcast_if_small(sides, STATION_BROADCAST_MAX_ROWS)
+    joined = snow.join(sides, snow["id"] == sides["_sid"])
+    year = obs_year("obs_date")
+    season = F.when(F.col("_south"), year).when(F.month("obs_date") >= 7, year).otherwise(year - 1)
+    per_season = joined.groupBy("id", season.alias("season")).agg(
+        F.min("obs_date").alias("first_snow"), F.max("obs_date").alias("last_snow"), F.count(F.lit(1)).alias("snow_days")
+    )
+    return per_season.withColumn("season_days", (F.datediff("last_snow", "first_snow") + 1).cast("int"))

@@ -388,6 +388,25 @@ months AS (
 )
 SELECT id, element, month, avg(month_value) AS normal_value, count(*) AS num_years
 FROM months WHERE num_days >= 24 GROUP BY id, element, month HAVING count(*) >= 10
+""",
+    ),
+    "station_snow_season": _with(
+        [DAILY_TYPED] + CATALOG_CTES,
+        """
+, snow AS (
+  SELECT DISTINCT id, obs_date FROM daily_typed
+  WHERE element = 'SNWD' AND obs_date IS NOT NULL AND value IS NOT NULL AND value <> -9999 AND value > 0
+),
+sides AS (SELECT id, max(latitude) < 0 AS south FROM catalog WHERE latitude IS NOT NULL GROUP BY id),
+seasons AS (
+  SELECT s.id, s.obs_date,
+         CAST(CASE WHEN d.south THEN year(s.obs_date) WHEN month(s.obs_date) >= 7 THEN year(s.obs_date)
+                   ELSE year(s.obs_date) - 1 END AS INTEGER) AS season
+  FROM snow s JOIN sides d ON s.id = d.id
+)
+SELECT id, season, min(obs_date) AS first_snow, max(obs_date) AS last_snow, count(*) AS snow_days,
+       CAST(max(obs_date) - min(obs_date) + 1 AS INTEGER) AS season_days
+FROM seasons GROUP BY id, season
 """,
     ),
     "tmin_above_tmax_days": _with(

@@ -291,6 +291,11 @@ def station_climate_normals(spark: SparkSession, root: str, first_year: int = 19
     return obs.station_climate_normals(_daily(spark, root), first_year, last_year)
 
 
+def station_snow_season(spark: SparkSession, root: str) -> DataFrame:
+    arc = open_archive(spark, root)
+    return obs.station_snow_seasons(load_daily(arc), arc.catalog())
+
+
 def tmin_above_tmax_days(spark: SparkSession, root: str) -> DataFrame:
     return obs.tmin_above_tmax_days(_daily(spark, root))
 
