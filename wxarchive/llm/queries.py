@@ -12,8 +12,13 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from wxarchive.llm.byte_bpe import token_digests
+from wxarchive.llm.chat import render_conversations
+from wxarchive.llm.decontamination import find_leaks
 from wxarchive.llm.exact_dedup import exact_duplicates
+from wxarchive.llm.language import identify_languages
+from wxarchive.llm.main_text import extract_main_text
 from wxarchive.llm.near_dedup import near_duplicates
+from wxarchive.llm.quality import score_quality, train_quality
 from wxarchive.llm.sharding import shard_by_weight
 from wxarchive.llm.storage import ship_library
 from wxarchive.llm.token_counts import token_counts
@@ -52,3 +57,29 @@ def document_token_digests(spark: SparkSession, root: str, tokenizer_dir: str |
 def document_token_counts(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Token counts of every document under the 32k piece vocabulary, flagging those over 4096 tokens."""
     return token_counts(_table(spark, root, "documents"), vocabulary("piece_bpe_32k.model", tokenizer_dir), limit=4096)
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that contain a benchmark item, verbatim or with a few words changed."""
+    return find_leaks(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality score of every document, learned from the labelled ones."""
+    docs = _table(spark, root, "documents")
+    return score_quality(docs, train_quality(docs, _table(spark, root, "labels")))
+
+
+def page_main_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Main text of every web page."""
+    return extract_main_text(_table(spark, root, "pages"))
+
+
+def rendered_conversations(spark: SparkSession, root: str) -> DataFrame:
+    """Chat-formatted conversations, without those that a longer one already contains."""
+    return render_conversations(_table(spark, root, "conversations"))
+
+
+def page_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Language of every web page, from its text, markup, address and host."""
+    return identify_languages(_table(spark, root, "pages"), _table(spark, root, "documents"))

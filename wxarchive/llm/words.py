@@ -1,6 +1,6 @@
 """Word and shingle hashes of whole batches of texts, computed with NumPy on the UTF-8 bytes.
 
-A word is a maximal run of bytes other than space, tab, line feed, vertical tab, form feed and
+By default a word is a maximal run of bytes other than space, tab, line feed, vertical tab, form feed and
 carriage return, after lower-casing A-Z. Those six never occur inside a multi-byte character, so
 the bytes give the same words as the characters would.
 """
@@ -17,7 +17,13 @@ BASE = 0x9E3779B97F4A7C15 | 1
 INVERSE = pow(BASE, -1, 1 << 64)
 # Longer words are hashed one by one: a polynomial hash modulo 2**64 is weak on long periodic strings.
 LONG_WORD = 64
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
+
+# Which bytes belong to words: everything but white space, or only letters, digits and non-ASCII characters.
+NOT_SPACE = np.ones(256, dtype=bool)
+NOT_SPACE[[32, *range(9, 14)]] = False
+LETTERS = np.zeros(256, dtype=bool)
+LETTERS[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = True
 
 
 def _powers(base: int, count: int) -> np.ndarray:
@@ -66,11 +72,11 @@ def text_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def hash_words(raw: np.ndarray, offsets: np.ndarray) -> Words:
+def hash_words(raw: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray = NOT_SPACE) -> Words:
     """Hash every word of the texts lying in `raw` between consecutive `offsets`."""
     lower = np.where((raw >= 65) & (raw <= 90), raw | 32, raw)
     inside = np.ones(len(raw) + 1, dtype=bool)
-    inside[:-1] = (lower != 32) & ((lower < 9) | (lower > 13))
+    inside[:-1] = word_bytes[raw]
     inside[-1] = False
     starts = inside[:-1].copy()
     starts[1:] &= ~inside[:-2]
@@ -93,13 +99,13 @@ def hash_words(raw: np.ndarray, offsets: np.ndarray) -> Words:
     return Words(hashes, np.searchsorted(start, offsets))
 
 
-def word_blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES):
+def word_blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES, word_bytes: np.ndarray = NOT_SPACE):
     """Yield (first text, words) for runs of whole texts of about `block_bytes`, so memory stays bounded."""
     raw, offsets = text_buffer(texts)
     first = 0
     while first < len(texts):
         last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + block_bytes, side="right")) - 1)
-        yield first, hash_words(raw[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first])
+        yield first, hash_words(raw[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first], word_bytes)
         first = last
 
 
