@@ -54,12 +54,22 @@ def test_published_export_replaces_without_deleting(spark, arc, tmp_path):
     first = exports.publish_csv(obs.rainfall_by_country_year(daily).limit(3), root, single_file=True)
     second = exports.publish_csv(obs.rainfall_by_country_year(daily), root, single_file=True)
     assert first < second
-    versions = sorted(p.name for p in (tmp_path / "rain").iterdir())
+    versions = sorted(p.name for p in (tmp_path / "rain").iterdir() if p.name != "_log")
     assert len(versions) == 2
     parts = [p for p in (tmp_path / "rain" / versions[1]).iterdir() if p.name.startswith("part-")]
     assert len(parts) == 1
     back = exports.read_published_csv(spark, root, queries.RAINFALL_SCHEMA)
     assert_same_rows(back.collect(), obs.rainfall_by_country_year(daily).collect(), "rainfall")
+    # A newer version without rows replaces the older ones as well, also for a plain read of its folder.
+    exports.publish_csv(obs.rainfall_by_country_year(daily).limit(0), root)
+    assert exports.read_published_csv(spark, root, queries.RAINFALL_SCHEMA).count() == 0
+    assert spark.read.option("header", "true").csv(exports.published_path(spark, root)).count() == 0
+
+
+def test_station_validation_stores_both_sides(spark, arc, tmp_path):
+    reported = queries.station_line_validation(spark, arc.root, output=str(tmp_path / "stations"))
+    usable = spark.read.parquet(str(tmp_path / "stations" / "stations"))
+    assert usable.join(reported, "line").count() == 0 and usable.count() > 0
 
 
 def test_sorted_export_reads_back_in_order(spark, arc, tmp_path):
@@ -78,9 +88,11 @@ def test_export_reconciliation(spark, arc, tmp_path):
 
 def test_validation_keeps_every_row(spark, arc, tmp_path):
     rejected = queries.daily_validation(spark, arc.root, output=str(tmp_path / "checked"))
-    stored = spark.read.parquet(str(tmp_path / "checked"))
-    assert stored.count() == arc.daily.count()
-    assert rejected.count() == stored.where(F.col("reason") != quality.VALID).count()
+    valid = spark.read.parquet(str(tmp_path / "checked" / "valid"))
+    quarantine = spark.read.parquet(str(tmp_path / "checked" / "quarantine"))
+    assert valid.count() + quarantine.count() == arc.daily.count()
+    assert rejected.count() == quarantine.count()
+    assert dict(valid.dtypes)["obs_date"] == "date" and valid.where("obs_date is null").count() == 0
     assert {r["reason"] for r in rejected.select("reason").distinct().collect()} <= {"bad_date", "missing_value", "unknown_station"}
 
 

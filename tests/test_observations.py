@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime
 
+from pyspark.sql import functions as F
+
 from wxarchive.operators import observations as obs
 
 D = datetime.date
@@ -38,7 +40,7 @@ def test_station_record_highs(spark):
         ("A", D(2004, 2, 29), "TMAX", -9999.0),
         ("A", D(2008, 2, 29), "TMAX", 10.0),
     ]
-    daily = spark.createDataFrame(rows, "id string, obs_date date, element string, value double")
+    daily = spark.createDataFrame(rows, "id string, obs_date date, element string, value double").withColumn("quality_flag", F.lit(None).cast("string"))
     got = {(r["month"], r["day"]): (r["record_tmax"], r["record_year"], r["num_values"]) for r in obs.station_record_highs(daily).collect()}
     assert got == {(7, 4): (310.0, 2005, 3), (2, 29): (10.0, 2008, 1)}
 
@@ -53,7 +55,7 @@ def test_station_climate_normals(spark):
     rows += [("A", D(2011, 1, d), "TMAX", 500.0) for d in range(1, 10)]
     rows += [("A", D(2001, 1, 25), "TMAX", -9999.0), ("A", D(2001, 1, 1), "TMAX", 120.0)]
     rows += [("A", D(1980, 1, d), "TMAX", 900.0) for d in range(1, 31)]
-    daily = spark.createDataFrame(rows, "id string, obs_date date, element string, value double")
+    daily = spark.createDataFrame(rows, "id string, obs_date date, element string, value double").withColumn("quality_flag", F.lit(None).cast("string"))
     got = {(r["element"], r["month"]): (round(r["normal_value"], 6), r["num_years"]) for r in obs.station_climate_normals(daily).collect()}
     # 2001's January mean is (23 * 100 + 110) / 24; the other nine are 100. PRCP totals are 48 each year.
     jan_2001 = (23 * 100 + 110) / 24
@@ -80,3 +82,18 @@ def test_station_snow_seasons(spark):
         ("N", 2000): (D(2000, 11, 20), D(2001, 3, 2), 2, 103),
         ("S", 2001): (D(2001, 6, 10), D(2001, 8, 20), 2, 72),
     }
+
+
+def test_silent_years_and_sentinels_are_gaps(spark):
+    # Made-up readings: 2001 has only -9999, 2002 nothing at all, 2003 one value again.
+    rows = [("S", datetime.date(2000, 1, 1), 5.0), ("S", datetime.date(2001, 7, 1), -9999.0), ("S", datetime.date(2003, 12, 31), 6.0)]
+    daily = spark.createDataFrame([(i, d, "PRCP", v) for i, d, v in rows], "id string, obs_date date, element string, value double")
+    found = {r["year"]: (r["days_observed"], r["longest_gap_days"]) for r in obs.station_element_gaps(daily).collect()}
+    assert found == {2000: (1, 365), 2001: (0, 365), 2002: (0, 365), 2003: (1, 364)}
+
+
+def test_flagged_values_set_no_record(spark):
+    # Made-up readings: the highest one failed its quality check.
+    rows = [("S", datetime.date(2000, 1, 1), "TMAX", 5.0, None), ("S", datetime.date(2001, 1, 1), "TMAX", 99.0, "X")]
+    daily = spark.createDataFrame(rows, "id string, obs_date date, element string, value double, quality_flag string")
+    assert [(r["record_tmax"], r["record_year"]) for r in obs.station_record_highs(daily).collect()] == [(5.0, 2000)]

@@ -72,3 +72,9 @@ def test_lookups_are_broadcast(arc):
     text = plan(arc.catalog(), "simple")
     assert text.count("BroadcastHashJoin") >= 2
     assert "BroadcastExchange" in text
+
+
+@pytest.mark.parametrize("job", [quality.conflicting_readings, obs.station_year_completeness])
+def test_readings_are_shuffled_once(arc, job):
+    text = plan(job(load_daily(arc)), "simple")
+    assert text.count("Exchange hashpartitioning") == 1

@@ -71,14 +71,13 @@ def test_unpaired_stream_drops_days_paired_later(spark, tmp_path):
     assert after == {("ST1", datetime.date(2000, 1, 2)), ("ST1", None)}
 
 
-@pytest.mark.parametrize("horizon", [None, 1500])
-def test_unpaired_stream_equals_batch(spark, arc, tmp_path, horizon):
+def test_unpaired_stream_equals_batch(spark, arc, tmp_path):
     landing, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
     land(arc.daily, landing, YEARS[:20])
-    jobs.stream_unpaired_days(spark, landing, out, ckpt, horizon_days=horizon)
+    jobs.stream_unpaired_days(spark, landing, out, ckpt)
     land(arc.daily, landing, YEARS[20:])
-    got = jobs.stream_unpaired_days(spark, landing, out, ckpt, horizon_days=horizon)
-    assert_same_rows(got.collect(), quality.unpaired_observations(load_daily(arc)).collect(), f"unpaired, horizon {horizon}")
+    got = jobs.stream_unpaired_days(spark, landing, out, ckpt)
+    assert_same_rows(got.collect(), quality.unpaired_observations(load_daily(arc)).collect(), "unpaired")
 
 
 def test_country_mean_with_lateness(spark, arc, tmp_path):
@@ -146,3 +145,30 @@ def test_replayed_batch_is_written_once(spark, tmp_path):
     sink(batch.where("country_code = 'NZ'").selectExpr("country_code", "year", "mean_rainfall + 1 AS mean_rainfall"), 1)
     got = {(r["country_code"], r["mean_rainfall"]) for r in jobs.latest_versions(spark, str(tmp_path / "out"), ["country_code", "year"], jobs.RAINFALL_SCHEMA).collect()}
     assert got == {("NZ", 2.5), ("US", 2.5)}
+
+
+def test_interrupted_batch_is_written_in_full(spark, tmp_path):
+    # Made-up rows. The first attempt stored its rows but stopped before it was complete.
+    batch = spark.createDataFrame([("NZ", 2000, 1.5), ("US", 2000, 2.5)], jobs.RAINFALL_SCHEMA)
+    out = tmp_path / "out"
+    batch.limit(1).write.parquet(str(out / "data" / "attempt=broken"))
+    (out / "data" / "attempt=empty" / "_temporary").mkdir(parents=True)
+    jobs._versioned_sink(str(out))(batch, 0)
+    got = jobs.latest_versions(spark, str(out), ["country_code", "year"], jobs.RAINFALL_SCHEMA)
+    assert_same_rows(got.collect(), batch.collect(), "interrupted batch")
+
+
+def test_future_date_costs_no_other_row(spark, tmp_path):
+    # Made-up rows: the 2000 file holds one date far in the future.
+    rows = [("NZ1", d, "TMAX", v, None, None, "S", None, y) for d, v, y in (("20000101", 1.0, 2000), ("20990101", 5.0, 2000), ("20010101", 3.0, 2001))]
+    raw = spark.createDataFrame(
+        rows,
+        "id string, obs_date string, element string, value double, measurement_flag string, quality_flag string, "
+        "source_flag string, observation_time string, file_year int",
+    )
+    landing, out, dropped, ckpt = (str(tmp_path / p) for p in ("in", "out", "dropped", "ckpt"))
+    for year in (2000, 2001):
+        land(raw, landing, [year])
+        means, late = jobs.stream_country_daily_mean(spark, landing, out, dropped, ckpt)
+    assert sorted((r["obs_date"].year, r["mean_value"]) for r in means.collect()) == [(2000, 1.0), (2001, 3.0), (2099, 5.0)]
+    assert late.count() == 0

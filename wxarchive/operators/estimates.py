@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from wxarchive.functions.columns import country_code, obs_year
 from wxarchive.schemas import MISSING_SENTINEL, TEMPERATURE_ELEMENTS, UNKNOWN_ELEVATION
+from wxarchive.session import materialise
 
 
 def approx_distinct_stations_by_country_year(daily: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -119,7 +120,7 @@ def fit_least_squares(examples: DataFrame, features=("abs_latitude", "elevation_
     n = int(row["n"])
     names = ["intercept", *features, "r_squared"]
     spark = examples.sparkSession
-    if n <= p:
+    if n < p:
         return spark.createDataFrame([(t, None, n) for t in names], REGRESSION_SCHEMA)
     xtx = np.zeros((p, p))
     for i in range(p):
@@ -138,4 +139,4 @@ def fit_least_squares(examples: DataFrame, features=("abs_latitude", "elevation_
 
 def temperature_geography_regression(daily: DataFrame, catalog: DataFrame) -> DataFrame:
     """mean_tmax = b0 + b1 |latitude| + b2 elevation: one row per term plus r_squared."""
-    return fit_least_squares(regression_examples(daily, catalog))
+    return fit_least_squares(materialise(regression_examples(daily, catalog), "regression"))

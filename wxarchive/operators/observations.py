@@ -165,16 +165,17 @@ def preview_daily(daily: DataFrame, year: int = 2017, n: int = 1000) -> DataFram
 def station_year_completeness(daily: DataFrame) -> DataFrame:
     """Share of the days of each year on which a station reported a non-NULL value for an element.
 
-    Days are first reduced to one row per (id, obs_date, element); the shuffle key includes the
-    date, so a busy station spreads over many tasks.
+    Observed days are bits of six masks of 62 days each, combined within every scan task. So one
+    row per station, year and element is shuffled, once.
     """
-    days = (
+    day = F.dayofyear("obs_date") - 1
+    bit = F.when(F.col("value").isNotNull(), F.expr("shiftleft(1L, (dayofyear(obs_date) - 1) % 62)"))
+    masks = [F.bit_or(F.when(F.floor(day / 62) == k, bit)).alias(f"_m{k}") for k in range(6)]
+    per_year = (
         daily.where(F.col("obs_date").isNotNull())
-        .groupBy("id", "obs_date", "element")
-        .agg(F.bool_or(F.col("value").isNotNull()).alias("has_value"))
-    )
-    per_year = days.groupBy("id", obs_year("obs_date").alias("year"), "element").agg(
-        F.count_if("has_value").alias("days_observed")
+        .groupBy("id", obs_year("obs_date").alias("year"), "element")
+        .agg(*masks)
+        .withColumn("days_observed", sum((F.coalesce(F.bit_count(f"_m{k}"), F.lit(0)) for k in range(6)), F.lit(0)).cast("long"))
     )
     return per_year.select(
         "id",
@@ -223,14 +224,14 @@ def station_monthly_temperature_means(daily: DataFrame) -> DataFrame:
 def station_element_gaps(daily: DataFrame) -> DataFrame:
     """Per station, element and year: days with a value and the longest run of days without one.
 
-    Only (id, element, year) with at least one non-NULL value appear. The longest gap counts the
-    days before the first observed day, between observed days and after the last one, within the
-    calendar year, so a broken instrument shows as a long gap. Observed days are first reduced to
-    distinct (id, element, date) with a map-side combine, so repeated copies of a row never pile
-    up in one task; the window then sees at most 366 days per group.
+    NULL and -9999 are no values. Every year between an element's first and last year with a value
+    has a row; one without any has 0 days and a gap as long as the year, so a broken instrument
+    shows. Gaps count the days before the first observed day, between observed days and after the
+    last one, within the calendar year. Observed days are first reduced to distinct (id, element,
+    date) with a map-side combine; the window then sees at most 366 days per group.
     """
     days = (
-        daily.where(F.col("obs_date").isNotNull() & F.col("value").isNotNull())
+        daily.where(F.col("obs_date").isNotNull() & F.col("value").isNotNull() & (F.col("value") != MISSING_SENTINEL))
         .select("id", "element", "obs_date")
         .distinct()
         .withColumn("year", obs_year("obs_date"))
@@ -245,16 +246,27 @@ def station_element_gaps(daily: DataFrame) -> DataFrame:
         F.max("_gap").alias("_inner"),
     )
     year_end = F.make_date(F.col("year"), F.lit(12), F.lit(31))
-    longest = F.greatest(F.col("_inner"), F.datediff(year_end, F.col("last_day")))
-    return per_year.select(
-        "id", "element", "year", "days_observed", "first_day", "last_day", longest.cast("int").alias("longest_gap_days")
+    longest = F.greatest(F.col("_inner"), F.datediff(year_end, F.col("last_day"))).cast("int")
+    # A row also stands for the silent years up to the next year with a value.
+    following = F.lead("year").over(Window.partitionBy("id", "element").orderBy("year"))
+    years = per_year.withColumn("_of", F.col("year")).withColumn("_next", F.coalesce(following, F.col("year") + 1))
+    each = years.withColumn("year", F.explode(F.sequence(F.col("_of"), F.col("_next") - 1)))
+    heard = F.col("year") == F.col("_of")
+    return each.select(
+        "id",
+        "element",
+        "year",
+        F.when(heard, F.col("days_observed")).otherwise(F.lit(0)).cast("long").alias("days_observed"),
+        F.when(heard, F.col("first_day")).alias("first_day"),
+        F.when(heard, F.col("last_day")).alias("last_day"),
+        F.when(heard, longest).otherwise(days_in_year("year")).cast("int").alias("longest_gap_days"),
     )
 
 
 def station_record_highs(daily: DataFrame) -> DataFrame:
     """Per station and calendar day (month, day): the highest TMAX value and the year it was set.
 
-    NULL values and the -9999 sentinel are left out; a record equalled later keeps its first
+    NULL, -9999 and values that failed a quality check are left out; a record equalled later keeps its first
     year. Keyed by calendar day, a busy station spreads over up to 366 groups, and the maximum
     is a partial aggregate, so no group gathers its rows in one place.
     """
@@ -263,6 +275,7 @@ def station_record_highs(daily: DataFrame) -> DataFrame:
         & F.col("obs_date").isNotNull()
         & F.col("value").isNotNull()
         & (F.col("value") != MISSING_SENTINEL)
+        & F.col("quality_flag").isNull()
     )
     best = rows.groupBy("id", F.month("obs_date").alias("month"), F.dayofmonth("obs_date").alias("day")).agg(
         F.max(F.struct(F.col("value"), (-obs_year("obs_date")).alias("_neg_year"))).alias("_best"),
@@ -283,7 +296,7 @@ def station_climate_normals(
 ) -> DataFrame:
     """Per station, element (TMAX, TMIN, PRCP) and calendar month: the month's normal over a window of years.
 
-    Each day first gets one value, the mean of its usable readings (NULL and -9999 left out), so
+    Each day first gets one value, the mean of its usable readings (no NULL, no -9999, no quality flag), so
     overlapping sources count once. A month of a year counts when it has at least `min_days`
     such days; its value is the mean of the days for temperatures and their sum for
     precipitation. The normal is the mean of the counting months over `first_year` to
@@ -294,6 +307,7 @@ def station_climate_normals(
         & F.col("obs_date").isNotNull()
         & F.col("value").isNotNull()
         & (F.col("value") != MISSING_SENTINEL)
+        & F.col("quality_flag").isNull()
     )
     rows = rows.where(obs_year("obs_date").between(int(first_year), int(last_year)))
     days = rows.groupBy("id", "element", "obs_date").agg(F.avg("value").alias("day_value"))

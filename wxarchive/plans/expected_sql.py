@@ -345,17 +345,23 @@ FROM daily_typed WHERE obs_date IS NOT NULL GROUP BY id, year(obs_date), element
         """
 , days AS (
   SELECT DISTINCT id, element, obs_date, CAST(year(obs_date) AS INTEGER) AS year FROM daily_typed
-  WHERE obs_date IS NOT NULL AND value IS NOT NULL
+  WHERE obs_date IS NOT NULL AND value IS NOT NULL AND value <> -9999
 ),
 gaps AS (
   SELECT *, coalesce(
            obs_date - lag(obs_date) OVER (PARTITION BY id, element, year ORDER BY obs_date) - 1,
            obs_date - make_date(year, 1, 1)) AS gap
   FROM days
-)
+),
+heard AS (
 SELECT id, element, year, count(*) AS days_observed, min(obs_date) AS first_day, max(obs_date) AS last_day,
        CAST(greatest(max(gap), make_date(year, 12, 31) - max(obs_date)) AS INTEGER) AS longest_gap_days
 FROM gaps GROUP BY id, element, year
+),
+spans AS (SELECT id, element, unnest(range(min(year), max(year) + 1)) AS year FROM heard GROUP BY id, element)
+SELECT s.id, s.element, CAST(s.year AS INTEGER) AS year, coalesce(h.days_observed, 0) AS days_observed, h.first_day, h.last_day,
+       coalesce(h.longest_gap_days, CAST(make_date(s.year + 1, 1, 1) - make_date(s.year, 1, 1) AS INTEGER)) AS longest_gap_days
+FROM spans s LEFT JOIN heard h USING (id, element, year)
 """,
     ),
     "station_record_highs": _with(
@@ -367,7 +373,7 @@ FROM gaps GROUP BY id, element, year
          row_number() OVER (PARTITION BY id, month(obs_date), day(obs_date) ORDER BY value DESC, year(obs_date)) AS rn,
          count(*) OVER (PARTITION BY id, month(obs_date), day(obs_date)) AS num_values
   FROM daily_typed
-  WHERE element = 'TMAX' AND obs_date IS NOT NULL AND value IS NOT NULL AND value <> -9999
+  WHERE element = 'TMAX' AND obs_date IS NOT NULL AND value IS NOT NULL AND value <> -9999 AND quality_flag IS NULL
 )
 SELECT id, month, day, value AS record_tmax, year AS record_year, num_values FROM ranked WHERE rn = 1
 """,
@@ -377,7 +383,7 @@ SELECT id, month, day, value AS record_tmax, year AS record_year, num_values FRO
         """
 , days AS (
   SELECT id, element, obs_date, avg(value) AS day_value FROM daily_typed
-  WHERE element IN ('TMAX', 'TMIN', 'PRCP') AND obs_date IS NOT NULL AND value IS NOT NULL AND value <> -9999
+  WHERE element IN ('TMAX', 'TMIN', 'PRCP') AND obs_date IS NOT NULL AND value IS NOT NULL AND value <> -9999 AND quality_flag IS NULL
     AND year(obs_date) BETWEEN 1991 AND 2020
   GROUP BY id, element, obs_date
 ),
@@ -513,7 +519,7 @@ FROM (
 FULL OUTER JOIN (
   SELECT id, element, CAST(min(year(obs_date)) AS INTEGER) AS daily_first_year,
          CAST(max(year(obs_date)) AS INTEGER) AS daily_last_year
-  FROM daily_typed WHERE obs_date IS NOT NULL GROUP BY id, element
+  FROM daily_typed GROUP BY id, element
 ) d ON i.id = d.id AND i.element = d.element
 """,
     ),
@@ -576,7 +582,7 @@ FROM catalog a JOIN catalog b ON a.country_name = 'New Zealand' AND b.country_na
         f"""
 , days AS (
   SELECT id, obs_date, avg(value) AS day_value FROM daily_typed
-  WHERE element = 'TMAX' AND obs_date IS NOT NULL AND value IS NOT NULL AND value <> -9999
+  WHERE element = 'TMAX' AND obs_date IS NOT NULL AND value IS NOT NULL AND value <> -9999 AND quality_flag IS NULL
   GROUP BY id, obs_date
 ),
 annual AS (

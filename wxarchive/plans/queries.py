@@ -22,7 +22,7 @@ from wxarchive.schemas import CORE_ELEMENTS, DAILY_COLUMNS, DAILY_SCHEMA, PAIR_S
 from wxarchive.session import run_dir
 from wxarchive.sources import exports
 from wxarchive.sources.archive import open_archive
-from wxarchive.sources.daily import load_daily
+from wxarchive.sources.daily import load_daily, type_daily
 from wxarchive.sources.incremental import incremental_load
 
 RAINFALL_SCHEMA = T.StructType(
@@ -327,17 +327,27 @@ def unpaired_network_stations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_validation(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
-    """Classify every daily row once, store valid and rejected rows split by reason, return the rejected."""
+    """Store the valid rows as a typed table and the rejected ones, as delivered, in quarantine; return the latter.
+
+    They lie under `output` as `valid` and as `quarantine`, the second split by reason.
+    """
     arc = open_archive(spark, root)
     classified = quality.classify_daily(arc.daily.select(*DAILY_COLUMNS), arc.stations, small=arc.stations_small)
     path = output or run_dir(spark, "daily_validation")
-    classified.write.mode("errorifexists").partitionBy("reason").parquet(path)
-    stored = spark.read.parquet(path)
-    return quality.rejected_rows(stored).select(*DAILY_COLUMNS, "reason")
-
-
-def station_line_validation(spark: SparkSession, root: str) -> DataFrame:
-    return quality.station_line_validation(open_archive(spark, root).lines("stations"))
+    type_daily(classified.where(F.col("reason") == quality.VALID)).select(*DAILY_COLUMNS).write.mode("errorifexists").parquet(f"{path}/valid")
+    rejected = quality.rejected_rows(classified).select(*DAILY_COLUMNS, "reason")
+    rejected.write.mode("errorifexists").partitionBy("reason").parquet(f"{path}/quarantine")
+    return spark.read.schema(rejected.schema).parquet(f"{path}/quarantine")
+
+
+def station_line_validation(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Store the reported station lines under `output` as `quarantine` and all others as `stations`; return the former."""
+    lines = open_archive(spark, root).lines("stations")
+    path = output or run_dir(spark, "station_line_validation")
+    reported = quality.station_line_validation(lines)
+    reported.write.mode("errorifexists").parquet(f"{path}/quarantine")
+    quality.usable_station_lines(lines).write.mode("errorifexists").parquet(f"{path}/stations")
+    return spark.read.schema(reported.schema).parquet(f"{path}/quarantine")
 
 
 def inventory_vs_daily_coverage(spark: SparkSession, root: str) -> DataFrame:

@@ -2,14 +2,15 @@
 
 Jobs never write to a machine-local temporary folder: they use the folder the cluster names in
 `spark.checkpoint.dir`, which every executor can reach. Only when that setting is absent (a
-laptop or a test) does the library fall back to Spark's own warehouse folder.
+laptop or a test) does the library fall back to Spark's own warehouse folder; on a cluster a
+missing setting is an error, because each executor would write to its own disk.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings a job on a large cluster relies on. Adaptive execution re-plans joins and shuffle
 # sizes from measured statistics, splits skewed join partitions and coalesces small ones.
@@ -52,6 +53,8 @@ def shared_dir(spark: SparkSession) -> str:
     if not path and sc is not None:
         path = sc.getCheckpointDir()
     if not path:
+        if sc is not None and not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         path = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_wxarchive"
     if sc is not None and sc.getCheckpointDir() is None:
         sc.setCheckpointDir(path)
@@ -61,3 +64,14 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared folder for one run of one job; nothing else writes there."""
     return f"{shared_dir(spark)}/wxarchive/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialise(df: DataFrame, name: str = "table") -> DataFrame:
+    """Write `df` once as Parquet to a fresh folder in the shared folder and read it back.
+
+    This cuts the lineage: later steps read the stored rows, and a lost executor costs no
+    recomputation of what came before. An eager `checkpoint()` would compute the rows twice.
+    """
+    path = run_dir(df.sparkSession, name)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

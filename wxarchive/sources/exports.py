@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wxarchive.schemas import CATALOG_SCHEMA, DATE_PATTERN
+from wxarchive.sources.commits import commit, commits, fresh_name
 
 
 def write_csv(
@@ -45,31 +46,29 @@ def write_csv(
     return path
 
 
-def new_version() -> str:
-    """A version label that sorts by creation time: milliseconds since the epoch and a random suffix."""
-    import time
-    import uuid
-
-    return f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
-
-
 def publish_csv(df: DataFrame, root: str, header: bool = True, single_file: bool = False, sep: str = ",", order_by=None) -> str:
     """Write `df` as the newest version of the export at `root`, without removing earlier ones.
 
-    Each call writes a fresh folder `root/v=<version>`; `read_published_csv` reads the newest, so
-    a new run replaces what readers see while nothing written before is deleted.
+    Each call writes a fresh folder under `root` and logs it when complete. Readers get the newest
+    version from `read_published_csv`, or its folder from `published_path`.
     """
-    return write_csv(df, f"{root.rstrip('/')}/v={new_version()}", header=header, single_file=single_file, sep=sep, order_by=order_by)
+    name = fresh_name()
+    path = write_csv(df, f"{root.rstrip('/')}/{name}", header=header, single_file=single_file, sep=sep, order_by=order_by)
+    commit(df.sparkSession, f"{root.rstrip('/')}/_log", name)
+    return path
 
 
-def read_published_csv(spark: SparkSession, root: str, schema, header: bool = True, sep: str = ",") -> DataFrame:
-    """The newest version of an export written by `publish_csv`."""
-    from pyspark.sql import types as T
+def published_path(spark: SparkSession, root: str) -> str:
+    """Folder of the newest completed version of an export; it holds that version's files only."""
+    newest = commits(spark, f"{root.rstrip('/')}/_log").orderBy(F.col("committed_at").desc()).first()
+    if newest is None:
+        raise FileNotFoundError(f"nothing has been published at {root}")
+    return f"{root.rstrip('/')}/{newest['name']}"
+
 
-    versioned = T.StructType(list(schema.fields) + [T.StructField("v", T.StringType(), True)])
-    rows = read_csv(spark, root, versioned, header=header, sep=sep)
-    newest = rows.select(F.max("v")).scalar()
-    return rows.where(F.col("v") == newest).drop("v")
+def read_published_csv(spark: SparkSession, root: str, schema, header: bool = True, sep: str = ",") -> DataFrame:
+    """The newest version of an export written by `publish_csv`, also when it has no rows."""
+    return read_csv(spark, published_path(spark, root), schema, header=header, sep=sep)
 
 
 def read_csv(spark: SparkSession, path: str, schema, header: bool = False, sep: str = ",") -> DataFrame:

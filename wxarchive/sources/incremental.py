@@ -17,7 +17,7 @@ from pyspark.sql.utils import AnalysisException
 
 from wxarchive.schemas import DAILY_COLUMNS, DAILY_SCHEMA
 from wxarchive.sources.daily import check_years_present, load_daily
-from wxarchive.sources.exports import new_version
+from wxarchive.sources.commits import fresh_name
 
 PROGRESS_SCHEMA = T.StructType([T.StructField("file_year", T.IntegerType()), T.StructField("load", T.StringType())])
 
@@ -52,7 +52,7 @@ def load_year(archive, table: str, year: int) -> str:
     covers a narrow range of ids: Parquet statistics then let station and country-prefix filters
     skip most of a year's row groups.
     """
-    version = new_version()
+    version = fresh_name()
     rows = load_daily(archive, years=[year], check=False).sortWithinPartitions("id", "obs_date", "element")
     rows.drop("file_year").write.mode("errorifexists").parquet(f"{table}/file_year={int(year)}/load={version}")
     return version

@@ -6,9 +6,9 @@ checkpoint folder, so a stopped job resumes at the first unprocessed file.
 
 * Ingest appends typed rows through the file sink, whose commit log writes each input row once.
 * Aggregating jobs keep their groups in the state store and hand each micro-batch's changed
-  groups to `foreachBatch`, which writes them once under `batch_id=<n>`: a batch replayed after
-  a restart finds its folder committed and adds nothing. The current result is the latest
-  version of each group (`latest_versions`).
+  groups to `foreachBatch`, which writes them to a fresh folder and logs it when complete. A batch
+  replayed after a restart adds nothing if it was logged and is written in full if it was not. The
+  current result is the latest version of each group (`latest_versions`).
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from pyspark.sql.utils import AnalysisException
 
 from wxarchive.functions.columns import country_code, obs_year
 from wxarchive.schemas import DAILY_COLUMNS, DAILY_RAW_SCHEMA, DAILY_SCHEMA, TEMPERATURE_ELEMENTS
+from wxarchive.sources.commits import commit, commits, fresh_name
 from wxarchive.sources.daily import type_daily
 
 
@@ -43,19 +44,20 @@ def run_available(writer, checkpoint: str):
     return query
 
 
-def _versioned_sink(path: str):
-    """Write each micro-batch once to `path/batch_id=<n>`.
+def _versioned_sink(path: str, reduce=None):
+    """Write each micro-batch, after `reduce`, to a folder of its own under `path`, and log it when complete.
 
-    A batch that Spark replays after a restart finds its folder already committed and is
-    skipped: its rows are the same, so nothing is written twice and nothing is removed.
+    A batch that Spark replays after a restart is skipped when the log has it. Otherwise it is
+    written in full; rows of an interrupted attempt are never read.
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        try:
-            batch.write.mode("errorifexists").parquet(f"{path}/batch_id={int(batch_id)}")
-        except AnalysisException as err:
-            if "PATH_ALREADY_EXISTS" not in str(err) and "already exists" not in str(err):
-                raise
+        spark = batch.sparkSession
+        if not commits(spark, f"{path}/log").where(F.col("batch_id") == int(batch_id)).isEmpty():
+            return
+        name = fresh_name()
+        (reduce(batch) if reduce else batch).write.parquet(f"{path}/data/attempt={name}")
+        commit(spark, f"{path}/log", name, int(batch_id))
 
     return write_batch
 
@@ -68,11 +70,17 @@ def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> Data
         return spark.createDataFrame([], schema)
 
 
+def committed_rows(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Rows of all completed micro-batches written under `path`, with their `batch_id`."""
+    rows = _read_or_empty(spark, f"{path}/data", T.StructType([*schema.fields, T.StructField("attempt", T.StringType())]))
+    done = commits(spark, f"{path}/log").select(F.col("name").alias("attempt"), "batch_id")
+    return rows.join(done, "attempt").drop("attempt")
+
+
 def latest_versions(spark: SparkSession, path: str, keys, schema: T.StructType) -> DataFrame:
     """The newest version of each group written by an aggregating job."""
-    versions = _read_or_empty(spark, path, T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())]))
     newest = F.row_number().over(Window.partitionBy(*keys).orderBy(F.col("batch_id").desc()))
-    return versions.withColumn("_v", newest).where(F.col("_v") == 1).drop("_v", "batch_id")
+    return committed_rows(spark, path, schema).withColumn("_v", newest).where(F.col("_v") == 1).drop("_v", "batch_id")
 
 
 # Ingest ---------------------------------------------------------------------------------------
@@ -109,7 +117,7 @@ def stream_rainfall_by_country_year(spark: SparkSession, landing: str, out: str,
 
 # Unpaired temperature days --------------------------------------------------------------------
 
-UNPAIRED_STATE_SCHEMA = T.StructType(
+UNPAIRED_FLAGS_SCHEMA = T.StructType(
     [
         T.StructField("id", T.StringType()),
         T.StructField("obs_date", T.DateType()),
@@ -120,34 +128,24 @@ UNPAIRED_STATE_SCHEMA = T.StructType(
 
 
 def stream_unpaired_days(
-    spark: SparkSession,
-    landing: str,
-    out: str,
-    checkpoint: str,
-    has: str = "TMIN",
-    lacks: str = "TMAX",
-    files_per_trigger: int = 8,
-    horizon_days: int | None = None,
+    spark: SparkSession, landing: str, out: str, checkpoint: str, has: str = "TMIN", lacks: str = "TMAX", files_per_trigger: int = 8
 ) -> DataFrame:
     """Station-days with a `has` row and no `lacks` row so far; a later `lacks` row removes the day.
 
-    By default every station-day stays in the state store, since a row may arrive any number of
-    files later. With `horizon_days`, a watermark that far behind the newest day lets the state of
-    older days be dropped; rows arriving later than the horizon are then ignored. Days with an
-    unreadable date form one group that is always kept.
+    Each micro-batch stores which of the two elements its station-days have, and reading merges
+    these flags. So the stream keeps no state, and a row counts however many files later it
+    arrives. Days with an unreadable date form one group per station.
     """
     rows = type_daily(read_landing_stream(spark, landing, files_per_trigger)).where(F.col("element").isin(has, lacks))
-    keys = ["id", "obs_date"]
-    if horizon_days is not None:
-        rows = rows.withColumn("_t", F.col("obs_date").cast("timestamp")).withWatermark("_t", f"{int(horizon_days)} days")
-        keys = ["id", "_t", "obs_date"]
-    flags = rows.groupBy(*keys).agg(
-        F.max((F.col("element") == has).cast("int")).cast("boolean").alias("has_first"),
-        F.max((F.col("element") == lacks).cast("int")).cast("boolean").alias("has_second"),
-    ).select("id", "obs_date", "has_first", "has_second")
-    run_available(flags.writeStream.outputMode("update").foreachBatch(_versioned_sink(out)), checkpoint)
-    state = latest_versions(spark, out, ["id", "obs_date"], UNPAIRED_STATE_SCHEMA)
-    return state.where(F.col("has_first") & ~F.col("has_second")).select("id", "obs_date")
+
+    def flags(batch: DataFrame) -> DataFrame:
+        return batch.groupBy("id", "obs_date").agg(
+            F.bool_or(F.col("element") == has).alias("has_first"), F.bool_or(F.col("element") == lacks).alias("has_second")
+        )
+
+    run_available(rows.writeStream.outputMode("append").foreachBatch(_versioned_sink(out, flags)), checkpoint)
+    merged = committed_rows(spark, out, UNPAIRED_FLAGS_SCHEMA).groupBy("id", "obs_date").agg(F.bool_or("has_first").alias("first"), F.bool_or("has_second").alias("second"))
+    return merged.where(F.col("first") & ~F.col("second")).select("id", "obs_date")
 
 
 # Country daily mean with a lateness limit -------------------------------------------------------
@@ -179,21 +177,14 @@ def stream_country_daily_mean(
     """One country's daily TMAX/TMIN means over accepted rows, and the dropped late rows.
 
     Acceptance is decided per row from its file year, so the result does not depend on how files
-    are grouped into micro-batches. A watermark two years and two days behind the newest date
-    lets the state of old days be dropped: with files landing in year order, no accepted row is
-    ever older than it.
+    are grouped into micro-batches or on the dates of other rows. The state is one row per day and
+    element of one country.
     """
     rows = type_daily(read_landing_stream(spark, landing, files_per_trigger)).where(
         F.col("id").startswith(code) & F.col("element").isin(*TEMPERATURE_ELEMENTS)
     )
     ok = accepted_within(max_delay_years)
-    delay_days = 366 * (int(max_delay_years) + 1) + 1
-    accepted = (
-        rows.where(ok)
-        .withColumn("_t", F.col("obs_date").cast("timestamp"))
-        .withWatermark("_t", f"{delay_days} days")
-    )
-    means = accepted.groupBy("_t", "obs_date", "element").agg(F.avg("value").alias("mean_value")).drop("_t")
+    means = rows.where(ok).groupBy("obs_date", "element").agg(F.avg("value").alias("mean_value"))
     run_available(means.writeStream.outputMode("update").foreachBatch(_versioned_sink(out)), f"{checkpoint}/means")
     late = rows.where(~F.coalesce(ok, F.lit(False)))
     run_available(late.writeStream.format("parquet").option("path", dropped).outputMode("append"), f"{checkpoint}/dropped")
