@@ -32,8 +32,14 @@ def conversation_parts(turns: DataFrame) -> DataFrame:
 
 def _rolling(seed: int) -> Column:
     """Per turn of a part, the combined hash of the part's turns up to it."""
-    step = lambda done, t: F.concat(done, F.array(F.coalesce(F.element_at(done, -1), F.lit(0).cast("long")).bitwiseXOR(F.xxhash64(F.lit(seed), t["turn"], t["role"], t["text"]))))
-    first = F.transform(F.slice("turns", 1, 1), lambda t: F.xxhash64(F.lit(seed), t["turn"], t["role"], t["text"]))
+
+    def own(t):
+        return F.xxhash64(F.lit(seed), t["turn"], t["role"], t["text"])
+
+    def step(done, t):
+        return F.concat(done, F.array(F.element_at(done, -1).bitwiseXOR(own(t))))
+
+    first = F.transform(F.slice("turns", 1, 1), own)
     return F.aggregate(F.slice("turns", F.lit(2), F.size("turns")), first, step)
 
 

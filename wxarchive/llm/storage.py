@@ -1,4 +1,4 @@
-"""Intermediate tables of the text operators."""
+"""Intermediate tables of the text operators, and the modules their tasks need."""
 
 from __future__ import annotations
 
@@ -6,23 +6,12 @@ import shutil
 import tempfile
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 import wxarchive
-from wxarchive.session import run_dir
+from wxarchive.session import materialise as stored
 
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write `df` once as Parquet to a fresh folder of the cluster's shared folder and read it back.
-
-    This cuts the lineage: a lost executor costs only the tasks it was running, because everything
-    up to here is read from shared storage again. `name` labels the folder.
-    """
-    spark: SparkSession = df.sparkSession
-    path = run_dir(spark, name)
-    schema = df.schema
-    df.write.parquet(path)
-    return spark.read.schema(schema).parquet(path)
+__all__ = ["ship_library", "stored"]
 
 
 def ship_library(spark: SparkSession) -> None:
