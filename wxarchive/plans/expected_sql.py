@@ -502,6 +502,69 @@ SELECT line, reason FROM (
   FROM parsed p LEFT JOIN variants v ON p.id = v.id
 ) WHERE reason IS NOT NULL
 """.strip(),
+    "daily_weather_table": _with(
+        [DAILY_TYPED],
+        f"""
+, usable AS (
+  SELECT DISTINCT id, obs_date, element, value FROM daily_typed
+  WHERE element IN {CORE_LIST} AND obs_date IS NOT NULL AND value <> -9999 AND quality_flag IS NULL
+),
+means AS (SELECT id, obs_date, element, avg(value) AS v, count(*) AS n FROM usable GROUP BY ALL)
+SELECT id, obs_date, max(v) FILTER (element = 'PRCP') AS prcp, max(v) FILTER (element = 'SNOW') AS snow,
+       max(v) FILTER (element = 'SNWD') AS snwd, max(v) FILTER (element = 'TMAX') AS tmax,
+       max(v) FILTER (element = 'TMIN') AS tmin, CAST(count(*) FILTER (n > 1) AS INTEGER) AS conflicting_elements
+FROM means GROUP BY id, obs_date
+""",
+    ),
+    "station_frost_days": _with(
+        [DAILY_TYPED, STATIONS_PARSED],
+        """
+, days AS (
+  SELECT id, obs_date, min(value) < 0 AS frost FROM daily_typed
+  WHERE element = 'TMIN' AND obs_date IS NOT NULL AND value <> -9999 AND quality_flag IS NULL GROUP BY id, obs_date
+),
+sides AS (
+  SELECT id, CASE WHEN min(latitude) >= 0 THEN 'N' WHEN max(latitude) < 0 THEN 'S' END AS side
+  FROM stations_parsed WHERE latitude IS NOT NULL GROUP BY id
+)
+SELECT d.id, CAST(year(obs_date) AS INTEGER) AS year, count(*) AS days_observed, count(*) FILTER (frost) AS frost_days,
+       CASE any_value(side) WHEN 'N' THEN max(obs_date) FILTER (frost AND month(obs_date) < 7)
+                            WHEN 'S' THEN max(obs_date) FILTER (frost) END AS last_spring_frost,
+       CASE any_value(side) WHEN 'N' THEN min(obs_date) FILTER (frost AND month(obs_date) >= 7)
+                            WHEN 'S' THEN min(obs_date) FILTER (frost) END AS first_autumn_frost
+FROM days d LEFT JOIN sides s ON d.id = s.id GROUP BY d.id, year(obs_date)
+""",
+    ),
+    "source_agreement": _with(
+        [DAILY_TYPED],
+        """
+, readings AS (
+  SELECT id, obs_date, element, source_flag, min(value) AS v FROM daily_typed
+  WHERE obs_date IS NOT NULL AND value <> -9999 AND quality_flag IS NULL AND source_flag IS NOT NULL
+  GROUP BY id, obs_date, element, source_flag HAVING min(value) = max(value)
+)
+SELECT a.element, a.source_flag AS source_a, b.source_flag AS source_b, count(*) AS shared_readings,
+       count(*) FILTER (a.v = b.v) AS equal_readings, avg(b.v - a.v) AS mean_difference, avg(abs(b.v - a.v)) AS mean_abs_difference
+FROM readings a JOIN readings b ON a.id = b.id AND a.obs_date = b.obs_date AND a.element = b.element AND a.source_flag < b.source_flag
+GROUP BY ALL
+""",
+    ),
+    "station_heat_waves": _with(
+        [DAILY_TYPED],
+        """
+, days AS (
+  SELECT id, obs_date, max(value) AS most FROM daily_typed
+  WHERE element = 'TMAX' AND obs_date IS NOT NULL AND value <> -9999 AND quality_flag IS NULL GROUP BY id, obs_date
+),
+above AS (SELECT *, most - avg(most) OVER (PARTITION BY id, month(obs_date)) AS above FROM days),
+runs AS (
+  SELECT *, obs_date - CAST(row_number() OVER (PARTITION BY id ORDER BY obs_date) AS INTEGER) AS run FROM above WHERE above > 50
+)
+SELECT id, min(obs_date) AS start_date, max(obs_date) AS end_date, CAST(count(*) AS INTEGER) AS num_days,
+       max(most) AS peak_tmax, avg(above) AS mean_excess
+FROM runs GROUP BY id, run HAVING count(*) >= 3
+""",
+    ),
     "inventory_vs_daily_coverage": _with(
         [DAILY_TYPED, INVENTORY_PARSED],
         """

@@ -13,13 +13,14 @@ from pyspark.sql import types as T
 
 from wxarchive.operators import catalog as cat
 from wxarchive.operators import census
+from wxarchive.operators import climate
 from wxarchive.operators import observations as obs
 from wxarchive.operators import estimates
 from wxarchive.operators import geo
 from wxarchive.operators import quality
 from wxarchive.plans.batch import run_archive_batch
 from wxarchive.schemas import CORE_ELEMENTS, DAILY_COLUMNS, DAILY_SCHEMA, PAIR_SCHEMA
-from wxarchive.session import run_dir
+from wxarchive.session import materialise, run_dir
 from wxarchive.sources import exports
 from wxarchive.sources.archive import open_archive
 from wxarchive.sources.daily import load_daily, type_daily
@@ -243,6 +244,20 @@ def storage_profile(spark: SparkSession, root: str) -> DataFrame:
     return profile(open_archive(spark, root).daily)
 
 
+def dataset_size_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, files and bytes of each of the archive's five datasets, with its share of all bytes."""
+    from wxarchive.sources.archive import storage_profile as profile
+
+    sizes = None
+    for name in ("daily", "stations", "inventory", "countries", "states"):
+        one = profile(spark.read.parquet(f"{root}/{name}.parquet"), by="dataset").select(
+            F.lit(name).alias("dataset"), "num_rows", "num_files", F.coalesce("num_bytes", F.lit(0).cast("long")).alias("num_bytes")
+        )
+        sizes = one if sizes is None else sizes.unionByName(one)
+    total = sizes.select(F.sum("num_bytes")).scalar()
+    return sizes.withColumn("share_of_bytes", F.col("num_bytes") / total)
+
+
 def archive_profile(spark: SparkSession, root: str) -> DataFrame:
     return obs.archive_profile(open_archive(spark, root).daily)
 
@@ -308,6 +323,27 @@ def station_monthly_temperature_means(spark: SparkSession, root: str) -> DataFra
     return obs.station_monthly_temperature_means(_daily(spark, root))
 
 
+# Climate --------------------------------------------------------------------------------------
+
+
+def daily_weather_table(spark: SparkSession, root: str) -> DataFrame:
+    """Store the analysis-ready table of one row per station and day, and return it."""
+    return materialise(climate.daily_weather(_daily(spark, root)), "daily_weather_table")
+
+
+def station_frost_days(spark: SparkSession, root: str) -> DataFrame:
+    arc = open_archive(spark, root)
+    return climate.frost_days(load_daily(arc), arc.stations)
+
+
+def source_agreement(spark: SparkSession, root: str) -> DataFrame:
+    return climate.source_agreement(_daily(spark, root))
+
+
+def station_heat_waves(spark: SparkSession, root: str) -> DataFrame:
+    return climate.heat_waves(_daily(spark, root))
+
+
 # Quality --------------------------------------------------------------------------------------
 
 
