@@ -178,7 +178,11 @@ def _compare_blocks(percent: int):
 
 
 def _unconnected_links(members: DataFrame, sets: DataFrame, components: DataFrame, percent: int) -> DataFrame:
-    """Links between documents of one bucket that lie in different components so far."""
+    """Links between documents of one bucket that lie in different components so far.
+
+    In a bucket of two, the only pair has been compared already: one of them is the hub.
+    """
+    members = members.where("members > 2")
     known = components.select(F.col("node").alias("doc_id"), "component")
     placed = stored(members.join(known, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id")), "bucket-components")
     open_buckets = placed.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least <> most").select("bucket")
