@@ -85,7 +85,7 @@ def test_near_handles_repeated_and_missing_ids(spark, documents):
 
 
 def test_links_in_block_skip_connected_pairs_and_keep_sides_apart():
-    tokens = [np.arange(100, dtype=np.uint32) + shift for shift in (0, 1, 2, 50)]
+    tokens = [np.arange(shift, 100 + shift, dtype=np.uint64) for shift in (0, 1, 2, 50)]
     sketches = np.zeros((4, 8), np.uint64)
     ids, components = np.arange(4), np.array([0, 0, 2, 3])
     assert _links_in_block(ids, np.zeros(4, int), components, sketches, tokens, 85) == [(0, 2), (1, 2)]

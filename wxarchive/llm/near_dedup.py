@@ -126,13 +126,13 @@ def _hub_pairs(members: DataFrame, percent: int) -> DataFrame:
 
 
 def _links_in_block(ids, sides, components, sketches, tokens, percent: int) -> list[tuple[int, int]]:
-    """Links between unconnected documents of one block; `tokens` are 32-bit shingle hashes."""
+    """Links between unconnected documents of one block; `tokens` are their full sets."""
     sizes = np.array([len(t) for t in tokens])
     words = 1 << max(4, int(sizes.max() - 1).bit_length() - 1)
     bitmap = np.zeros((len(ids), words), np.uint64)
     for i, own in enumerate(tokens):
-        at = own % np.uint32(words * 64)
-        np.bitwise_or.at(bitmap[i], at >> 6, np.uint64(1) << (at & 63).astype(np.uint64))
+        at = own % np.uint64(words * 64)
+        np.bitwise_or.at(bitmap[i], (at >> np.uint64(6)).astype(np.intp), np.uint64(1) << (at & np.uint64(63)))
     spare = sizes - np.bitwise_count(bitmap).sum(axis=1)
     found, limit, one_block = [], largest_difference(percent), (sides == sides[0]).all()
     for i in range(len(ids) - 1):
@@ -145,7 +145,7 @@ def _links_in_block(ids, sides, components, sketches, tokens, percent: int) -> l
         for js in np.array_split(others := np.flatnonzero(wanted) + i + 1, len(others) // 256 + 1):
             most = np.bitwise_count(bitmap[js] & bitmap[i]).sum(axis=1) + np.minimum(spare[js], spare[i])
             for j in js[most * 100 >= (sizes[js] + sizes[i] - most) * percent]:
-                shared = len(np.intersect1d(tokens[i], tokens[j]))
+                shared = len(np.intersect1d(tokens[i], tokens[j], assume_unique=True))
                 if shared * 100 >= (sizes[i] + sizes[j] - shared) * percent:
                     found.append((int(ids[i]), int(ids[j])))
     return found
@@ -155,7 +155,7 @@ def _compare_blocks(percent: int):
     """Read rows sorted by `bucket, low, high` and report links block by block; a block is bounded in size."""
 
     def flush(rows: pa.Table):
-        tokens = [np.asarray(t.values, dtype=np.int64).astype(np.uint32) for t in rows.column("shingles").combine_chunks()]
+        tokens = [t.values.to_numpy().view(np.uint64) for t in rows.column("shingles").combine_chunks()]
         sketches = np.array(rows.column("sketch").to_pylist(), dtype=np.int64).view(np.uint64)
         links = _links_in_block(*(rows.column(c).to_numpy() for c in ("doc_id", "side", "component")), sketches, tokens, percent)
         a, b = zip(*links, strict=True) if links else ((), ())
@@ -225,7 +225,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_column: str = "doc_id
 
     links = stored(_confirmed(_hub_pairs(members, percent), sets, percent), "hub-links")
     components = connected_components(links)
-    more = stored(_confirmed(_unconnected_links(members, sets, components, percent), sets, percent), "more-links")
+    more = stored(_unconnected_links(members, sets, components, percent), "more-links")
     if not more.isEmpty():
         components = connected_components(components.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more))
 
