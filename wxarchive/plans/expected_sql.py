@@ -533,6 +533,59 @@ SELECT d.id, CAST(year(obs_date) AS INTEGER) AS year, count(*) AS days_observed,
        CASE any_value(side) WHEN 'N' THEN min(obs_date) FILTER (frost AND month(obs_date) >= 7)
                             WHEN 'S' THEN min(obs_date) FILTER (frost) END AS first_autumn_frost
 FROM days d LEFT JOIN sides s ON d.id = s.id GROUP BY d.id, year(obs_date)
+""",
+    ),
+    "global_temperature_anomalies": _with(
+        [DAILY_TYPED, STATIONS_PARSED],
+        """
+, months AS (
+  SELECT id, year(obs_date) AS year, month(obs_date) AS month,
+         (avg(value) FILTER (element = 'TMAX') + avg(value) FILTER (element = 'TMIN')) / 2 AS t
+  FROM daily_typed WHERE obs_date IS NOT NULL AND value <> -9999 AND quality_flag IS NULL GROUP BY ALL
+),
+normals AS (SELECT id, month, avg(t) AS normal FROM months WHERE year BETWEEN 1991 AND 2020 GROUP BY ALL HAVING count(t) >= 10),
+cells AS (
+  SELECT DISTINCT id, least(floor(latitude / 5), 17) AS r, CASE WHEN longitude = 180 THEN -36 ELSE floor(longitude / 5) END AS c
+  FROM stations_parsed WHERE abs(latitude) <= 90 AND abs(longitude) <= 180
+),
+placed AS (
+  SELECT year, month, id, r, c, t - normal AS a FROM months JOIN normals USING (id, month) JOIN cells USING (id) WHERE t IS NOT NULL
+),
+means AS (SELECT year, month, r, c, avg(a) AS a FROM placed GROUP BY ALL)
+SELECT CAST(year AS INTEGER) AS year, CAST(month AS INTEGER) AS month, sum(a * cos(radians(r * 5 + 2.5))) / sum(cos(radians(r * 5 + 2.5))) AS anomaly,
+       (SELECT count(DISTINCT id) FROM placed p WHERE p.year = m.year AND p.month = m.month) AS num_stations, count(*) AS num_cells
+FROM means m GROUP BY year, month
+""",
+    ),
+    "rainfall_deficiency": _with(
+        [DAILY_TYPED],
+        """
+, readings AS (
+  SELECT id, year(obs_date) * 12 + month(obs_date) - 1 AS m, value FROM daily_typed
+  WHERE element = 'PRCP' AND obs_date IS NOT NULL AND value <> -9999 AND quality_flag IS NULL
+),
+seasons AS (
+  SELECT id, m + later AS last, avg(value) AS rain FROM readings, (VALUES (0), (1), (2)) v(later)
+  GROUP BY id, m + later HAVING count(DISTINCT later) = 3
+),
+compared AS (
+  SELECT a.id, a.last, a.rain, count(*) AS num_years, count(*) FILTER (b.rain <= a.rain) / count(*) AS percentile
+  FROM seasons a JOIN seasons b ON a.id = b.id AND a.last % 12 = b.last % 12 GROUP BY ALL HAVING count(*) >= 10
+)
+SELECT id, CAST(last // 12 AS INTEGER) AS year, CAST(last % 12 + 1 AS INTEGER) AS month, rain AS rainfall_3m, num_years, percentile, percentile <= 0.1 AS deficient
+FROM compared
+""",
+    ),
+    "rainfall_return_levels": _with(
+        [DAILY_TYPED],
+        """
+, maxima AS (
+  SELECT id, max(value) AS most FROM daily_typed
+  WHERE element = 'PRCP' AND obs_date IS NOT NULL AND value <> -9999 AND quality_flag IS NULL GROUP BY id, year(obs_date)
+),
+fitted AS (SELECT id, count(*) AS num_years, avg(most) AS m, stddev_samp(most) * sqrt(6) / pi() AS b FROM maxima GROUP BY id HAVING count(*) >= 10)
+SELECT id, t AS return_period, num_years, m - 0.5772156649 * b - b * ln(-ln(1 - 1 / t)) AS return_level
+FROM fitted, (VALUES (10), (50), (100)) v(t)
 """,
     ),
     "source_agreement": _with(

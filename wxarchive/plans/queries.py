@@ -1,6 +1,7 @@
 """Named jobs over an archive folder: each takes `(spark, root)` and returns a DataFrame.
 
-`root` holds the archive's tables. Jobs that export a result write it under a fresh folder in
+`root` is the folder of the archive's Parquet tables, or an opened archive: any job runs on the
+published layout when given `open_archive(spark, folder, fmt="text")`. Jobs that export a result write it under a fresh folder in
 the session's shared folder (see `wxarchive.session`) and return the export loaded back, so the
 caller reads the stored result instead of recomputing the whole plan.
 """
@@ -22,7 +23,7 @@ from wxarchive.plans.batch import run_archive_batch
 from wxarchive.schemas import CORE_ELEMENTS, DAILY_COLUMNS, DAILY_SCHEMA, PAIR_SCHEMA
 from wxarchive.session import materialise, run_dir
 from wxarchive.sources import exports
-from wxarchive.sources.archive import open_archive
+from wxarchive.sources.archive import LINE_TABLES, open_archive
 from wxarchive.sources.daily import load_daily, type_daily
 from wxarchive.sources.incremental import incremental_load
 
@@ -248,9 +249,10 @@ def dataset_size_profile(spark: SparkSession, root: str) -> DataFrame:
     """Rows, files and bytes of each of the archive's five datasets, with its share of all bytes."""
     from wxarchive.sources.archive import storage_profile as profile
 
+    arc = open_archive(spark, root)
     sizes = None
-    for name in ("daily", "stations", "inventory", "countries", "states"):
-        one = profile(spark.read.parquet(f"{root}/{name}.parquet"), by="dataset").select(
+    for name in ("daily", *LINE_TABLES):
+        one = profile(arc.daily if name == "daily" else arc.lines(name), by="dataset").select(
             F.lit(name).alias("dataset"), "num_rows", "num_files", F.coalesce("num_bytes", F.lit(0).cast("long")).alias("num_bytes")
         )
         sizes = one if sizes is None else sizes.unionByName(one)
@@ -344,6 +346,24 @@ def station_heat_waves(spark: SparkSession, root: str) -> DataFrame:
     return climate.heat_waves(_daily(spark, root))
 
 
+def global_temperature_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    arc = open_archive(spark, root)
+    return climate.temperature_anomalies(load_daily(arc), arc.stations)
+
+
+def rainfall_deficiency(spark: SparkSession, root: str, min_years: int = 10) -> DataFrame:
+    return climate.rainfall_deficiency(_daily(spark, root), min_years)
+
+
+def rainfall_return_levels(spark: SparkSession, root: str, min_years: int = 10) -> DataFrame:
+    return climate.rainfall_return_levels(_daily(spark, root), min_years=min_years)
+
+
+def station_climate_classes(spark: SparkSession, root: str) -> DataFrame:
+    arc = open_archive(spark, root)
+    return climate.climate_classes(load_daily(arc), arc.stations)
+
+
 # Quality --------------------------------------------------------------------------------------
 
 

@@ -35,7 +35,7 @@ def read_daily_csv(spark: SparkSession, paths, raw: bool = False) -> DataFrame:
     splittable codec (or into Parquet) is what lets a scan use more tasks than there are files.
     """
     schema = DAILY_FILE_RAW_SCHEMA if raw else DAILY_FILE_SCHEMA
-    df = spark.read.schema(schema).option("header", "false").option("mode", "PERMISSIVE").csv(paths)
+    df = spark.read.schema(schema).option("header", "false").option("mode", "PERMISSIVE").option("escape", '"').csv(paths)
     year = F.regexp_extract(F.col("_metadata.file_name"), r"([0-9]{4})", 1)
     return df.withColumn("file_year", F.nullif(year, F.lit("")).cast("int"))
 
@@ -85,12 +85,22 @@ class Archive:
         return read_daily_csv(self.spark, f"{self.root}/daily")
 
     def daily_files(self, years) -> DataFrame:
-        """Raw daily rows of the chosen yearly files."""
+        """Raw daily rows of the chosen yearly files. In the published layout a year without a file is an error."""
         years = [int(y) for y in years]
         if self.fmt == "parquet":
             return self.daily.where(F.col("file_year").isin(years))
-        paths = [f"{self.root}/daily/{y}.csv.gz" for y in years]
-        return read_daily_csv(self.spark, paths)
+        return read_daily_csv(self.spark, self._year_paths(years))
+
+    def _year_paths(self, years) -> list[str]:
+        """One pattern a year, gzip or plain."""
+        return [f"{self.root}/daily/{int(y)}.csv*" for y in years]
+
+    def daily_text(self, years=None) -> DataFrame:
+        """Daily rows with all eight fields as text, and `file_year`; nothing is typed, repaired or dropped."""
+        if self.fmt == "text":
+            return read_daily_csv(self.spark, f"{self.root}/daily" if years is None else self._year_paths(years), raw=True)
+        rows = self.daily if years is None else self.daily_files(years)
+        return rows.select(*(F.col(f.name).cast("string") for f in DAILY_FILE_RAW_SCHEMA.fields), "file_year")
 
     def lines(self, name: str) -> DataFrame:
         if name not in LINE_TABLES:
@@ -140,7 +150,10 @@ class Archive:
         return station_catalog(self.stations, self.countries, self.states, self.inventory, self.lookups_small)
 
 
-def open_archive(spark: SparkSession, root: str, fmt: str = "parquet") -> Archive:
+def open_archive(spark: SparkSession, root: str | Archive, fmt: str = "parquet") -> Archive:
+    """Open the archive at `root`; an archive that is already open is returned as it is."""
+    if isinstance(root, Archive):
+        return root
     if fmt not in ("parquet", "text"):
         raise ValueError("fmt must be 'parquet' or 'text'")
     return Archive(spark, root.rstrip("/"), fmt)

@@ -37,13 +37,11 @@ def check_years_present(raw: DataFrame, years) -> None:
 def load_daily(archive, years=None, raw: bool = False, check: bool = True) -> DataFrame:
     """Daily rows of the chosen yearly files (all by default) under the declared schema.
 
-    With `raw=True` obs_date stays text. A requested year without rows is an error.
+    With `raw=True` all eight fields stay text. A requested year without rows is an error; in the
+    published layout, where each year is a file, one without a file.
     """
-    if years is None:
-        df = archive.daily
-    else:
-        df = archive.daily_files(years)
-        if check:
-            check_years_present(df, years)
+    df = archive.daily_text(years) if raw else archive.daily if years is None else archive.daily_files(years)
+    if years is not None and check and archive.fmt == "parquet":
+        check_years_present(df, years)
     df = df.select(*DAILY_COLUMNS)
     return df if raw else type_daily(df)
