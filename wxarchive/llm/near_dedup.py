@@ -27,10 +27,8 @@ from wxarchive.llm.storage import stored
 from wxarchive.llm.words import distinct, mix, shingles, word_blocks
 
 SHINGLE_WORDS = 5
-# 24 bands of 5 samples miss a pair of similarity 0.85 with a chance of 8 in 10 million.
-BANDS = 24
-BAND_ROWS = 5
-SAMPLES = BANDS * BAND_ROWS
+SAMPLES = 120
+MISSED = 1e-6  # most chance that a pair of just the wanted similarity shares no band
 SKETCH_BITS = 512
 BLOCK_DOCS = 512
 
@@ -46,17 +44,23 @@ def largest_difference(percent: int, sigmas: float = 5.0) -> int:
     return math.ceil(mean + sigmas * spread)
 
 
-def minhash(sets) -> tuple[np.ndarray, np.ndarray]:
-    """Band keys (documents x bands) and odd sketches (documents x 64-bit words) of non-empty sets."""
+def band_rows(percent: int) -> int:
+    """Samples per band: the most that still bring pairs of this similarity together; 5 for 85 %, 4 for 80 %."""
+    fitting = (r for r in range(SAMPLES, 1, -1) if SAMPLES % r == 0 and (1 - (percent / 100) ** r) ** (SAMPLES // r) <= MISSED)
+    return next(fitting, 1)
+
+
+def minhash(sets, rows: int) -> tuple[np.ndarray, np.ndarray]:
+    """Band keys (documents x bands of `rows` samples) and odd sketches (documents x 64-bit words) of non-empty sets."""
     docs = len(sets.bounds) - 1
-    bands = np.zeros((docs, BANDS), np.uint64)
+    bands = np.zeros((docs, SAMPLES // rows), np.uint64)
     sketch = np.zeros((docs, SKETCH_BITS // 64), np.uint64)
     each = np.arange(docs)
     for k in range(SAMPLES):
         values = sets.hashes * _SEEDS[k]
         values ^= values >> np.uint64(32)
         sample = mix(np.minimum.reduceat(values, sets.bounds[:-1]) + np.uint64(k))
-        bands[:, k // BAND_ROWS] = mix(bands[:, k // BAND_ROWS] + sample)
+        bands[:, k // rows] = mix(bands[:, k // rows] + sample)
         at = sample % np.uint64(SKETCH_BITS)
         sketch[each, (at >> np.uint64(6)).astype(np.intp)] ^= np.uint64(1) << (at & np.uint64(63))
     return bands, sketch
@@ -66,24 +70,27 @@ def _longs(rows: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.arange(0, rows.size + 1, rows.shape[1], dtype=np.int32)), pa.array(rows.view(np.int64).ravel()))
 
 
-def _signatures(batches):
-    for batch in batches:
-        ids = batch.column("doc_id")
-        for first, words in word_blocks(batch.column("text")):
-            sets = distinct(shingles(words, SHINGLE_WORDS))
-            sizes = np.diff(sets.bounds)
-            some = np.flatnonzero(sizes)
-            bands, sketch = np.zeros((len(sizes), BANDS), np.uint64), np.zeros((len(sizes), SKETCH_BITS // 64), np.uint64)
-            keys = np.zeros((2, len(sizes)), np.uint64)
-            if len(some):
-                sets.bounds = np.append(sets.bounds[:-1][some], sets.bounds[-1])
-                bands[some], sketch[some] = minhash(sets)
-                keys[0, some] = np.add.reduceat(mix(sets.hashes), sets.bounds[:-1])
-                keys[1, some] = np.add.reduceat(mix(sets.hashes ^ np.uint64(0x5851F42D4C957F2D)), sets.bounds[:-1])
-            yield pa.RecordBatch.from_arrays(
-                [ids.slice(first, len(sizes)), pa.array(sizes), *map(pa.array, keys.view(np.int64)), _longs(bands), _longs(sketch)],
-                names=["doc_id", "n_shingles", "set_a", "set_b", "bands", "sketch"],
-            )
+def _signatures(rows: int):
+    def sign(batches):
+        for batch in batches:
+            ids = batch.column("doc_id")
+            for first, words in word_blocks(batch.column("text")):
+                sets = distinct(shingles(words, SHINGLE_WORDS))
+                sizes = np.diff(sets.bounds)
+                some = np.flatnonzero(sizes)
+                bands, sketch = np.zeros((len(sizes), SAMPLES // rows), np.uint64), np.zeros((len(sizes), SKETCH_BITS // 64), np.uint64)
+                keys = np.zeros((2, len(sizes)), np.uint64)
+                if len(some):
+                    sets.bounds = np.append(sets.bounds[:-1][some], sets.bounds[-1])
+                    bands[some], sketch[some] = minhash(sets, rows)
+                    keys[0, some] = np.add.reduceat(mix(sets.hashes), sets.bounds[:-1])
+                    keys[1, some] = np.add.reduceat(mix(sets.hashes ^ np.uint64(0x5851F42D4C957F2D)), sets.bounds[:-1])
+                yield pa.RecordBatch.from_arrays(
+                    [ids.slice(first, len(sizes)), pa.array(sizes), *map(pa.array, keys.view(np.int64)), _longs(bands), _longs(sketch)],
+                    names=["doc_id", "n_shingles", "set_a", "set_b", "bands", "sketch"],
+                )
+
+    return sign
 
 
 def _full_sets(batches):
@@ -211,7 +218,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_column: str = "doc_id
     part in nothing and is kept. An empty table gives no rows.
     """
     texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
-    signatures = stored(texts.mapInArrow(_signatures, "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, sketch array<long>"), "signatures")
+    signatures = stored(texts.mapInArrow(_signatures(band_rows(percent)), "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, sketch array<long>"), "signatures")
     usable = signatures.where("n_shingles > 0 and doc_id is not null")
     same_set = ["n_shingles", "set_a", "set_b"]
     groups = stored(usable.groupBy(*same_set).agg(F.min("doc_id").alias("first_id"), F.count("doc_id").alias("copies")), "equal-sets")
