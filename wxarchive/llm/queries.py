@@ -10,6 +10,7 @@ import os
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wxarchive.llm.byte_bpe import token_digests
 from wxarchive.llm.chat import render_conversations
@@ -22,6 +23,7 @@ from wxarchive.llm.quality import score_quality, train_quality
 from wxarchive.llm.sharding import shard_by_weight
 from wxarchive.llm.storage import ship_library
 from wxarchive.llm.token_counts import token_counts
+from wxarchive.llm.vector_search import nearest_vectors
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -83,3 +85,24 @@ def rendered_conversations(spark: SparkSession, root: str) -> DataFrame:
 def page_languages(spark: SparkSession, root: str) -> DataFrame:
     """Language of every web page, from its text, markup, address and host."""
     return identify_languages(_table(spark, root, "pages"), _table(spark, root, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The five best other vectors of every fiftieth vector, by inner product."""
+    return nearest_vectors(_table(spark, root, "embeddings"), F.col("vec_id") % 50 == 0, count=5)
+
+
+# The same in SQL, for tests on small tables.
+NEAREST_EMBEDDINGS_SQL = """
+with scaled as (
+    select vec_id, [floor(256 * x::double)::bigint for x in embedding] as v
+    from embeddings
+    where embedding is not null and len([x for x in embedding if x is null or not isfinite(x)]) = 0
+), scored as (
+    select q.vec_id as query_id, c.vec_id, list_dot_product(q.v::double[], c.v::double[])::bigint as score
+    from scaled q join scaled c on q.vec_id % 50 = 0 and c.vec_id <> q.vec_id
+)
+select query_id, row_number() over (partition by query_id order by score desc, vec_id)::int as rank, vec_id, score
+from scored
+qualify rank <= 5
+"""
