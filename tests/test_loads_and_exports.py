@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import gzip
+
 import pytest
-from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
+from tests.edge_archive import write_raw_archive
 from wxarchive.operators import observations as obs
 from wxarchive.operators import quality
 from wxarchive.plans import queries
@@ -66,6 +68,67 @@ def test_published_export_replaces_without_deleting(spark, arc, tmp_path):
     assert spark.read.option("header", "true").csv(exports.published_path(spark, root)).count() == 0
 
 
+def test_exports_keep_every_text(spark, tmp_path):
+    """Texts made up to be hard on CSV files."""
+    texts = ["a", "", " ", None, " x ", "\tx", 'say "x"', '"', '""', "a,b", "a\nb", "a\r\nb", "a\rb", "\\", 'x\\"y', "\\N", "null", "#1", "é"]
+    rows = [(i, text, text) for i, text in enumerate(texts)]
+    df = spark.createDataFrame(rows, "n int, first string, last string")
+    for header in (False, True):
+        path = exports.write_csv(df, str(tmp_path / f"texts-{header}"), header=header, order_by=["n"])
+        assert sorted(map(tuple, exports.read_csv(spark, path, df.schema, header=header).collect())) == rows
+        assert exports.export_row_count(spark, path, header=header).first()["num_rows"] == len(rows)
+
+
+def test_second_run_replaces_the_first_for_plain_readers(spark, arc, tables_root, tmp_path):
+    output = str(tmp_path / "rain")
+    queries.rainfall_by_country_year(spark, f"{tables_root}/odd", output=output, table="rain_report")
+    started = spark.table("rain_report")
+    before = started.collect()
+    result = queries.rainfall_by_country_year(spark, arc.root, output=output, table="rain_report")
+    plain = spark.sql("select * from rain_report")
+    assert plain.schema == queries.RAINFALL_SCHEMA
+    assert_same_rows(plain.collect(), result.collect(), "second run")
+    assert_same_rows(started.collect(), before, "a reader that started before")
+    assert len(before) != plain.count()
+
+
+def test_tables_of_others_stay_as_they_are(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "own"))
+    spark.catalog.createTable("somebodys_table", str(tmp_path / "own"), source="parquet")
+    with pytest.raises(ValueError, match="not a published result"):
+        exports.publish_csv(spark.range(5), str(tmp_path / "export"), table="somebodys_table")
+    assert spark.table("somebodys_table").count() == 3
+
+
+def test_load_takes_only_changed_files(spark, tmp_path):
+    root = write_raw_archive(str(tmp_path / "raw"))
+    table, progress = str(tmp_path / "table"), str(tmp_path / "progress")
+
+    def load():
+        return incremental_load(open_archive(spark, root, fmt="text"), table, progress, name="loaded_days").count()
+
+    assert load() == load() == 12
+    assert spark.read.parquet(progress).count() == 2
+    with gzip.open(f"{root}/daily/2016.csv.gz", "wt") as f:
+        f.write("NZM00000001,20160101,TMAX,225,,,S,\n")
+    assert load() == 9
+    assert sorted(r["file_year"] for r in spark.read.parquet(progress).collect()) == [2016, 2016, 2017]
+    # A plain read of the table sees each year once.
+    assert spark.table("loaded_days").groupBy("file_year").count().sort("file_year").collect() == [(2016, 1), (2017, 8)]
+    assert_same_rows(spark.table("loaded_days").collect(), read_loaded(spark, table, progress).collect(), "table")
+
+
+def test_dataset_sizes_count_empty_files(spark, arc, tmp_path):
+    for name in ("stations", "inventory", "countries", "states"):
+        arc.lines(name).limit(0).coalesce(1).write.parquet(str(tmp_path / f"{name}.parquet"))
+    arc.daily.limit(5).coalesce(1).write.parquet(str(tmp_path / "daily.parquet"))
+    sizes = {r["dataset"]: r for r in queries.dataset_size_profile(spark, str(tmp_path)).collect()}
+    for name, row in sizes.items():
+        stored = [p.stat().st_size for p in (tmp_path / f"{name}.parquet").glob("*.parquet")]
+        assert (row["num_rows"], row["num_files"], row["num_bytes"]) == (5 if name == "daily" else 0, len(stored), sum(stored))
+    assert len(sizes) == 5 and sum(r["share_of_bytes"] for r in sizes.values()) == pytest.approx(1)
+
+
 def test_station_validation_stores_both_sides(spark, arc, tmp_path):
     reported = queries.station_line_validation(spark, arc.root, output=str(tmp_path / "stations"))
     usable = spark.read.parquet(str(tmp_path / "stations" / "stations"))
@@ -114,7 +177,6 @@ def test_storage_profile(spark, arc, tmp_path):
 
 
 def test_archive_batch_on_raw_layout(spark, tmp_path):
-    from tests.edge_archive import write_raw_archive
     from wxarchive.plans.batch import run_archive_batch
 
     root = write_raw_archive(str(tmp_path / "raw"))

@@ -1,9 +1,10 @@
 """Named jobs over an archive folder: each takes `(spark, root)` and returns a DataFrame.
 
 `root` is the folder of the archive's Parquet tables, or an opened archive: any job runs on the
-published layout when given `open_archive(spark, folder, fmt="text")`. Jobs that export a result write it under a fresh folder in
-the session's shared folder (see `wxarchive.session`) and return the export loaded back, so the
-caller reads the stored result instead of recomputing the whole plan.
+published layout when given `open_archive(spark, folder, fmt="text")`. Jobs that export a result write it
+under a fresh folder in the session's shared folder (see `wxarchive.session`) and return the export
+loaded back, so the caller reads the stored result instead of recomputing the whole plan. Where a new
+result replaces the earlier one, a catalog table named like the job shows the newest.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from wxarchive.session import materialise, run_dir
 from wxarchive.sources import exports
 from wxarchive.sources.archive import LINE_TABLES, open_archive
 from wxarchive.sources.daily import load_daily, type_daily
+from wxarchive.sources.files import list_files
 from wxarchive.sources.incremental import incremental_load
 
 RAINFALL_SCHEMA = T.StructType(
@@ -118,19 +120,19 @@ def observations_with_station(spark: SparkSession, root: str) -> DataFrame:
     return cat.attach_station(load_daily(arc), arc.catalog(), small=arc.stations_small)
 
 
-def stations_per_country(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+def stations_per_country(spark: SparkSession, root: str, output: str | None = None, table: str | None = "stations_per_country") -> DataFrame:
     arc = open_archive(spark, root)
     counts = census.stations_per_country(arc.countries, arc.stations)
     path = output or run_dir(spark, "stations_per_country")
-    exports.publish_csv(counts, path, header=True)
+    exports.publish_csv(counts, path, header=True, table=table)
     return exports.read_published_csv(spark, path, CODE_COUNT_SCHEMA, header=True)
 
 
-def stations_per_state(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+def stations_per_state(spark: SparkSession, root: str, output: str | None = None, table: str | None = "stations_per_state") -> DataFrame:
     arc = open_archive(spark, root)
     counts = census.stations_per_state(arc.states, arc.stations)
     path = output or run_dir(spark, "stations_per_state")
-    exports.publish_csv(counts, path, header=True)
+    exports.publish_csv(counts, path, header=True, table=table)
     return exports.read_published_csv(spark, path, CODE_COUNT_SCHEMA, header=True)
 
 
@@ -196,15 +198,15 @@ def distinct_station_count(spark: SparkSession, root: str) -> DataFrame:
 # Observations ---------------------------------------------------------------------------------
 
 
-def rainfall_by_country_year(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+def rainfall_by_country_year(spark: SparkSession, root: str, output: str | None = None, table: str | None = "rainfall_by_country_year") -> DataFrame:
     """Mean PRCP per country and year, exported as one delimited file with a header.
 
-    Each run publishes a new version of the export at `output`; readers see the newest.
+    Each run publishes a new version of the export at `output`, and the catalog table named `table` shows it.
     """
     result = obs.rainfall_by_country_year(_daily(spark, root))
     path = output or run_dir(spark, "rainfall_by_country_year")
     # One file: the result has one row per country and year, a size bounded by its keys.
-    exports.publish_csv(result, path, header=True, single_file=True)
+    exports.publish_csv(result, path, header=True, single_file=True, table=table)
     return exports.read_published_csv(spark, path, RAINFALL_SCHEMA, header=True)
 
 
@@ -247,14 +249,12 @@ def storage_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def dataset_size_profile(spark: SparkSession, root: str) -> DataFrame:
     """Rows, files and bytes of each of the archive's five datasets, with its share of all bytes."""
-    from wxarchive.sources.archive import storage_profile as profile
-
     arc = open_archive(spark, root)
     sizes = None
     for name in ("daily", *LINE_TABLES):
-        one = profile(arc.daily if name == "daily" else arc.lines(name), by="dataset").select(
-            F.lit(name).alias("dataset"), "num_rows", "num_files", F.coalesce("num_bytes", F.lit(0).cast("long")).alias("num_bytes")
-        )
+        rows = (arc.daily if name == "daily" else arc.lines(name)).agg(F.count(F.lit(1)).alias("num_rows"))
+        stored = list_files(spark, arc.data_path(name)).agg(F.count("file_path").alias("num_files"), F.coalesce(F.sum("num_bytes"), F.lit(0)).alias("num_bytes"))
+        one = stored.select(F.lit(name).alias("dataset"), rows.scalar().alias("num_rows"), "num_files", "num_bytes")
         sizes = one if sizes is None else sizes.unionByName(one)
     total = sizes.select(F.sum("num_bytes")).scalar()
     return sizes.withColumn("share_of_bytes", F.col("num_bytes") / total)
@@ -436,10 +436,13 @@ def export_reconciliation(spark: SparkSession, root: str, code: str = "NZ", outp
     return both.withColumn("matches", F.col("source_rows") == F.col("export_rows"))
 
 
-def incremental_daily_load(spark: SparkSession, root: str, years=None, output: str | None = None) -> DataFrame:
-    """Load the archive year by year into a table split by file year, and return the table."""
+def incremental_daily_load(spark: SparkSession, root: str, years=None, output: str | None = None, table: str | None = "incremental_daily_load") -> DataFrame:
+    """Load the archive year by year into a table split by file year, and return the table.
+
+    A further run on the same `output` takes only new and changed files. The catalog table named `table` shows the result.
+    """
     path = output or run_dir(spark, "incremental_daily_load")
-    return incremental_load(open_archive(spark, root), f"{path}/table", f"{path}/progress", years=years)
+    return incremental_load(open_archive(spark, root), f"{path}/table", f"{path}/progress", years=years, name=table)
 
 
 def weather_archive_batch(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:

@@ -77,6 +77,10 @@ class Archive:
             return f"{self.root}/{name}.parquet"
         return f"{self.root}/{name}.txt"
 
+    def data_path(self, name: str) -> str:
+        """Where the files of one of the five tables lie."""
+        return f"{self.root}/daily" if self.fmt == "text" and name == "daily" else self._path(name)
+
     @cached_property
     def daily(self) -> DataFrame:
         """Daily rows as delivered: obs_date is still the `yyyyMMdd` text, value a double."""

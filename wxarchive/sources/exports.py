@@ -1,5 +1,10 @@
 """Writers for the archive's delimited exports, and readers that load them back.
 
+Every value reads back as it was: a missing one is an empty field and an empty text is `""`, quotes are
+doubled, and spaces and line breaks inside texts stay. (Only a table of a single column loses rows: a
+missing value is an empty line there, which readers skip.) Since a text may span lines, one task reads
+a part file, as one task wrote it.
+
 Executors write the part files in parallel. Only `single_file=True` funnels rows into one task,
 and it is meant for results whose size is bounded by their keys (countries times years).
 """
@@ -11,6 +16,12 @@ from pyspark.sql import functions as F
 
 from wxarchive.schemas import CATALOG_SCHEMA, DATE_PATTERN
 from wxarchive.sources.commits import commit, commits, fresh_name
+from wxarchive.sources.tables import show_version
+
+_SHARED = {"escape": '"', "lineSep": "\n", "dateFormat": DATE_PATTERN, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+_WRITE = {**_SHARED, "nullValue": "", "emptyValue": '""'}
+# The reader turns empty fields into its null marker and that into NULL, so the marker must be no real text.
+_READ = {**_SHARED, "nullValue": "\u0001null\u0001", "emptyValue": "", "multiLine": "true", "mode": "PERMISSIVE"}
 
 
 def write_csv(
@@ -36,25 +47,24 @@ def write_csv(
             df = df.sortWithinPartitions(*order_by)
     elif order_by:
         df = df.orderBy(*order_by)
-    (
-        df.write.mode(mode)
-        .option("header", str(header).lower())
-        .option("sep", sep)
-        .option("dateFormat", DATE_PATTERN)
-        .csv(path)
-    )
+    df.write.mode(mode).options(**_WRITE, header=header, sep=sep).csv(path)
     return path
 
 
-def publish_csv(df: DataFrame, root: str, header: bool = True, single_file: bool = False, sep: str = ",", order_by=None) -> str:
-    """Write `df` as the newest version of the export at `root`, without removing earlier ones.
+def publish_csv(
+    df: DataFrame, root: str, header: bool = True, single_file: bool = False, sep: str = ",", order_by=None, table: str | None = None
+) -> str:
+    """Write `df` as the newest version of the export at `root`, replacing earlier ones for readers.
 
-    Each call writes a fresh folder under `root` and logs it when complete. Readers get the newest
-    version from `read_published_csv`, or its folder from `published_path`.
+    Each call writes a fresh folder under `root` and logs it when complete; nothing is removed. With
+    `table`, the catalog table of that name then shows this version: `spark.table(table)` is the plain way
+    to read the export. Others are `read_published_csv` and, for the folder, `published_path`.
     """
     name = fresh_name()
     path = write_csv(df, f"{root.rstrip('/')}/{name}", header=header, single_file=single_file, sep=sep, order_by=order_by)
     commit(df.sparkSession, f"{root.rstrip('/')}/_log", name)
+    if table:
+        show_version(df.sparkSession, table, path, df.schema, "csv", {**_READ, "header": str(header).lower(), "sep": sep})
     return path
 
 
@@ -73,14 +83,7 @@ def read_published_csv(spark: SparkSession, root: str, schema, header: bool = Tr
 
 def read_csv(spark: SparkSession, path: str, schema, header: bool = False, sep: str = ",") -> DataFrame:
     """Load an export by position under a declared schema."""
-    return (
-        spark.read.schema(schema)
-        .option("header", str(header).lower())
-        .option("sep", sep)
-        .option("dateFormat", DATE_PATTERN)
-        .option("mode", "PERMISSIVE")
-        .csv(path)
-    )
+    return spark.read.schema(schema).options(**_READ, header=header, sep=sep).csv(path)
 
 
 def read_catalog(spark: SparkSession, path: str) -> DataFrame:
@@ -90,4 +93,4 @@ def read_catalog(spark: SparkSession, path: str) -> DataFrame:
 
 def export_row_count(spark: SparkSession, path: str, header: bool = False) -> DataFrame:
     """Count the data rows of a CSV export where it lies: `num_rows`."""
-    return spark.read.option("header", str(header).lower()).csv(path).agg(F.count(F.lit(1)).alias("num_rows"))
+    return spark.read.options(**_READ, header=header).csv(path).agg(F.count(F.lit(1)).alias("num_rows"))
