@@ -35,5 +35,5 @@ def test_one_row_per_station_year_is_shuffled(spark):
     days = spark.range(4000).select((F.col("id") % 1).cast("string").alias("id"), date.alias("obs_date"), F.lit("TMIN").alias("element"))
     found = unpaired_observations(days)
     text = plan(found, "simple")
-    assert text.count("Exchange hashpartitioning(id#") == 1 and "_year#" in text.split("Exchange hashpartitioning(")[1].split("\n")[0]
+    assert text.count("Exchange hashpartitioning(") == 1 and "obs_date" not in text.split("Exchange hashpartitioning(")[1].split("\n")[0]
     assert "ObjectHashAggregate" not in text and found.count() == 365

@@ -6,10 +6,14 @@ import contextlib
 import io
 
 import pytest
+from pyspark.sql import functions as F
 
+from tests.test_skew import conf
 from wxarchive.operators import catalog as cat
+from wxarchive.operators import climate
 from wxarchive.operators import observations as obs
 from wxarchive.operators import quality
+from wxarchive.operators.joins import broadcast_if_small, fits
 from wxarchive.plans import queries
 from wxarchive.sources.archive import open_archive
 from wxarchive.sources.daily import load_daily
@@ -74,7 +78,24 @@ def test_lookups_are_broadcast(arc):
     assert "BroadcastExchange" in text
 
 
-@pytest.mark.parametrize("job", [quality.conflicting_readings, obs.station_year_completeness])
+@pytest.mark.parametrize("job", [quality.conflicting_readings, obs.station_year_completeness, climate.daily_weather])
 def test_readings_are_shuffled_once(arc, job):
     text = plan(job(load_daily(arc)), "simple")
     assert text.count("Exchange hashpartitioning") == 1
+
+
+@pytest.mark.parametrize("job", [quality.conflicting_readings, climate.daily_weather])
+def test_values_are_compared_by_hash_aggregates(arc, job):
+    """Sets of values would be kept as objects, which soon fall back to sorting."""
+    text = plan(job(load_daily(arc)), "simple")
+    assert "ObjectHashAggregate" not in text and "SortAggregate" not in text
+
+
+def test_broadcasts_are_bounded_by_bytes(spark):
+    rows = spark.range(1000).select(F.col("id").cast("string").alias("id"), F.repeat(F.lit("x"), F.lit(100)).alias("name"))
+    daily = rows.select("id")
+    for limit, strategy in ((1000 * 130, "BroadcastHashJoin"), (1000 * 100, "SortMergeJoin")):
+        assert fits(rows, max_bytes=limit) == (strategy == "BroadcastHashJoin")
+        known = broadcast_if_small(rows, max_bytes=limit).withColumnRenamed("id", "other")
+        with conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+            assert strategy in plan(daily.join(known, F.col("id") == F.col("other")), "simple")

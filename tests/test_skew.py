@@ -54,7 +54,7 @@ def test_hot_station_join_is_split(spark):
     for c in ("latitude", "longitude", "elevation"):
         catalog = catalog.withColumn(c, F.lit(0.0))
     with conf(spark, SKEW_CONF):
-        joined = cat.attach_station(daily, catalog, broadcast_max_rows=0)
+        joined = cat.attach_station(daily, catalog, broadcast_max_bytes=0)
         rows = joined.groupBy("id").agg(F.count(F.lit(1)).alias("n"), F.first("name", ignorenulls=True).alias("name"))
         got = {r["id"]: (r["n"], r["name"]) for r in rows.collect()}
         assert len(joined.collect()) == 44010

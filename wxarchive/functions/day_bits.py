@@ -19,7 +19,7 @@ def days_where(condition: Column, date: str = "obs_date") -> Column:
     """
     month, day = F.coalesce(F.month(date), F.lit(1)), F.coalesce(F.dayofmonth(date), F.lit(1))
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), ((month - 1) % 2 * 31 + day - 1).cast("int"))
-    half = F.floor((month - 1) / 2)
+    half = F.shiftright(month - 1, 1)
     return F.array(*(F.coalesce(F.bit_or(F.when(condition & (half == word), bit)), F.lit(0).cast("long")) for word in range(WORDS)))
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wxarchive.functions.columns import country_code
-from wxarchive.operators.joins import LOOKUP_MAX_ROWS, STATION_BROADCAST_MAX_ROWS, all_fit, broadcast_if_small
+from wxarchive.operators.joins import BROADCAST_MAX_BYTES, broadcast_if_small, fits
 from wxarchive.schemas import CATALOG_COLUMNS, CORE_ELEMENTS, DAILY_COLUMNS
 
 
@@ -58,7 +58,7 @@ def _lookup(codes: DataFrame, name_col: str, small: bool | None) -> DataFrame:
     """A code-to-name lookup, broadcast when it is known (`small`) or checked to be small."""
     lookup = codes.select(F.col("code").alias("_code"), F.col("name").alias(name_col))
     if small is None:
-        return broadcast_if_small(lookup, LOOKUP_MAX_ROWS)
+        return broadcast_if_small(lookup)
     return F.broadcast(lookup) if small else lookup
 
 
@@ -87,7 +87,7 @@ def station_catalog(
     `lookups_small` says whether countries and states are known to fit a broadcast (checked when None).
     """
     if lookups_small is None:
-        lookups_small = all_fit([countries, states], LOOKUP_MAX_ROWS)
+        lookups_small = fits(countries, states)
     base = attach_state(attach_country(distinct_stations(stations), countries, lookups_small), states, lookups_small)
     summary = inventory_summary(inventory).withColumnRenamed("id", "_sid")
     joined = base.join(summary, base["id"] == summary["_sid"], "left")
@@ -95,12 +95,12 @@ def station_catalog(
 
 
 def attach_station(
-    daily: DataFrame, catalog: DataFrame, broadcast_max_rows: int = STATION_BROADCAST_MAX_ROWS, small: bool | None = None
+    daily: DataFrame, catalog: DataFrame, broadcast_max_bytes: int = BROADCAST_MAX_BYTES, small: bool | None = None
 ) -> DataFrame:
     """Left-join station attributes onto each observation; an unknown id keeps NULL attributes.
 
-    The observation side is the big one. The catalog side is broadcast when its row count is
-    within a checked bound (`small`, when the caller has already proved it, or a capped count);
+    The observation side is the big one. The catalog side is broadcast when its size is
+    within a bound (`small`, when the caller has already proved it, or else measured in bytes);
     beyond it the join shuffles on `id` and adaptive execution splits the partitions of very busy
     stations (one station may deliver a large share of all rows).
     """
@@ -117,7 +117,7 @@ def attach_station(
         "hcn_crn_flag",
     )
     if small is None:
-        attrs = broadcast_if_small(attrs, broadcast_max_rows)
+        attrs = broadcast_if_small(attrs, broadcast_max_bytes)
     elif small:
         attrs = F.broadcast(attrs)
     joined = daily.join(attrs, daily["id"] == attrs["_sid"], "left").drop("_sid")

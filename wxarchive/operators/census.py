@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wxarchive.functions.columns import country_code
-from wxarchive.operators.joins import LOOKUP_MAX_ROWS, broadcast_if_small
+from wxarchive.operators.joins import broadcast_if_small
 from wxarchive.schemas import NETWORKS
 
 
@@ -149,7 +149,7 @@ def station_census(catalog: DataFrame, year: int = 2017, country: str = "United
 
 def _counts_per_code(codes: DataFrame, counts: DataFrame, count_cols) -> DataFrame:
     """Every code row with its counts, 0 where a code has none."""
-    joined = codes.join(broadcast_if_small(counts, LOOKUP_MAX_ROWS), codes["code"] == counts["_key"], "left")
+    joined = codes.join(broadcast_if_small(counts), codes["code"] == counts["_key"], "left")
     return joined.select(
         "code", "name", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in count_cols]
     )

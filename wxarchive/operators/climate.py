@@ -23,14 +23,15 @@ def daily_weather(daily: DataFrame) -> DataFrame:
     """One row per station and day with the core elements side by side, ready for analysis.
 
     An element with several different values on a day gets the mean of the distinct ones and counts
-    in `conflicting_elements`; one without a value is NULL. All columns come from one aggregate.
+    in `conflicting_elements`; one without a value is NULL. Rows are dealt by station and day once, and
+    both aggregates run where they lie.
     """
-    rows = usable_readings(daily).where(F.col("element").isin(*CORE_ELEMENTS))
-    names = sorted(CORE_ELEMENTS)
-    sets = [F.array_sort(F.collect_set(F.when(F.col("element") == e, F.col("value") + 0.0))).alias(e) for e in names]
-    wide = rows.groupBy("id", "obs_date").agg(*sets)
-    means = [F.when(F.size(e) > 0, F.aggregate(e, F.lit(0.0), lambda total, v: total + v) / F.size(e)).alias(e.lower()) for e in names]
-    return wide.select("id", "obs_date", *means, sum((F.when(F.size(e) > 1, 1).otherwise(0) for e in names), F.lit(0)).cast("int").alias("conflicting_elements"))
+    day, names = ["id", "obs_date"], sorted(CORE_ELEMENTS)
+    rows = usable_readings(daily).where(F.col("element").isin(*names)).select(*day, "element", (F.col("value") + 0.0).alias("value"))
+    values = rows.repartition(*day).distinct()
+    own = [F.when(F.col("element") == e, F.col("value")) for e in names]
+    conflicts = sum(((F.count(value) > 1).cast("int") for value in own), F.lit(0))
+    return values.groupBy(*day).agg(*(F.avg(value).alias(e.lower()) for e, value in zip(names, own)), conflicts.alias("conflicting_elements"))
 
 
 def frost_days(daily: DataFrame, stations: DataFrame) -> DataFrame:

@@ -1,38 +1,35 @@
 """Join helpers.
 
-A broadcast is only safe for a side whose size is known to be bounded. `broadcast_if_small`
-checks that bound with a row count capped at `max_rows + 1` (a cheap job, since only lookup
-tables and station lists are ever offered) and falls back to a shuffle join, where adaptive
-execution can still pick a broadcast from measured sizes and split skewed partitions.
+A broadcast is only safe for a side whose size is known. `broadcast_if_small` measures the side's bytes in
+one pass (only lookup tables and station lists are ever offered) and leaves a larger one to a shuffle join,
+where adaptive execution can still pick a broadcast from measured sizes and split skewed partitions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-# Lookup tables keyed by a two-letter code hold at most 26 * 26 rows.
-LOOKUP_MAX_ROWS = 26 * 26
+# Every executor holds a broadcast table in memory, as a hash table of a few times this size.
+BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 
-# Station-level tables: a broadcast of this many narrow rows stays in the tens of megabytes.
-STATION_BROADCAST_MAX_ROWS = 2_000_000
 
+def _row_bytes(df: DataFrame) -> Column:
+    """Bytes of a row: eight per column, plus the content of texts."""
+    texts = [F.coalesce(F.octet_length(f.name), F.lit(0)) for f in df.schema if isinstance(f.dataType, T.StringType)]
+    return sum(texts, F.lit(8 * len(df.columns)).cast("long"))
 
-def fits(df: DataFrame, max_rows: int) -> bool:
-    """True when `df` has at most `max_rows` rows; reads at most `max_rows + 1` of them."""
-    return df.limit(max_rows + 1).count() <= max_rows
 
+def fits(*frames: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES, widening: int = 0) -> bool:
+    """True when each frame takes at most `max_bytes`, measured in one job; `widening` bytes are added per row."""
+    sizes = [df.agg(F.coalesce(F.sum(_row_bytes(df) + widening), F.lit(0)).alias("size")) for df in frames]
+    union = sizes[0]
+    for size in sizes[1:]:
+        union = union.unionByName(size)
+    return union.agg(F.max("size")).first()[0] <= max_bytes
 
-def all_fit(frames, max_rows: int) -> bool:
-    """True when every frame has at most `max_rows` rows, checked in one job."""
-    frames = list(frames)
-    counts = [f.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("_n")) for f in frames]
-    union = counts[0]
-    for c in counts[1:]:
-        union = union.unionByName(c)
-    return union.agg(F.max("_n").alias("_m")).first()["_m"] <= max_rows
 
-
-def broadcast_if_small(df: DataFrame, max_rows: int = LOOKUP_MAX_ROWS) -> DataFrame:
-    """Mark `df` for broadcast when its row count is within `max_rows`; leave it unmarked otherwise."""
-    return F.broadcast(df) if fits(df, max_rows) else df
+def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Mark `df` for broadcast when its measured size is within `max_bytes`; leave it unmarked otherwise."""
+    return F.broadcast(df) if fits(df, max_bytes=max_bytes) else df

@@ -333,7 +333,7 @@ def station_snow_seasons(daily: DataFrame, catalog: DataFrame) -> DataFrame:
     Stations without a known latitude are left out. The day list is reduced to distinct
     (id, date) map-side before the station join, which is size-checked like the catalog joins.
     """
-    from wxarchive.operators.joins import STATION_BROADCAST_MAX_ROWS, broadcast_if_small
+    from wxarchive.operators.joins import broadcast_if_small
 
     snow = daily.where(
         (F.col("element") == "SNWD")
@@ -347,7 +347,7 @@ def station_snow_seasons(daily: DataFrame, catalog: DataFrame) -> DataFrame:
         .groupBy(F.col("id").alias("_sid"))
         .agg((F.max("latitude") < 0).alias("_south"))
     )
-    sides = broadcast_if_small(sides, STATION_BROADCAST_MAX_ROWS)
+    sides = broadcast_if_small(sides)
     joined = snow.join(sides, snow["id"] == sides["_sid"])
     year = obs_year("obs_date")
     season = F.when(F.col("_south"), year).when(F.month("obs_date") >= 7, year).otherwise(year - 1)

@@ -15,7 +15,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wxarchive.schemas import DAILY_FILE_RAW_SCHEMA, DAILY_FILE_SCHEMA
+from wxarchive.schemas import CATALOG_COLUMNS, CODE_NAME_LAYOUT, DAILY_FILE_RAW_SCHEMA, DAILY_FILE_SCHEMA
 from wxarchive.sources import fixed_width
 
 LINE_TABLES = ("stations", "inventory", "countries", "states")
@@ -131,21 +131,22 @@ class Archive:
 
     @cached_property
     def lookups_small(self) -> bool:
-        """Whether countries and states fit a broadcast (at most 26 x 26 rows each), checked once."""
-        from wxarchive.operators.joins import LOOKUP_MAX_ROWS, all_fit
+        """Whether countries and states fit a broadcast, measured once."""
+        from wxarchive.operators.joins import fits
 
-        return all_fit([self.countries, self.states], LOOKUP_MAX_ROWS)
+        return fits(self.countries, self.states)
 
     @cached_property
     def stations_small(self) -> bool:
-        """Whether station-level tables fit a broadcast.
+        """Whether station-level tables fit a broadcast, measured once.
 
-        Every table with one row per station listing (catalog, station ids) has at most as many
-        rows as the station file has lines, so one capped line count proves the bound.
+        A table with one row per station listing (catalog, station ids) holds the texts of the station
+        file's lines, and per row at most the two looked-up names and the catalog's other columns.
         """
-        from wxarchive.operators.joins import STATION_BROADCAST_MAX_ROWS, fits
+        from wxarchive.operators.joins import fits
 
-        return fits(self.lines("stations"), STATION_BROADCAST_MAX_ROWS)
+        names = sum(2 * field.length for field in CODE_NAME_LAYOUT if field.name == "name")
+        return fits(self.lines("stations"), widening=2 * names + 8 * len(CATALOG_COLUMNS))
 
     def catalog(self) -> DataFrame:
         """The enriched station catalog built from this archive's tables."""
