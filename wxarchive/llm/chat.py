@@ -5,9 +5,9 @@ Every conversation gets a rolling hash over its turns; one whose full hash equal
 proper prefix of a longer conversation is a snapshot of that and is dropped. Among equal
 conversations the one with the smallest id stays.
 
-Turns are kept in parts of PART_TURNS turn numbers. The rolling hash is a sum modulo two of turn
-hashes, so the parts of one conversation are hashed in parallel and only their totals are added up
-in order; a conversation with a large share of all rows never lies in one task as a whole.
+Turns are hashed and rendered in parts of PART_TURNS turn numbers. The rolling hash is a sum modulo two
+of turn hashes, so the parts of one conversation are hashed in parallel and only their totals are
+added up in order. The rendered parts then make one row per conversation.
 """
 
 from __future__ import annotations
@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 PART_TURNS = 64
+# Far more than a training text holds; it keeps a runaway log from becoming a row that fits no memory.
+ROW_BYTES = 64 * 1024 * 1024
 
 
 def conversation_parts(turns: DataFrame) -> DataFrame:
@@ -77,15 +79,22 @@ def maximal_conversations(parts: DataFrame) -> DataFrame:
     return whole.join(prefixes, key, "left_anti").select("conv_id")
 
 
-def render_conversations(turns: DataFrame) -> DataFrame:
+def render_conversations(turns: DataFrame, row_bytes: int = ROW_BYTES) -> DataFrame:
     """Render the maximal conversations of `conv_id, turn, role, text`: `conv_id, part, n_turns, text`.
 
-    Each turn becomes `<|role|>`, a line feed, the text and a line feed. Up to PART_TURNS turns make
-    one row, `part` 0 first; longer conversations go on in further rows. Turns follow their number,
-    then role and text; those without a number come last. A null role is `unknown`, a null text is
-    empty, rows without a conversation id are left out, and an empty table gives no rows.
+    Each turn becomes `<|role|>`, a line feed, the text and a line feed, and a conversation is one row,
+    `part` 0. Only one of more than `row_bytes` goes on in further rows. Turns follow their number, then role
+    and text; those without a number come last. A null role is `unknown`, a null text is empty, rows
+    without a conversation id are left out, and an empty table gives no rows.
     """
     parts = conversation_parts(turns)
     lines = F.transform("turns", lambda t: F.concat(F.lit("<|"), t["role"], F.lit("|>\n"), t["text"], F.lit("\n")))
     kept = parts.join(maximal_conversations(parts), "conv_id", "left_semi")
-    return kept.select("conv_id", "part", F.size("turns").alias("n_turns"), F.array_join(lines, "").alias("text"))
+    rendered = kept.select("conv_id", "part", F.size("turns").alias("n_turns"), F.array_join(lines, "").alias("text"))
+    before = Window.partitionBy("conv_id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    row = F.floor(F.coalesce(F.sum(F.octet_length("text")).over(before), F.lit(0)) / row_bytes)
+    pieces = F.array_sort(F.collect_list(F.struct("part", "text")))
+    rows = rendered.withColumn("row", row).groupBy("conv_id", "row").agg(F.sum("n_turns").cast("int").alias("n_turns"), pieces.alias("pieces"))
+    # Rows are numbered without gaps, also behind a part that fills several.
+    part = (F.row_number().over(Window.partitionBy("conv_id").orderBy("row")) - 1).cast("long")
+    return rows.select("conv_id", part.alias("part"), "n_turns", F.array_join("pieces.text", "").alias("text"))
