@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime
 
 from tests.edge_archive import write_raw_archive
-from wxarchive.operators import climate
+from wxarchive.operators import climate, indices
 from wxarchive.plans import queries
 from wxarchive.sources.archive import open_archive
 
@@ -82,3 +82,32 @@ def test_plain_csv_years_and_text_fields(spark, tmp_path):
         ("00A", "20010101", "PRCP", "007", None, None, "S", "0700", 2001),
         ("B", "2001xx01", "PRCP", "much", "a,b", 'say "x"', None, None, 2001),
     ]
+
+
+def test_trend_of_warming_and_level_stations(spark):
+    # Made-up: one reading a month for twelve years; W warms by 3 tenths a year, L stays level, S is too short.
+    rows = []
+    for station, slope, years in (("W", 3.0, 12), ("L", 0.0, 12), ("S", 3.0, 9)):
+        for year in range(2000, 2000 + years):
+            for month in range(1, 13):
+                value = 100.0 + slope * (year - 2000)
+                rows += [(station, datetime.date(year, month, 5), e, value + d, None) for e, d in (("TMAX", 20.0), ("TMIN", -20.0))]
+    # A year that lacks a month does not count.
+    rows += [("W", datetime.date(2012, 1, 5), e, 9000.0, None) for e in ("TMAX", "TMIN")]
+    found = {r["id"]: tuple(r)[1:] for r in indices.temperature_trends(spark.createDataFrame(rows, DAILY)).collect()}
+    assert set(found) == {"W", "L"}
+    assert found["W"][:3] == (12, 2000, 2011) and abs(found["W"][3] - 30.0) < 1e-9 and found["W"][4]
+    assert found["L"] == (12, 2000, 2011, 0.0, False)
+
+
+def test_growing_season_in_both_hemispheres(spark):
+    # Made-up frosts; the southern season crosses the turn of the year, and G has no frost in 2002.
+    frosts = {"N": ["2001-04-10", "2001-04-20", "2001-10-05"], "S": ["2001-06-01", "2001-09-10", "2002-05-20"], "G": ["2001-08-01", "2003-06-01"]}
+    mild = {"N": ["2001-06-01", "2001-06-01", "2001-10-04", "2001-12-01"], "S": ["2002-01-01"]}
+    rows = [(i, datetime.date.fromisoformat(d), "TMIN", v, None) for part, v in ((frosts, -5.0), (mild, 50.0)) for i, dates in part.items() for d in dates]
+    stations = spark.createDataFrame([("N", 40.0), ("S", -40.0), ("G", -40.0)], "id string, latitude double")
+    found = {r["id"]: tuple(r)[1:] for r in indices.growing_seasons(spark.createDataFrame(rows, DAILY), stations).collect()}
+    assert found == {
+        "N": (2001, datetime.date(2001, 4, 20), datetime.date(2001, 10, 5), 167, 2),
+        "S": (2001, datetime.date(2001, 9, 10), datetime.date(2002, 5, 20), 251, 1),
+    }

@@ -616,6 +616,87 @@ runs AS (
 SELECT id, min(obs_date) AS start_date, max(obs_date) AS end_date, CAST(count(*) AS INTEGER) AS num_days,
        max(most) AS peak_tmax, avg(above) AS mean_excess
 FROM runs GROUP BY id, run HAVING count(*) >= 3
+""",
+    ),
+    "station_growing_season": _with(
+        [DAILY_TYPED, STATIONS_PARSED],
+        """
+, days AS (
+  SELECT id, obs_date, min(value) < 0 AS frost FROM daily_typed
+  WHERE element = 'TMIN' AND obs_date IS NOT NULL AND value <> -9999 AND quality_flag IS NULL GROUP BY id, obs_date
+),
+north AS (SELECT id FROM stations_parsed WHERE latitude IS NOT NULL GROUP BY id HAVING min(latitude) >= 0),
+south AS (SELECT id FROM stations_parsed WHERE latitude IS NOT NULL GROUP BY id HAVING max(latitude) < 0),
+frosts AS (SELECT id, year(obs_date) AS y, obs_date AS d, month(obs_date) < 7 AS early FROM days WHERE frost),
+seasons AS (
+  SELECT id, y, max(d) FILTER (early) AS a, min(d) FILTER (NOT early) AS b FROM frosts SEMI JOIN north USING (id) GROUP BY id, y
+  UNION ALL
+  SELECT s.id, s.y, max(s.d), min(n.d) FROM frosts s JOIN frosts n ON s.id = n.id AND n.y = s.y + 1 SEMI JOIN south ON south.id = s.id GROUP BY s.id, s.y
+)
+SELECT id, CAST(y AS INTEGER) AS year, a AS last_spring_frost, b AS first_autumn_frost, CAST(b - a - 1 AS INTEGER) AS frost_free_days,
+       (SELECT count(*) FROM days d WHERE d.id = seasons.id AND d.obs_date > a AND d.obs_date < b) AS days_observed
+FROM seasons WHERE a IS NOT NULL AND b IS NOT NULL
+""",
+    ),
+    "climate_extreme_indices": _with(
+        [DAILY_TYPED],
+        """
+, days AS (
+  SELECT id, obs_date AS d, year(obs_date) AS y, max(value) FILTER (element = 'TMAX') AS hi, min(value) FILTER (element = 'TMIN') AS lo,
+         max(value) FILTER (element = 'PRCP') AS rain
+  FROM daily_typed WHERE element IN ('TMAX', 'TMIN', 'PRCP') AND obs_date IS NOT NULL AND value <> -9999 AND quality_flag IS NULL
+  GROUP BY id, obs_date
+),
+rained AS (
+  SELECT id, y, d, rain, rain >= 10 AS wet, d - CAST(row_number() OVER (PARTITION BY id, y, rain >= 10 ORDER BY d) AS INTEGER) AS run
+  FROM days WHERE rain IS NOT NULL
+),
+spells AS (SELECT id, y, wet, count(*) AS n FROM rained GROUP BY id, y, wet, run),
+five AS (
+  SELECT a.id, a.y, a.d, sum(b.rain) AS total FROM rained a JOIN rained b ON a.id = b.id AND a.y = b.y AND b.d BETWEEN a.d - 4 AND a.d
+  GROUP BY a.id, a.y, a.d HAVING count(*) = 5
+)
+SELECT id, CAST(y AS INTEGER) AS year,
+       CASE WHEN count(hi) > 0 THEN count(*) FILTER (hi > 250) END AS summer_days,
+       CASE WHEN count(hi) > 0 THEN count(*) FILTER (hi < 0) END AS icing_days,
+       CASE WHEN count(lo) > 0 THEN count(*) FILTER (lo > 200) END AS tropical_nights,
+       CASE WHEN count(rain) > 0 THEN count(*) FILTER (rain >= 100) END AS heavy_rain_days,
+       CASE WHEN count(rain) > 0 THEN coalesce((SELECT max(n) FROM spells s WHERE s.id = days.id AND s.y = days.y AND NOT wet), 0) END AS longest_dry_spell,
+       CASE WHEN count(rain) > 0 THEN coalesce((SELECT max(n) FROM spells s WHERE s.id = days.id AND s.y = days.y AND wet), 0) END AS longest_wet_spell,
+       (SELECT max(total) FROM five f WHERE f.id = days.id AND f.y = days.y) AS wettest_5_days
+FROM days GROUP BY id, y
+""",
+    ),
+    "state_degree_days": _with(
+        [DAILY_TYPED, STATIONS_PARSED, STATES_PARSED],
+        """
+, days AS (
+  SELECT id, obs_date AS d, (max(value) FILTER (element = 'TMAX') + min(value) FILTER (element = 'TMIN')) / 2 AS t
+  FROM daily_typed WHERE obs_date IS NOT NULL AND value <> -9999 AND quality_flag IS NULL GROUP BY id, obs_date
+),
+placed AS (SELECT DISTINCT id, state FROM stations_parsed WHERE state IS NOT NULL)
+SELECT p.state, any_value(s.name) AS state_name, CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS month, count(*) AS num_station_days,
+       avg(greatest(183 - t, 0)) * any_value(day(last_day(d))) / 10 AS heating_degree_days,
+       avg(greatest(t - 183, 0)) * any_value(day(last_day(d))) / 10 AS cooling_degree_days
+FROM days JOIN placed p USING (id) LEFT JOIN states_parsed s ON s.code = p.state
+WHERE t IS NOT NULL GROUP BY p.state, year(d), month(d)
+""",
+    ),
+    "station_temperature_trends": _with(
+        [DAILY_TYPED],
+        """
+, months AS (
+  SELECT id, year(obs_date) AS y, month(obs_date) AS m, (avg(value) FILTER (element = 'TMAX') + avg(value) FILTER (element = 'TMIN')) / 2 AS t
+  FROM daily_typed WHERE obs_date IS NOT NULL AND value <> -9999 AND quality_flag IS NULL GROUP BY ALL
+),
+years AS (SELECT id, y, avg(t) AS t FROM months GROUP BY id, y HAVING count(t) = 12),
+pairs AS (SELECT a.id, b.t - a.t AS rise, b.y - a.y AS span FROM years a JOIN years b ON a.id = b.id AND a.y < b.y),
+slopes AS (
+  SELECT id, median(rise / span) AS slope, sum(CASE WHEN abs(rise) < 0.000001 THEN 0 ELSE sign(rise) END) AS s FROM pairs GROUP BY id
+)
+SELECT id, count(*) AS num_years, CAST(min(y) AS INTEGER) AS first_year, CAST(max(y) AS INTEGER) AS last_year, any_value(slope) * 10 AS trend_per_decade,
+       abs(any_value(s)) - 1 > 1.96 * sqrt(count(*) * (count(*) - 1) * (2 * count(*) + 5) / 18) AS significant
+FROM years JOIN slopes USING (id) GROUP BY id HAVING count(*) >= 10
 """,
     ),
     "inventory_vs_daily_coverage": _with(

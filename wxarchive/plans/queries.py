@@ -19,6 +19,7 @@ from wxarchive.operators import climate
 from wxarchive.operators import observations as obs
 from wxarchive.operators import estimates
 from wxarchive.operators import geo
+from wxarchive.operators import indices
 from wxarchive.operators import quality
 from wxarchive.plans.batch import run_archive_batch
 from wxarchive.schemas import CORE_ELEMENTS, DAILY_COLUMNS, DAILY_SCHEMA, PAIR_SCHEMA
@@ -364,6 +365,24 @@ def station_climate_classes(spark: SparkSession, root: str) -> DataFrame:
     return climate.climate_classes(load_daily(arc), arc.stations)
 
 
+def station_growing_season(spark: SparkSession, root: str) -> DataFrame:
+    arc = open_archive(spark, root)
+    return indices.growing_seasons(load_daily(arc), arc.stations)
+
+
+def climate_extreme_indices(spark: SparkSession, root: str) -> DataFrame:
+    return indices.extreme_indices(_daily(spark, root))
+
+
+def state_degree_days(spark: SparkSession, root: str, base: float = 183.0) -> DataFrame:
+    arc = open_archive(spark, root)
+    return indices.degree_days(load_daily(arc), arc.stations, arc.states, base)
+
+
+def station_temperature_trends(spark: SparkSession, root: str, min_years: int = 10) -> DataFrame:
+    return indices.temperature_trends(_daily(spark, root), min_years)
+
+
 # Quality --------------------------------------------------------------------------------------
 
 
