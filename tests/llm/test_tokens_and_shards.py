@@ -53,6 +53,14 @@ def test_token_counts_equal_the_library(spark, documents, tokenizer_dir):
         assert (found[i].n_bytes, found[i].n_tokens, found[i].over_limit) == (len((text or "").encode()), count, count > 100)
 
 
+def test_token_counts_of_odd_tables(spark, documents, tokenizer_dir):
+    raw = (tokenizer_dir / "piece_bpe_32k.model").read_bytes()
+    assert token_counts(documents([]), raw).collect() == []
+    rows = [(1, "a b"), (1, "a b"), (None, "a b"), (2, None), (3, "")]
+    found = token_counts(documents(rows), raw).collect()
+    assert sorted(((r.doc_id, r.n_tokens) for r in found), key=str) == sorted([(1, 2), (1, 2), (None, 2), (2, 0), (3, 0)], key=str)
+
+
 @pytest.mark.parametrize("law", ["bytes", "rows"])
 def test_shards_are_even_and_gapless(spark, documents, law):
     rows = [(i * 37 % 1009, "x" * (i % 50)) for i in range(1009)] + [(2000, None), (None, "é")]

@@ -1,80 +1,108 @@
 """Token counts of texts for a SentencePiece vocabulary, without making token ids per document.
 
 No piece of such a vocabulary has a space mark behind another character, so pieces never cross the
-border in front of a space and a text's count is the sum over its pre-tokens. Every distinct
-pre-token is counted once per worker; documents only look up and add.
+border in front of a space and a text's count is the sum over its pre-tokens. Documents are first
+reduced to frequencies of their pre-tokens, in blocks that list their distinct pre-tokens once.
+Every distinct pre-token of the corpus is counted once, the counts are joined to the blocks'
+lists, and each document's sum needs only its frequencies.
 """
 
 from __future__ import annotations
 
 import re
-from functools import lru_cache
+from collections import Counter, defaultdict
 
+import numpy as np
 import pyarrow as pa
 import sentencepiece
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wxarchive.llm.storage import stored
+
 SPACE_MARK = "▁"
-REMEMBERED = 1_000_000
-LONGEST_REMEMBERED = 64
 # A pre-token behind its first space: more spaces and other characters, or the spaces at the end.
 SPACED = re.compile(" ( *[^ ]+| *$)")
+BLOCK_BYTES = 8 * 1024 * 1024
 
 
-class _Counts(dict):
-    """Number of pieces per pre-token (without its leading space); counts and keeps what is missing."""
-
-    def __init__(self, model: sentencepiece.SentencePieceProcessor) -> None:
-        super().__init__({"": 1})
-        self.model = model
-
-    def __missing__(self, word: str) -> int:
-        count = len(self.model.encode(word))
-        if len(word) <= LONGEST_REMEMBERED:
-            if len(self) >= REMEMBERED:
-                self.clear()
-                self[""] = 1
-            self[word] = count
-        return count
-
-
-@lru_cache(maxsize=2)
-def _counts(model_file: bytes) -> _Counts:
+def _model(model_file: bytes) -> sentencepiece.SentencePieceProcessor:
     model = sentencepiece.SentencePieceProcessor(model_proto=model_file)
     crossing = next((p for i in range(model.get_piece_size()) if SPACE_MARK in (p := model.id_to_piece(i)).lstrip(SPACE_MARK)), None)
     if crossing:
         raise ValueError(f"the vocabulary has a piece that crosses a space: {crossing!r}")
-    return _Counts(model)
+    return model
 
 
-def count_pieces(text: str, counts: _Counts) -> int:
-    """Number of pieces of `text`; an empty text has none."""
+def pre_tokens(text: str) -> list[str]:
+    """The parts of a text that are encoded separately, without their leading space; an empty text has none."""
     if not text:
-        return 0
+        return []
     text = text.replace(SPACE_MARK, " ")
     if "  " in text or text[0] == " " or text[-1] == " ":
-        words = SPACED.findall(" " + text)
-    else:
-        words = text.split(" ")
-    return sum(map(counts.__getitem__, words))
+        return SPACED.findall(" " + text)
+    return text.split(" ")
+
+
+def _frequencies(batches):
+    """One row per block of documents: their ids and sizes, and for each its distinct pre-tokens, by number, and how often it has them."""
+    block = (TaskContext.get().partitionId() if TaskContext.get() else 0) << 32
+    for batch in batches:
+        sizes = np.cumsum(batch.column("n_bytes").to_numpy())
+        first = 0
+        while first < len(batch):
+            start = sizes[first - 1] if first else 0
+            last = max(first + 1, int(np.searchsorted(sizes, start + BLOCK_BYTES, side="right")))
+            part = batch.slice(first, last - first)
+            number: dict[str, int] = defaultdict()
+            number.default_factory = number.__len__
+            distinct, words, times = [], [], []
+            for text in part.column("text").to_pylist():
+                counts = Counter(pre_tokens(text))
+                distinct.append(len(counts))
+                words.extend(map(number.__getitem__, counts))
+                times.extend(counts.values())
+            columns = {
+                "block": pa.array([block]),
+                **{name: pa.ListArray.from_arrays([0, len(part)], part.column(name)) for name in ("doc_id", "n_bytes")},
+                **{name: pa.array([values], pa.list_(pa.int32())) for name, values in (("distinct", distinct), ("words", words), ("times", times))},
+                "vocabulary": pa.array([list(number)], pa.list_(pa.string())),
+            }
+            yield pa.RecordBatch.from_pydict(columns)
+            first, block = last, block + 1
 
 
 def token_counts(docs: DataFrame, model_file: bytes, limit: int = 4096, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Tokens of every text: `doc_id, n_bytes, n_tokens, over_limit`.
 
     Counts are those of the SentencePiece library without begin and end tokens. A null text counts
-    as empty and has no tokens; repeated rows stay repeated.
+    as empty and has no tokens; repeated rows stay repeated; an empty table gives no rows.
     """
 
     def count(batches):
-        counts = _counts(model_file)
+        model = _model(model_file)
         for batch in batches:
-            texts = [text.as_py() or "" for text in batch.column("text")]
-            tokens = [count_pieces(text, counts) for text in texts]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("n_bytes"), pa.array(tokens, pa.int64())], names=["doc_id", "n_bytes", "n_tokens"])
+            words = batch.column("word")
+            pieces = [len(ids) if word else 1 for word, ids in zip(words.to_pylist(), model.encode(words.to_pylist(), num_threads=1), strict=True)]
+            yield pa.RecordBatch.from_arrays([words, pa.array(pieces, pa.int32())], names=["word", "pieces"])
+
+    def add_up(block: pa.Table, counted: pa.Table) -> pa.Table:
+        row = {name: block[name].combine_chunks().flatten() for name in ("doc_id", "n_bytes", "distinct", "words", "times")}
+        pieces = np.zeros(len(counted), dtype=np.int64)
+        pieces[counted["number"].to_numpy()] = counted["pieces"].to_numpy()
+        sums = np.concatenate([[0], np.cumsum(pieces[row["words"].to_numpy()] * row["times"].to_numpy())])
+        ends = np.cumsum(row["distinct"].to_numpy())
+        tokens = sums[ends] - sums[ends - row["distinct"].to_numpy()]
+        return pa.table({"doc_id": row["doc_id"], "n_bytes": row["n_bytes"], "n_tokens": tokens})
 
     text = F.coalesce(F.col(text_column), F.lit(""))
     rows = docs.select(F.col(id_column).alias("doc_id"), F.octet_length(text).cast("long").alias("n_bytes"), text.alias("text"))
     kind = rows.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(count, f"doc_id {kind}, n_bytes long, n_tokens long").withColumn("over_limit", F.col("n_tokens") > limit)
+    schema = f"block long, doc_id array<{kind}>, n_bytes array<long>, distinct array<int>, words array<int>, times array<int>, vocabulary array<string>"
+    blocks = stored(rows.mapInArrow(_frequencies, schema), "word-frequencies")
+    listed = blocks.select("block", F.posexplode("vocabulary").alias("number", "word"))
+    counted = listed.select("word").distinct().mapInArrow(count, "word string, pieces int")
+    found = listed.join(counted, "word").select(F.col("block").alias("of_block"), "number", "pieces")
+    summed = blocks.drop("vocabulary").groupBy("block").cogroup(found.groupBy("of_block")).applyInArrow(add_up, f"doc_id {kind}, n_bytes long, n_tokens long")
+    return summed.withColumn("over_limit", F.col("n_tokens") > limit)
