@@ -8,15 +8,15 @@ import random
 from pyspark.sql import functions as F
 
 from tests.test_plans import plan
-from wxarchive.functions.day_bits import days_where, list_days
+from wxarchive.functions.day_bits import days_where, list_days, with_day_bit
 from wxarchive.operators.quality import unpaired_observations
 
 
 def test_every_day_comes_back(spark):
     days = [datetime.date(1999, 1, 1) + datetime.timedelta(days=i) for i in range(800)]
     table = spark.createDataFrame([(day,) for day in [*days, None, None]], "obs_date date")
-    sets = table.groupBy(F.year("obs_date").alias("year")).agg(days_where(F.lit(True)).alias("days"))
-    found = [row["day"] for row in sets.select(F.explode(list_days("year", F.col("days"))).alias("day")).collect()]
+    sets = with_day_bit(table).groupBy("_year").agg(days_where(F.lit(True)).alias("days"))
+    found = [row["obs_date"] for row in list_days(sets, F.col("days")).collect()]
     assert sorted(found, key=str) == [*days, None]
 
 
