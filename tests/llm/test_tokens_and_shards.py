@@ -19,7 +19,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 TEXTS = [
     None, "", " ", "  ", "Hello world, it's 2024!", " leading and trailing ", "a  b   c", "tab\tline\n\n  next\r\n", "ünïcödé ß 漢字 🙂🙂", "<s>x</s> <|endoftext|>",
     "▁marks ▁ here", " nbsp wide\x1f\x85", "aaaa" * 3000, "pneumonoultramicroscopicsilicovolcanoconiosis " * 50,
-]
+]
 
 
 def test_perfect_hash_finds_its_keys_only():

@@ -31,7 +31,7 @@ _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "me
 _INLINE = {
     "a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "label", "mark", "q",
     "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "td", "th", "time", "tt", "u", "var",
-}
+}
 # An opening tag ends an open element of its own group.
 _ENDS = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "option": {"option"}}
 
@@ -46,7 +46,7 @@ _NAME_EVIDENCE = {
     "menu": -7, "nav": -7, "navbar": -8, "navigation": -8, "footer": -7, "masthead": -6, "header": -6, "copyright": -6, "disclaimer": -5,
     "toolbar": -6, "search": -5, "contentinfo": -8, "complementary": -8, "article": 3, "post": 2, "entry": 2, "story": 3, "content": 1, "main": 2,
     "body": 1,
-}
+}
 # A name with one of these tells how a page is laid out ("with-sidebar", "comments-open"), not what an element holds.
 _LAYOUT = {"has", "with", "without", "no", "open", "closed", "enabled", "disabled", "layout"}
 # Together with a word for content, these name what surrounds both ("content-sidebar-wrap").
@@ -55,7 +55,7 @@ _AROUND = {"wrap", "wrapper", "container", "outer", "inner", "page", "grid", "ro
 _ENDINGS = _AROUND | {
     "area", "bar", "block", "body", "bottom", "box", "button", "buttons", "content", "form", "icons", "item", "items", "left", "link", "links",
     "list", "main", "menu", "panel", "post", "posts", "right", "section", "site", "slot", "text", "title", "top", "unit", "zone",
-}
+}
 _OUTSIDE_ARTICLE = -4.0
 _NEXT_BLOCK, _SAME_PARENT = 0.8, 0.6
 
