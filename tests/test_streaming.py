@@ -172,3 +172,30 @@ def test_future_date_costs_no_other_row(spark, tmp_path):
         means, late = jobs.stream_country_daily_mean(spark, landing, out, dropped, ckpt)
     assert sorted((r["obs_date"].year, r["mean_value"]) for r in means.collect()) == [(2000, 1.0), (2001, 3.0), (2099, 5.0)]
     assert late.count() == 0
+
+
+def test_rain_alerts_follow_late_rows_and_restarts(spark, tmp_path):
+    # Made-up rain across the turn of a year; the middle day arrives a file later, and one row is repeated.
+    def rain(day, value, year, flag=None):
+        return ("ST1", day, "PRCP", value, None, flag, "S", None, year)
+
+    raw = spark.createDataFrame(
+        [
+            rain("20001230", 200.0, 2000),
+            rain("20001230", 200.0, 2000),
+            rain("20010101", 250.0, 2001),
+            rain("20010105", 900.0, 2001, "X"),
+            rain("20010109", 500.0, 2001),
+            rain("20001231", 60.0, 2002),
+        ],
+        "id string, obs_date string, element string, value double, measurement_flag string, quality_flag string, "
+        "source_flag string, observation_time string, file_year int",
+    )
+    landing, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    land(raw, landing, [2000, 2001])
+    alone = (datetime.date(2001, 1, 9), 500.0, 1)
+    assert [tuple(r)[1:] for r in jobs.stream_heavy_rain(spark, landing, out, ckpt, files_per_trigger=1).collect()] == [alone]
+    land(raw, landing, [2002])
+    for _ in range(2):
+        found = sorted(tuple(r)[1:] for r in jobs.stream_heavy_rain(spark, landing, out, ckpt).collect())
+        assert found == [(datetime.date(2001, 1, 1), 510.0, 3), alone]

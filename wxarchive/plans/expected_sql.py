@@ -148,6 +148,18 @@ ALL_DAILY = _with([DAILY_TYPED], "SELECT * FROM daily_typed")
 
 STATION_CATALOG = _with(CATALOG_CTES, "SELECT * FROM catalog")
 
+# Distance of two ids' closest listings, where it is under 500 km.
+STATIONS_APART = f"""places AS (
+  SELECT DISTINCT id, latitude, longitude FROM stations_parsed
+  WHERE id IS NOT NULL AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
+),
+apart AS (
+  SELECT id, neighbour, min(km) AS km FROM (
+    SELECT a.id, b.id AS neighbour, {_cosines('a.latitude', 'a.longitude', 'b.latitude', 'b.longitude')} AS km
+    FROM places a JOIN places b ON a.id <> b.id
+  ) WHERE km < 500 GROUP BY id, neighbour
+)"""
+
 EXPECTED_SQL = {
     "parse_stations": _with([STATIONS_PARSED], "SELECT * FROM stations_parsed"),
     "parse_inventory": _with([INVENTORY_PARSED], "SELECT * FROM inventory_parsed"),
@@ -616,6 +628,79 @@ runs AS (
 SELECT id, min(obs_date) AS start_date, max(obs_date) AS end_date, CAST(count(*) AS INTEGER) AS num_days,
        max(most) AS peak_tmax, avg(above) AS mean_excess
 FROM runs GROUP BY id, run HAVING count(*) >= 3
+""",
+    ),
+    "complete_temperature_series": _with(
+        [DAILY_TYPED, STATIONS_PARSED, STATIONS_APART],
+        """
+, days AS (
+  SELECT id, obs_date, max(value) AS tmax FROM daily_typed
+  WHERE element = 'TMAX' AND obs_date IS NOT NULL AND value <> -9999 AND quality_flag IS NULL GROUP BY id, obs_date
+),
+normals AS (SELECT id, month(obs_date) AS month, avg(tmax) AS normal FROM days GROUP BY ALL),
+departures AS (SELECT d.id, obs_date, tmax - normal AS departure FROM days d JOIN normals n ON d.id = n.id AND month(obs_date) = n.month),
+nearest AS (
+  SELECT id, neighbour FROM apart SEMI JOIN days d ON d.id = apart.id WHERE neighbour IN (SELECT id FROM days)
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY km, neighbour) <= 10
+),
+calendar AS (
+  SELECT id, CAST(unnest(generate_series(min(obs_date), max(obs_date), INTERVAL 1 DAY)) AS DATE) AS obs_date FROM days GROUP BY id
+),
+missing AS (SELECT * FROM calendar ANTI JOIN days USING (id, obs_date)),
+met AS (
+  SELECT m.id, m.obs_date, avg(departure) AS departure, count(*) AS n
+  FROM missing m JOIN nearest ON m.id = nearest.id JOIN departures d ON d.id = neighbour AND d.obs_date = m.obs_date GROUP BY ALL
+)
+SELECT id, obs_date, tmax, false AS estimated, 0 AS num_neighbours FROM days
+UNION ALL
+SELECT m.id, m.obs_date, normal + coalesce(departure, 0), true, CAST(coalesce(n, 0) AS INTEGER)
+FROM missing m LEFT JOIN met ON m.id = met.id AND m.obs_date = met.obs_date
+LEFT JOIN normals ON m.id = normals.id AND month(m.obs_date) = normals.month
+""",
+    ),
+    "temperature_quality_review": _with(
+        [DAILY_TYPED, STATIONS_PARSED, STATIONS_APART],
+        """
+, distinct_readings AS (
+  SELECT DISTINCT id, element, obs_date, value FROM daily_typed
+  WHERE element IN ('TMAX', 'TMIN') AND obs_date IS NOT NULL AND value <> -9999
+),
+readings AS (
+  SELECT *, value - avg(value) OVER alike AS departure, stddev_samp(value) OVER alike AS deviation
+  FROM distinct_readings WINDOW alike AS (PARTITION BY id, element, month(obs_date))
+),
+days AS (
+  SELECT id, element, obs_date, CASE WHEN min(value) = max(value) THEN min(value) END AS value,
+         row_number() OVER (PARTITION BY id, element ORDER BY obs_date) AS nth
+  FROM readings GROUP BY id, element, obs_date
+),
+runs AS (SELECT *, nth - row_number() OVER (PARTITION BY id, element, value ORDER BY obs_date) AS run FROM days),
+reporting AS (SELECT DISTINCT id, element FROM readings),
+nearest AS (
+  SELECT a.id, r.element, a.neighbour FROM apart a JOIN reporting r ON r.id = a.neighbour SEMI JOIN reporting o ON o.id = a.id AND o.element = r.element
+  QUALIFY row_number() OVER (PARTITION BY a.id, r.element ORDER BY km, neighbour) <= 10
+)
+SELECT id, obs_date, element, value, 'outlier' AS reason FROM readings WHERE abs(departure) > 50 AND abs(departure) > 4 * deviation
+UNION ALL
+SELECT id, obs_date, element, value, 'frozen' FROM runs WHERE value IS NOT NULL
+QUALIFY count(*) OVER (PARTITION BY id, element, value, run) >= 20
+UNION ALL
+SELECT r.id, r.obs_date, r.element, r.value, 'neighbours'
+FROM readings r JOIN nearest n ON n.id = r.id AND n.element = r.element
+JOIN readings o ON o.id = n.neighbour AND o.element = r.element AND o.obs_date = r.obs_date
+GROUP BY ALL HAVING count(DISTINCT n.neighbour) >= 3 AND min(abs(r.departure - o.departure)) > 100
+""",
+    ),
+    "stream_heavy_rain_alerts": _with(
+        [DAILY_TYPED],
+        """
+, days AS (
+  SELECT id, obs_date, max(value) AS rain FROM daily_typed
+  WHERE element = 'PRCP' AND obs_date IS NOT NULL AND value <> -9999 AND quality_flag IS NULL GROUP BY id, obs_date
+)
+SELECT a.id, a.obs_date, sum(b.rain) AS rain_3d, CAST(count(*) AS INTEGER) AS days_observed
+FROM days a JOIN days b ON a.id = b.id AND b.obs_date BETWEEN a.obs_date - 2 AND a.obs_date
+GROUP BY ALL HAVING sum(b.rain) >= 500
 """,
     ),
     "station_growing_season": _with(

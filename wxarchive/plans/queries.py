@@ -21,6 +21,7 @@ from wxarchive.operators import estimates
 from wxarchive.operators import geo
 from wxarchive.operators import indices
 from wxarchive.operators import quality
+from wxarchive.operators import temperatures
 from wxarchive.plans.batch import run_archive_batch
 from wxarchive.schemas import CORE_ELEMENTS, DAILY_COLUMNS, DAILY_SCHEMA, PAIR_SCHEMA
 from wxarchive.session import materialise, run_dir
@@ -383,6 +384,20 @@ def station_temperature_trends(spark: SparkSession, root: str, min_years: int =
     return indices.temperature_trends(_daily(spark, root), min_years)
 
 
+def complete_temperature_series(spark: SparkSession, root: str) -> DataFrame:
+    arc = open_archive(spark, root)
+    return temperatures.complete_series(load_daily(arc), arc.stations)
+
+
+def temperature_quality_review(spark: SparkSession, root: str) -> DataFrame:
+    arc = open_archive(spark, root)
+    return temperatures.review_readings(load_daily(arc), arc.stations)
+
+
+def monthly_temperature_forecast(spark: SparkSession, root: str, min_months: int = 36) -> DataFrame:
+    return temperatures.monthly_forecast(_daily(spark, root), min_months)
+
+
 # Quality --------------------------------------------------------------------------------------
 
 

@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from wxarchive.functions.columns import country_code, obs_year
+from wxarchive.operators.climate import usable_readings
 from wxarchive.schemas import DAILY_COLUMNS, DAILY_RAW_SCHEMA, DAILY_SCHEMA, TEMPERATURE_ELEMENTS
 from wxarchive.sources.commits import commit, commits, fresh_name
 from wxarchive.sources.daily import type_daily
@@ -148,6 +149,38 @@ def stream_unpaired_days(
     return merged.where(F.col("first") & ~F.col("second")).select("id", "obs_date")
 
 
+# Heavy rain -----------------------------------------------------------------------------------
+
+DAILY_RAIN_SCHEMA = T.StructType(
+    [
+        T.StructField("id", T.StringType()),
+        T.StructField("obs_date", T.DateType()),
+        T.StructField("rain", T.DoubleType()),
+    ]
+)
+
+
+def stream_heavy_rain(
+    spark: SparkSession, landing: str, out: str, checkpoint: str, threshold: float = 500.0, files_per_trigger: int = 8
+) -> DataFrame:
+    """Station-days on which the rain of three days, that day the last, reaches `threshold` tenths of a millimetre.
+
+    Each micro-batch stores its station-days' greatest readings, and reading merges them. So a row
+    counts however many files later it arrives, and may correct or add alerts of neighbouring days; neither the
+    order of arrival nor a repeated batch changes them. `days_observed` counts the days with a reading.
+    """
+    rows = usable_readings(type_daily(read_landing_stream(spark, landing, files_per_trigger))).where(F.col("element") == "PRCP")
+
+    def wettest(batch: DataFrame) -> DataFrame:
+        return batch.groupBy("id", "obs_date").agg(F.max("value").alias("rain"))
+
+    run_available(rows.writeStream.outputMode("append").foreachBatch(_versioned_sink(out, wettest)), checkpoint)
+    days = committed_rows(spark, out, DAILY_RAIN_SCHEMA).groupBy("id", "obs_date").agg(F.max("rain").alias("rain"))
+    recent = Window.partitionBy("id").orderBy(F.unix_date("obs_date")).rangeBetween(-2, 0)
+    totals = days.select("id", "obs_date", F.sum("rain").over(recent).alias("rain_3d"), F.count("rain").over(recent).cast("int").alias("days_observed"))
+    return totals.where(F.col("rain_3d") >= threshold)
+
+
 # Country daily mean with a lateness limit -------------------------------------------------------
 
 DAILY_MEAN_SCHEMA = T.StructType(
