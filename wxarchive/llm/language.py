@@ -3,7 +3,8 @@
 For every page the posterior of a language is the product of
 - the likelihood of its main text under byte-trigram frequencies of labelled documents,
 - the likelihood of the declared markup language and of the address suffix, given the language,
-- the prior of its host, smoothed towards that of all pages.
+- the prior of its host, smoothed towards that of its site (`example.org` for `www.example.org`), which
+  in turn is smoothed towards that of all pages.
 The last three come from grouped counts over all pages, in which each page counts for the language
 that its text alone suggests. Smoothing lets rare hosts, suffixes and declarations fade into the
 general distribution.
@@ -36,6 +37,14 @@ def _trigrams(raw: np.ndarray) -> np.ndarray:
     return (joined * np.uint32(2654435761)) >> np.uint32(17)
 
 
+def _trigram_totals(raw: np.ndarray) -> np.ndarray:
+    """How often each trigram occurs in a text, counted in blocks so that long texts take no more memory."""
+    total = np.zeros(TRIGRAMS, np.int64)
+    for at in range(0, len(raw) - 2, BLOCK_BYTES):
+        total += np.bincount(_trigrams(raw[at : at + BLOCK_BYTES + 2]), minlength=TRIGRAMS)
+    return total
+
+
 def _count_trigrams(batches):
     totals: dict[str, np.ndarray] = {}
     for batch in batches:
@@ -43,8 +52,7 @@ def _count_trigrams(batches):
         raw, offsets = text_buffer(batch.column("text"))
         for name, first, last in zip(names, offsets[:-1], offsets[1:], strict=True):
             total = totals.setdefault(name, np.zeros(TRIGRAMS, np.int64))
-            for at in range(first, last, BLOCK_BYTES):
-                total += np.bincount(_trigrams(raw[at : min(last, at + BLOCK_BYTES + 2)]), minlength=TRIGRAMS) if last - at > 2 else 0
+            total += _trigram_totals(raw[first:last])
     for name, total in totals.items():
         found = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array([name] * len(found), pa.string()), pa.array(found), pa.array(total[found])], names=["lang", "trigram", "seen"])
@@ -70,9 +78,9 @@ def text_evidence(pages: DataFrame, frequencies: np.ndarray) -> DataFrame:
         for batch in batches:
             evidence = []
             for html in batch.column("html"):
-                raw = np.frombuffer(main_text(html.as_py()).encode(), np.uint8)
-                found = frequencies[:, _trigrams(raw)] if len(raw) > 2 else np.zeros((len(frequencies), 1))
-                evidence.append(found.mean(axis=1) * min(found.shape[1], MOST_TRIGRAMS) * TEXT_WEIGHT)
+                seen = _trigram_totals(np.frombuffer(main_text(html.as_py()).encode(), np.uint8))
+                found, whole = np.flatnonzero(seen), max(1, seen.sum())
+                evidence.append(frequencies[:, found] @ (seen[found] / whole) * min(whole, MOST_TRIGRAMS) * TEXT_WEIGHT)
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("page_id", "url", "declared")), pa.array(evidence, pa.list_(pa.float64()))], names=["page_id", "url", "declared", "evidence"])
 
     declared = F.lower(F.regexp_extract("html", r"(?i)<html\b[^>]*?\blang\s*=\s*[\"']?([a-z]{2,3})", 1))
@@ -95,13 +103,24 @@ def _tally(languages: list[str]) -> list[Column]:
 
 
 def _host_priors(pages: DataFrame, languages: list[str]) -> DataFrame:
-    """Log prior of each language per host, smoothed towards all pages: `host, host_log`."""
-    totals = pages.agg(*_tally(languages)).first()
-    whole = sum(float(t or 0) for t in totals) + len(languages)
-    general = [(float(t or 0) + 1) / whole for t in totals]
-    counts = pages.groupBy("host").agg(F.count("best").alias("all"), F.array(*_tally(languages)).alias("seen"))
-    logs = [F.log((F.col("seen")[i] + HOST_PSEUDO_PAGES * general[i]) / (F.col("all") + HOST_PSEUDO_PAGES)) for i in range(len(languages))]
-    return counts.select("host", F.array(*logs).alias("host_log"))
+    """Log prior of each language per host, smoothed towards its site and that towards all pages: `host, host_log`.
+
+    A site is the last two parts of a host name. A host that is its own site has the site's prior, so no page counts twice.
+    """
+    hosts = stored(pages.groupBy("host").agg(F.count("best").alias("all"), F.array(*_tally(languages)).alias("seen")), "host-counts")
+    each = range(len(languages))
+    sums = F.array(*(F.coalesce(F.sum(F.col("seen")[i]), F.lit(0.0)) for i in each))
+    general = hosts.agg(sums.alias("seen")).first()["seen"]
+    general = F.array(*(F.lit((seen + 1) / (sum(general) + len(languages))) for seen in general))
+
+    def smoothed(towards: Column) -> Column:
+        share = F.zip_with("seen", towards, lambda seen, prior: seen + HOST_PSEUDO_PAGES * prior)
+        return F.transform(share, lambda pages: pages / (F.col("all") + HOST_PSEUDO_PAGES))
+
+    site = F.substring_index("host", ".", -2).alias("site")
+    sites = hosts.groupBy(site).agg(F.sum("all").alias("all"), sums.alias("seen")).select("site", smoothed(general).alias("site_prior"))
+    prior = F.when(F.col("host") == F.col("site"), F.col("site_prior")).otherwise(smoothed(F.col("site_prior")))
+    return hosts.withColumn("site", site).join(sites, "site").select("host", F.transform(prior, lambda share: F.log(share)).alias("host_log"))
 
 
 def identify_languages(pages: DataFrame, docs: DataFrame) -> DataFrame:
