@@ -11,7 +11,7 @@ import pytest
 
 from wxarchive.llm.components import connected_components
 from wxarchive.llm.exact_dedup import exact_duplicates, merge_runs
-from wxarchive.llm.near_dedup import _links_in_block, near_duplicates
+from wxarchive.llm.near_dedup import BLOCK_DOCS, _comparisons, _links_in_block, near_duplicates
 from wxarchive.llm.words import hash_words, text_buffer
 
 
@@ -92,6 +92,27 @@ def test_links_in_block_skip_connected_pairs_and_keep_sides_apart():
     assert _links_in_block(ids, np.array([0, 1, 1, 0]), components, sketches, tokens, 85) == [(0, 2)]
 
 
+@pytest.mark.parametrize("strays", [1, 700])
+def test_only_strays_of_a_bucket_are_compared(spark, strays):
+    # Bucket 1 holds 3000 connected documents and some strays, of which the first two belong together; bucket 2 is connected.
+    kind = "case when id < 3000 or bucket = 2 then 0 when id = 3001 then 3000 else id end"
+    placed = spark.range(3000 + strays).selectExpr("id doc_id", "id", "array(0L) sketch", "explode(array(1L, 2L)) bucket").selectExpr("doc_id", f"{kind} component", "sketch", "bucket")
+    cells: dict[tuple[int, int], list] = {}
+    rows = _comparisons(placed).collect()
+    for r in rows:
+        assert r.bucket == 1
+        cells.setdefault((r.low, r.high), []).append((r.doc_id, r.side))
+    stray_blocks, main_blocks = -(-strays // BLOCK_DOCS), -(-3000 // BLOCK_DOCS)
+    assert len(rows) == 3000 * stray_blocks + strays * (stray_blocks + main_blocks)
+    met = np.zeros((3000 + strays,) * 2, int)
+    for (low, high), members in cells.items():
+        sides = [np.array([doc for doc, side in members if side == k], int) for k in (0, 1)]
+        pairs = np.ix_(sides[0], sides[0] if low == high else sides[1])
+        met[pairs] += 1
+    met = np.maximum(met, met.T)
+    assert (met[3000:] == 1).all() and (met[:3000, :3000] == 0).all()
+
+
 @pytest.mark.parametrize("links", [[], [(i, i + 1) for i in range(40)], [(0, i) for i in range(1, 30)] + [(50, 60), (60, 55)]])
 def test_components(spark, links):
     frame = spark.createDataFrame(links, "a long, b long")

@@ -8,8 +8,8 @@ two bitmaps' XOR. Only pairs that pass the sketch are compared on their full set
 Groups of thousands of near copies meet in the same buckets, and nearly all of their pairs would
 only repeat what is known. So the work goes in two steps. First every document of a bucket is
 compared with the bucket's hub, the document that most others meet; this already connects almost
-every group. Then only documents of one bucket that are still unconnected are compared with each
-other, in blocks of bounded size whose tasks report links, not pairs. No pair that shares a bucket
+every group. Then only documents of one bucket that are still unconnected are compared: those outside the
+bucket's largest component with all others, in blocks of bounded size whose tasks report links, not pairs. No pair that shares a bucket
 is left out.
 """
 
@@ -184,6 +184,28 @@ def _compare_blocks(percent: int):
     return compare
 
 
+def _comparisons(placed: DataFrame) -> DataFrame:
+    """Deal the members of buckets with several components to blocks that meet: `low, high`, and their `side` there.
+
+    Members of a bucket's largest component need not meet each other, only the strays outside it. So a
+    member is copied once per block of strays, and only strays are also copied once per block of that component.
+    """
+    sizes = placed.groupBy("bucket", "component").agg(F.count("doc_id").alias("size"))
+    largest = sizes.groupBy("bucket").agg(F.max(F.struct("size", "component")).alias("main"), F.sum("size").alias("all"))
+    open_buckets = largest.where(F.col("main.size") < F.col("all")).select(
+        "bucket",
+        F.col("main.component").alias("main"),
+        F.ceil((F.col("all") - F.col("main.size")) / BLOCK_DOCS).cast("int").alias("stray_blocks"),
+        F.ceil(F.col("main.size") / BLOCK_DOCS).cast("int").alias("main_blocks"),
+    )
+    stray, draw = F.col("component") != F.col("main"), F.xxhash64("doc_id")
+    own = F.when(stray, F.pmod(draw, "stray_blocks")).otherwise(F.col("stray_blocks") + F.pmod(draw, "main_blocks")).cast("int")
+    last = F.col("stray_blocks") + F.when(stray, F.col("main_blocks")).otherwise(0) - 1
+    met = placed.join(stored(open_buckets, "open-buckets"), "bucket").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), last)))
+    # A block that meets itself has one side only; there `side` is 0 for all members.
+    return met.select("doc_id", "component", "sketch", "bucket", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), (F.col("own") > F.col("other")).cast("int").alias("side"))
+
+
 def _unconnected_links(members: DataFrame, sets: DataFrame, components: DataFrame, percent: int) -> DataFrame:
     """Links between documents of one bucket that lie in different components so far.
 
@@ -192,18 +214,7 @@ def _unconnected_links(members: DataFrame, sets: DataFrame, components: DataFram
     members = members.where("members > 2")
     known = components.select(F.col("node").alias("doc_id"), "component")
     placed = stored(members.join(known, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id")), "bucket-components")
-    open_buckets = placed.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least <> most").select("bucket")
-    # A member joins one comparison with every block of its bucket, its own included.
-    blocks = F.ceil(F.col("members") / BLOCK_DOCS).cast("int")
-    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    rows = (
-        placed.join(stored(open_buckets, "open-buckets"), "bucket")
-        .withColumn("blocks", blocks)
-        .withColumn("own", own)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("doc_id", "component", "sketch", "bucket", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), (F.col("own") > F.col("other")).cast("int").alias("side"))
-    )
-    # Equal blocks have one side only; there `side` is 0 for all members.
+    rows = _comparisons(placed)
     full = rows.join(sets, "doc_id").repartition("bucket", "low", "high").sortWithinPartitions("bucket", "low", "high")
     return full.mapInArrow(_compare_blocks(percent), "a long, b long").distinct()
 
