@@ -39,6 +39,13 @@ def test_ingest_resumes_without_gaps_or_copies(spark, arc, tmp_path):
     assert_same_rows(final.collect(), load_daily(arc).collect(), "ingest")
 
 
+def test_many_small_files_make_one_batch(spark, arc, tmp_path):
+    landing, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    land(arc.daily, landing, YEARS[:12])
+    jobs.stream_station_activity(spark, landing, out, ckpt)
+    assert jobs.commits(spark, f"{out}/log").count() == 1
+
+
 def test_rainfall_stream_equals_batch(spark, arc, tmp_path):
     landing, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
     land(arc.daily, landing, YEARS[:15])

@@ -25,11 +25,19 @@ from wxarchive.sources.commits import commit, commits, fresh_name
 from wxarchive.sources.daily import type_daily
 
 
-def read_landing_stream(spark: SparkSession, landing: str, files_per_trigger: int = 8) -> DataFrame:
-    """Raw daily rows as a stream, oldest files first; `file_year` comes from the folder name."""
+# A micro-batch takes files up to this size in all. Each batch has a fixed cost, however few rows it holds.
+BATCH_BYTES = 1 << 30
+
+
+def read_landing_stream(spark: SparkSession, landing: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Raw daily rows as a stream, oldest files first; `file_year` comes from the folder name.
+
+    Micro-batches hold `files_per_trigger` files if given, else files of `BATCH_BYTES`, be they few or many.
+    """
+    limit = ("maxFilesPerTrigger", int(files_per_trigger)) if files_per_trigger else ("maxBytesPerTrigger", BATCH_BYTES)
     return (
         spark.readStream.schema(DAILY_RAW_SCHEMA)
-        .option("maxFilesPerTrigger", int(files_per_trigger))
+        .option(*limit)
         .option("latestFirst", "false")
         .parquet(landing)
         .select(*DAILY_COLUMNS)
@@ -87,7 +95,7 @@ def latest_versions(spark: SparkSession, path: str, keys, schema: T.StructType)
 # Ingest ---------------------------------------------------------------------------------------
 
 
-def ingest_daily(spark: SparkSession, landing: str, table: str, checkpoint: str, files_per_trigger: int = 8) -> DataFrame:
+def ingest_daily(spark: SparkSession, landing: str, table: str, checkpoint: str, files_per_trigger: int | None = None) -> DataFrame:
     """Append every landed row, typed, to `table` exactly once; returns the table."""
     typed = type_daily(read_landing_stream(spark, landing, files_per_trigger))
     run_available(typed.writeStream.format("parquet").option("path", table).outputMode("append"), checkpoint)
@@ -105,7 +113,7 @@ RAINFALL_SCHEMA = T.StructType(
 )
 
 
-def stream_rainfall_by_country_year(spark: SparkSession, landing: str, out: str, checkpoint: str, files_per_trigger: int = 8) -> DataFrame:
+def stream_rainfall_by_country_year(spark: SparkSession, landing: str, out: str, checkpoint: str, files_per_trigger: int | None = None) -> DataFrame:
     """Mean PRCP per country and year, kept current as files land; late rows join their own year."""
     rows = type_daily(read_landing_stream(spark, landing, files_per_trigger))
     prcp = rows.where((F.col("element") == "PRCP") & F.col("obs_date").isNotNull())
@@ -129,7 +137,7 @@ UNPAIRED_FLAGS_SCHEMA = T.StructType(
 
 
 def stream_unpaired_days(
-    spark: SparkSession, landing: str, out: str, checkpoint: str, has: str = "TMIN", lacks: str = "TMAX", files_per_trigger: int = 8
+    spark: SparkSession, landing: str, out: str, checkpoint: str, has: str = "TMIN", lacks: str = "TMAX", files_per_trigger: int | None = None
 ) -> DataFrame:
     """Station-days with a `has` row and no `lacks` row so far; a later `lacks` row removes the day.
 
@@ -161,7 +169,7 @@ DAILY_RAIN_SCHEMA = T.StructType(
 
 
 def stream_heavy_rain(
-    spark: SparkSession, landing: str, out: str, checkpoint: str, threshold: float = 500.0, files_per_trigger: int = 8
+    spark: SparkSession, landing: str, out: str, checkpoint: str, threshold: float = 500.0, files_per_trigger: int | None = None
 ) -> DataFrame:
     """Station-days on which the rain of three days, that day the last, reaches `threshold` tenths of a millimetre.
 
@@ -205,7 +213,7 @@ def stream_country_daily_mean(
     checkpoint: str,
     code: str = "NZ",
     max_delay_years: int = 1,
-    files_per_trigger: int = 8,
+    files_per_trigger: int | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """One country's daily TMAX/TMIN means over accepted rows, and the dropped late rows.
 
@@ -238,7 +246,7 @@ ACTIVITY_STATE_SCHEMA = T.StructType(
 
 
 def stream_station_activity(
-    spark: SparkSession, landing: str, out: str, checkpoint: str, silent_after_days: int = 365, files_per_trigger: int = 8
+    spark: SparkSession, landing: str, out: str, checkpoint: str, silent_after_days: int = 365, files_per_trigger: int | None = None
 ) -> DataFrame:
     """Per station: first and last observed day, rows seen, and whether it has gone silent.
 
