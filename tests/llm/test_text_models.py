@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 
 from wxarchive.llm.chat import render_conversations
-from wxarchive.llm.decontamination import common_subsequence, find_leaks
+from wxarchive.llm.decontamination import common_subsequence, find_leaks, latent_basis, load_items, word_codes
 from wxarchive.llm import language
 from wxarchive.llm.language import identify_languages
 from wxarchive.llm.main_text import extract_main_text, main_text, minimum_cut
@@ -108,6 +108,16 @@ def test_leaks_are_found_also_when_reworded(spark, documents):
     assert find_leaks(documents([]), benchmark).collect() == []
 
 
+def test_all_documents_shape_the_latent_space(spark):
+    """Which ids the documents have must not matter, however many there are."""
+    vocabulary = [f"w{i}" for i in range(90)]
+    items = load_items(spark.createDataFrame([(0, " ".join(vocabulary))], "item_id long, text string"))
+    word = "concat('w', pmod(xxhash64(id, {}), 40 + pmod(id, 50)))"
+    texts = spark.range(40_000).selectExpr("id as doc_id", "concat_ws(' ', " + ", ".join(word.format(k) for k in range(12)) + ") as text")
+    one, other = (latent_basis(word_codes(docs), items, np.ones(1 << 16, np.float32), rank=4) for docs in (texts, texts.selectExpr("doc_id + 7 as doc_id", "text")))
+    assert np.abs(one @ one.T - other @ other.T).max() < 1e-3
+
+
 @pytest.mark.parametrize(("size", "leaked"), [(600, 300), (600, 600), (3, 1), (3, 3), (1, 1)])
 def test_leaks_are_found_in_many_documents_and_in_small_tables(spark, documents, size, leaked):
     draw = random.Random(5)

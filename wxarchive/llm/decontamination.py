@@ -1,9 +1,9 @@
 """Benchmark passages inside documents, found by latent semantic retrieval.
 
 Documents and benchmark items are compared as passages of TF-IDF weighted words in a latent space
-of `RANK` dimensions. A randomised singular value decomposition finds that space: partitions of a
-bounded sample of passages multiply their part of the matrix with a few random directions, twice,
-and the summed products give the main directions. Every passage of every document is then searched
+of `RANK` dimensions. A randomised singular value decomposition finds that space: the passages of all
+documents multiply their part of the matrix with a few random directions, twice, and the summed
+products give the main directions. Every passage of every document is then searched
 for items by cosine, long items piece by piece. Close candidates are checked word by word: the
 longest common subsequence with the whole item must cover most of it, and half of its answer words,
 its rarest, must occur in it. So passages with a few words changed, dropped or added are found, and
@@ -22,14 +22,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wxarchive.llm.storage import stored
+from wxarchive.llm.sums import add_up
 from wxarchive.llm.words import LETTERS, word_blocks
 
 CODES = 1 << 16
 STEP = 8  # words per step between passages
 WINDOWS = (2, 4, 8)  # passage lengths in steps; an item's piece is searched with the one nearest to its length
 RANK = 64
-SAMPLED_DOCS = 20_000
-SAMPLE_PARTS = 8
 LEAST_RARITY = 1 / 3  # an item's words are common when their root mean square is below this part of the rarest word's
 ITEM_SHARE = 10.0
 NEAR = 0.5  # least cosine of a candidate
@@ -37,7 +36,7 @@ LATENT_NEAR = 0.45  # the same in the latent space, relative to that of the item
 ANSWER_PART = 3  # one in so many of an item's distinct words, the rarest, are its answer words
 GROUP_ITEMS = 100_000  # items searched at once; more are searched in groups
 # Bounds of the matrices held at a time, so that neither long texts nor many items need more memory.
-BLOCK_WORDS, BLOCK_STEPS, BLOCK_ITEMS = 1 << 16, 1 << 13, 1 << 10
+BLOCK_PASSAGES, BLOCK_STEPS, BLOCK_ITEMS = 1 << 7, 1 << 13, 1 << 10
 
 
 def _encode(batches):
@@ -154,60 +153,52 @@ def search_weights(rarity: np.ndarray, items: Items) -> np.ndarray:
 def latent_basis(coded: DataFrame, items: Items, weights: np.ndarray, rank: int = RANK, seed: int = 11) -> np.ndarray:
     """Main directions of the passages' TF-IDF matrix over the items' words: words x rank, orthonormal.
 
-    Fitted on the items and on the passages of about SAMPLED_DOCS documents, drawn by a hash of the
-    id. Together the items weigh ITEM_SHARE times as much as the sample, so that they stay distinct.
+    Fitted on the items and on the passages of all documents. Together the items weigh ITEM_SHARE
+    times as much as the documents, so that they stay distinct.
     """
     terms = int(items.place.max()) + 1
     rank = min(rank, terms)
-    share = min(1.0, SAMPLED_DOCS / max(1, coded.count()))
-    drawn = coded.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
-    sample = stored(drawn.select("codes").repartition(SAMPLE_PARTS), "latent-sample")
     own = np.concatenate(items.codes), np.cumsum([0, *map(len, items.codes)])
+    directions = np.random.default_rng(seed).standard_normal((terms, rank)).astype(np.float32)
+    for _ in range(2):
+        directions = np.linalg.qr(_product(coded, own, weights, items.place, directions))[0].astype(np.float32)
+    return directions
 
-    def product(directions: np.ndarray) -> np.ndarray:
-        """The matrix's transpose times the matrix times `directions`."""
 
-        def multiply(batches):
-            total, passages = np.zeros_like(directions), 0
-            for batch in batches:
-                part, count = _gram(*_codes_of(batch), weights, items.place, directions)
-                total, passages = total + part, passages + count
-            yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary()), pa.array([passages])], names=["part", "passages"])
+def _product(coded: DataFrame, own, weights: np.ndarray, place: np.ndarray, directions: np.ndarray) -> np.ndarray:
+    """The matrix's transpose times the matrix times `directions`, over all documents and the items' `own` words."""
 
-        parts = sample.mapInArrow(multiply, "part binary, passages long").collect()  # SAMPLE_PARTS rows of fixed size
-        total, count = _gram(*own, weights, items.place, directions)
-        total *= ITEM_SHARE * max(1, sum(p.passages for p in parts)) / max(1, count)
-        return total + sum(np.frombuffer(p.part, np.float32).reshape(total.shape) for p in parts)
+    def multiply(batch):
+        return _gram(*_codes_of(batch), weights, place, directions)
 
-    directions = np.random.default_rng(seed).standard_normal((terms, rank)).astype(np.float32)
-    for _ in range(2):
-        directions = np.linalg.qr(product(directions))[0].astype(np.float32)
-    return directions
+    # The last row holds the number of passages.
+    documents = add_up(coded.select("codes"), multiply, np.zeros((len(directions) + 1, directions.shape[1]), np.float32))
+    benchmark = _gram(*own, weights, place, directions)
+    return documents[:-1] + benchmark[:-1] * (ITEM_SHARE * max(1, documents[-1, 0]) / max(1, benchmark[-1, 0]))
 
 
-def _gram(codes, bounds, weights, place, directions) -> tuple[np.ndarray, int]:
-    """Sum over passages of four steps, scaled to length one, of (passage) x (passage times directions); their number."""
-    out = np.zeros_like(directions)
+def _gram(codes, bounds, weights, place, directions) -> np.ndarray:
+    """Sum over passages of four steps, scaled to length one, of (passage) x (passage times directions); below it, their number."""
+    out = np.zeros((len(directions) + 1, directions.shape[1]), np.float32)
     keep = np.flatnonzero((place[codes] >= 0) & (weights[codes] > 0))
     if not len(keep):
-        return out, 0
+        return out
     size = np.diff(bounds)
     own = -(-size // (4 * STEP))
     owner = np.repeat(np.arange(len(size)), size)[keep]
-    keys = np.unique(((np.cumsum(own) - own)[owner] + (keep - bounds[owner]) // (4 * STEP)) * CODES + codes[keep])
-    firsts = np.flatnonzero(np.append(True, np.diff(keys // CODES) > 0))
-    # Whole passages of about BLOCK_WORDS words at a time; a passage has few words.
-    edges = np.append(firsts[np.unique(firsts // BLOCK_WORDS, return_index=True)[1]], len(keys))
+    passage = (np.cumsum(own) - own)[owner] + (keep - bounds[owner]) // (4 * STEP)
+    fresh = np.append(True, passage[1:] != passage[:-1])
+    nth, starts = np.cumsum(fresh) - 1, np.flatnonzero(fresh)
+    edges = np.append(starts[::BLOCK_PASSAGES], len(keep))
     for begin, end in zip(edges[:-1], edges[1:], strict=True):
-        passage, code = keys[begin:end] // CODES, keys[begin:end] % CODES
-        cuts = np.flatnonzero(np.append(True, passage[1:] != passage[:-1]))
-        each = np.repeat(np.arange(len(cuts)), np.diff(np.append(cuts, len(code))))
-        weight = weights[code] / np.sqrt(np.add.reduceat(weights[code] ** 2, cuts))[each]
-        projected = np.add.reduceat(directions[place[code]] * weight[:, None], cuts, axis=0)
-        order = np.argsort(code, kind="stable")
-        starts = np.flatnonzero(np.append(True, np.diff(code[order]) > 0))
-        out[place[code[order][starts]]] += np.add.reduceat((projected[each] * weight[:, None])[order], starts, axis=0)
-    return out, len(firsts)
+        code = codes[keep[begin:end]]
+        columns, column = np.unique(place[code], return_inverse=True)
+        matrix = np.zeros((nth[end - 1] - nth[begin] + 1, len(columns)), np.float32)
+        matrix[nth[begin:end] - nth[begin], column] = weights[code]  # a repeated word counts once
+        matrix /= np.sqrt((matrix**2).sum(axis=1, keepdims=True))
+        out[columns] += matrix.T @ (matrix @ directions[columns])
+    out[-1] = len(starts)
+    return out
 
 
 def common_subsequence(words: list[int], positions: dict[int, int], length: int) -> int:
