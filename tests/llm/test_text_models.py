@@ -9,6 +9,7 @@ import time
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from wxarchive.llm.chat import render_conversations
@@ -16,7 +17,7 @@ from wxarchive.llm.decontamination import common_subsequence, find_leaks, latent
 from wxarchive.llm import language
 from wxarchive.llm.language import identify_languages
 from wxarchive.llm.main_text import extract_main_text, main_text, minimum_cut
-from wxarchive.llm.quality import keep_good, score_quality, train_quality
+from wxarchive.llm.quality import RIDGE, keep_good, score_quality, text_features, train_quality
 
 LONG = "This is a paragraph of the story that is long enough for anybody to take it for content, no matter how they look at it."
 PAGE = f"""<!doctype html><html><head><title>T</title><style>p{{}}</style></head><body class="has-comments">
@@ -75,6 +76,24 @@ def test_quality_ranks_held_out_texts(spark, documents):
     assert kept.columns == docs.columns and kept.count() == sum(r.predicted for r in found)
 
 
+def test_quality_learns_from_every_pair(spark, documents):
+    """Made-up texts of two overlapping kinds: no pair of a good and a poor one may be left out."""
+    draw = random.Random(4)
+    texts = [" ".join(w + "$" * (draw.random() < (0.5 if i % 3 else 0.3)) for w in words(draw, draw.randrange(3, 40))) for i in range(900)]
+    labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(900)], "doc_id long, quality int")
+    model = train_quality(documents(list(enumerate(texts))), labels)
+    used = [i for i in range(900) if zlib.crc32(str(i).encode()) % 5]
+    features = text_features(pa.array([texts[i] for i in used]))
+    good = np.array([i % 3 == 0 for i in used])
+    assert model.mean == pytest.approx(features.mean(axis=0))
+    z = (features - model.mean) / model.scale
+    gap = (z[good][:, None] - z[~good][None]).reshape(-1, z.shape[1])
+    slope = gap.T @ (1 / (1 + np.exp(-gap @ model.weights)) - 1) / len(gap) + RIDGE * model.weights
+    assert np.abs(slope).max() < 1e-4
+    above = z @ model.weights - model.divide
+    assert (above < -1e-9).sum() <= (~good).sum() <= (above < 1e-9).sum()
+
+
 def test_quality_without_labels_accepts_all(spark, documents):
     docs = documents([(1, "a"), (2, None)])
     none = spark.createDataFrame([], "doc_id long, quality int")

@@ -1,9 +1,11 @@
 """Text quality by Bradley-Terry ranking.
 
 The model gives every text a worth such that the chance of one text being the better of two is the
-logistic function of their difference in worth. It is learned from pairs of a good and a poor text
-by logistic loss on the differences of their features. A quantile of the learned worths divides the
-classes; scores are scaled so that this quantile has the score `THRESHOLD`.
+logistic function of their difference in worth. It is learned from all pairs of a good and a poor
+text by logistic loss on the differences of their features. Pairs are never listed: texts of nearly the
+same worth lose or win alike, so each step sums the features of every class in narrow bins of worth and
+compares the bins. A quantile of the learned worths divides the classes; scores are scaled so that this
+quantile has the score `THRESHOLD`.
 """
 
 from __future__ import annotations
@@ -15,10 +17,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wxarchive.llm.storage import stored
+from wxarchive.llm.sums import add_up
 from wxarchive.llm.words import BLOCK_BYTES, distinct, hash_words, text_buffer
 
 THRESHOLD = 0.3
-PAIRS = 100_000
+BINS = 512  # of worth
 RIDGE = 1e-3
 
 _UPPER, _LOWER, _DIGIT, _STOP, _SYMBOL, _SPACE, _OTHER = range(7)
@@ -90,48 +94,95 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(self.slope * (worth - self.divide) + offset, -50, 50)))
 
 
-def fit_ranking(features: np.ndarray, good: np.ndarray, seed: int = 7) -> QualityModel:
-    """Learn from labelled rows; with one class only, every text scores just above the threshold."""
-    mean, scale = (features.mean(axis=0), features.std(axis=0) + 1e-6) if len(features) else (np.zeros(len(FEATURES)), np.ones(len(FEATURES)))
-    better, worse = np.flatnonzero(good), np.flatnonzero(~good)
-    if not len(better) or not len(worse):
-        return QualityModel(mean, scale, np.zeros(len(mean)), -1e-6, 1.0)
-    z = (features - mean) / scale
-    draw = np.random.default_rng(seed)
-    gap = z[draw.choice(better, PAIRS)] - z[draw.choice(worse, PAIRS)]
-    weights = np.zeros(z.shape[1])
-    for _ in range(25):  # Newton steps on the mean logistic loss of the differences
-        won = 1 / (1 + np.exp(-np.clip(gap @ weights, -50, 50)))
-        slope = gap.T @ (won - 1) / PAIRS + RIDGE * weights
-        curve = (gap * (won * (1 - won))[:, None]).T @ gap / PAIRS + RIDGE * np.eye(len(weights))
-        step = np.linalg.solve(curve, slope)
-        weights -= step
+def _features_of(batch: pa.RecordBatch) -> np.ndarray:
+    return batch.column("features").flatten().to_numpy().reshape(len(batch), len(FEATURES))
+
+
+def fit_ranking(rows: DataFrame) -> QualityModel:
+    """Learn from all `rows` (`good, features`); with one class only, every text scores just above the threshold."""
+    size = len(FEATURES)
+
+    def moments(batch):
+        values, good = _features_of(batch), batch.column("good").to_numpy(zero_copy_only=False)
+        return np.stack([np.append([good.sum()], values.sum(axis=0)), np.append([len(good)], (values**2).sum(axis=0))])
+
+    (better, *total), (count, *squares) = add_up(rows, moments, np.zeros((2, 1 + size)))
+    mean = np.array(total) / max(1, count)
+    scale = np.sqrt(np.maximum(np.array(squares) / max(1, count) - mean**2, 0)) + 1e-6 if count else np.ones(size)
+    if not 0 < better < count:
+        return QualityModel(mean, scale, np.zeros(size), -1e-6, 1.0)
+    weights = np.zeros(size)
+    for _ in range(25):  # Newton steps on the mean logistic loss of all pairs
+        slope, curve = _pair_loss(_worth_bins(rows, mean, scale, weights), weights)
+        step = np.linalg.solve(curve + RIDGE * np.eye(size), slope + RIDGE * weights)
+        weights = weights - step
         if np.abs(step).max() < 1e-6:
             break
-    worth = z @ weights
-    divide = float(np.quantile(worth, len(worse) / len(worth), method="midpoint"))
-    spread = float(np.std(worth)) or 1.0
-    return QualityModel(mean, scale, weights, divide, 4.0 / spread)
+
+    def worth(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array((_features_of(batch) - mean) / scale @ weights)], names=["worth"])
+
+    # The worths next to the border between as many texts as there are poor ones and the others.
+    border = [(count - better + side) / count for side in (-0.5, 0.5)]
+    found = rows.mapInArrow(worth, "worth double").agg(F.percentile_approx("worth", border, 100_000).alias("sides"), F.stddev_pop("worth").alias("spread")).first()
+    return QualityModel(mean, scale, weights, sum(found["sides"]) / 2, 4.0 / (found["spread"] or 1.0))
+
+
+def _worth_bins(rows: DataFrame, mean: np.ndarray, scale: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Sums over the texts of each class (poor, good) and bin of worth: number, features, products of two features."""
+    size = len(weights)
+
+    def sums(batch):
+        z = (_features_of(batch) - mean) / scale
+        # The logistic function squeezes the endless range of worths into BINS.
+        bins = np.minimum((BINS / (1 + np.exp(-np.clip(z @ weights, -50, 50) / 4))).astype(np.int64), BINS - 1)
+        key = bins + BINS * batch.column("good").to_numpy(zero_copy_only=False)
+        order = np.argsort(key, kind="stable")
+        z, key = z[order], key[order]
+        starts = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
+        out = np.zeros((2 * BINS, 1 + size + size * size))
+        if len(key):
+            terms = np.hstack([np.ones((len(z), 1)), z, (z[:, :, None] * z[:, None, :]).reshape(len(z), -1)])
+            out[key[starts]] = np.add.reduceat(terms, starts, axis=0)
+        return out
+
+    return add_up(rows, sums, np.zeros((2 * BINS, 1 + size + size * size)))
+
+
+def _pair_loss(bins: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and second derivative of the mean logistic loss over all pairs of a good and a poor text."""
+    size = len(weights)
+    (n_poor, poor, poor_squares), (n_good, good, good_squares) = (
+        (part[:, 0], part[:, 1 : 1 + size], part[:, 1 + size :]) for part in (half[half[:, 0] > 0] for half in (bins[:BINS], bins[BINS:]))
+    )
+    gap = (good @ weights / n_good)[:, None] - (poor @ weights / n_poor)[None, :]
+    won = 1 / (1 + np.exp(-np.clip(gap, -50, 50)))
+    lost, unsure, pairs = won - 1, won * (1 - won), n_good.sum() * n_poor.sum()
+    slope = (lost @ n_poor @ good - n_good @ lost @ poor) / pairs
+    mixed = good.T @ unsure @ poor
+    curve = (unsure @ n_poor @ good_squares + n_good @ unsure @ poor_squares).reshape(size, size) - mixed - mixed.T
+    return slope, curve / pairs
 
 
-def train_quality(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000) -> QualityModel:
-    """Fit on at most `max_labelled` labelled rows of `docs`, drawn by a hash of their ids.
+def train_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
+    """Fit on all labelled rows of `docs`.
 
     Rows whose CRC-32 of the id as text is divisible by 5 are held out and never used.
     """
-    usable = labels.where("quality is not null and crc32(cast(doc_id as string)) % 5 <> 0").select("doc_id", (F.col("quality") == 1).alias("good"))
-    chosen = usable.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled)
+    usable = F.crc32(F.col("doc_id").cast("string")) % 5 != 0
+    marked = labels.where(usable & F.col("quality").isNotNull()).select("doc_id", (F.col("quality") == 1).alias("good"))
 
     def features(batches):
         for batch in batches:
-            values = text_features(batch.column("text"))
-            yield pa.RecordBatch.from_arrays([batch.column("good"), pa.array(list(values), pa.list_(pa.float64()))], names=["good", "features"])
-
-    # At most `max_labelled` ids, so the broadcast is bounded.
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("good", "text")
-    learned = rows.mapInArrow(features, "good boolean, features array<double>").toPandas()
-    values = np.stack(learned["features"].to_list()) if len(learned) else np.zeros((0, len(FEATURES)))
-    return fit_ranking(values, learned["good"].to_numpy(dtype=bool))
+            values = pa.array(text_features(batch.column("text")).ravel())
+            ends = pa.array(np.arange(len(batch) + 1, dtype=np.int32) * len(FEATURES))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.ListArray.from_arrays(ends, values)], names=["doc_id", "features"])
+
+    # Features are small beside the texts, so they are what meets the labels.
+    rows = docs.where(usable).select("doc_id", "text")
+    known = rows.mapInArrow(features, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, features array<double>")
+    return fit_ranking(stored(known.join(marked, "doc_id").select("good", "features"), "quality-features"))
 
 
 def score_quality(docs: DataFrame, model: QualityModel, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
