@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import datetime
 import math
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from wxarchive.functions.columns import days_in_year, parse_obs_date
 from wxarchive.functions.geo import cosines_distance_km, haversine_distance_km
+from wxarchive.operators.observations import late_arriving_rows
+from wxarchive.sources.daily import type_daily
 
 # (text, expected date) including impossible days, wrong lengths, dashes, signs and spaces.
 DATE_CASES = [
@@ -43,6 +46,24 @@ def test_parse_obs_date(spark):
     assert got == [d for _, d in DATE_CASES]
 
 
+def test_parse_obs_date_takes_eight_digits_only(spark):
+    texts = ["101.0000", "2017011 ", " 2017011", "201701T1", "2017011T", "+2017011", "2017 1 1", "2017-1-1", "201701\t1", "２０１７0101"]
+    df = spark.createDataFrame([(t,) for t in texts], "obs_date string")
+    assert df.where(parse_obs_date("obs_date").isNotNull()).count() == 0
+
+
+def test_code_that_filters_and_groups_by_dates_is_compiled(spark, tables_root, capsys):
+    """The JVM interprets methods of more than 8000 bytes, which makes each row many times dearer."""
+    daily = type_daily(spark.read.parquet(f"{tables_root}/sf0.001/daily.parquet"))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        late_arriving_rows(daily).explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
+
+
 def test_parse_obs_date_agrees_with_pattern(spark):
     df = spark.createDataFrame([(t,) for t, _ in DATE_CASES], "obs_date string")
     pattern = F.when(F.length("obs_date") == 8, F.try_to_date("obs_date", "yyyyMMdd"))

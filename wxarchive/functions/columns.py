@@ -26,22 +26,15 @@ def is_leap_year(y: Column) -> Column:
 def parse_obs_date(c="obs_date") -> Column:
     """Read a `yyyyMMdd` string as a date; NULL for anything that is not eight digits of a real day.
 
-    The check and the conversion are integer arithmetic on the eight digits: one integer cast,
-    a length and first/last character check (a cast accepts signs and surrounding spaces, the
-    text must not), and the calendar rules. The pieces are cheap, so Catalyst may copy them into
-    pushed-down filters without cost, and the result equals parsing with the `yyyyMMdd` pattern
-    at about half the cost per row.
+    The text is cut into year, month and day and cast as `yyyy-MM-dd`, which checks the calendar too. A
+    cast ignores a space or a `T` after the day, so the last character must be a digit. The
+    expression is short on purpose: Catalyst copies it into filters and keys, and code that grows
+    too long is interpreted instead of compiled, at many times the cost per row.
     """
     s = col_(c)
-    n = s.try_cast("int")
-    first, last = F.substring(s, 1, 1), F.substring(s, 8, 1)
-    eight_digits = (F.length(s) == 8) & (first >= "0") & (first <= "9") & (last >= "0") & (last <= "9") & (n >= 0)
-    y = (n / 10000).cast("int")
-    m = (n / 100).cast("int") % 100
-    d = n % 100
-    month_days = F.when(m == 2, F.when(is_leap_year(y), 29).otherwise(28)).when(m.isin(4, 6, 9, 11), 30).otherwise(31)
-    valid = eight_digits & (m >= 1) & (m <= 12) & (d >= 1) & (d <= month_days)
-    return F.when(valid, F.make_date(y, m, d))
+    last = F.substring(s, 8, 1)
+    day = F.concat(F.substring(s, 1, 4), F.lit("-"), F.substring(s, 5, 2), F.lit("-"), F.substring(s, 7, 2)).try_cast("date")
+    return F.when((F.length(s) == 8) & (last >= "0") & (last <= "9"), day)
 
 
 def country_code(c="id") -> Column:
