@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wxarchive.functions.columns import obs_year
+from wxarchive.operators.groups import deal
 from wxarchive.schemas import CORE_ELEMENTS, MISSING_SENTINEL
 
 EULER_GAMMA = 0.5772156649
@@ -69,10 +70,12 @@ def source_agreement(daily: DataFrame) -> DataFrame:
     """How often, and how closely, two sources agree on the same station, day and element.
 
     A source that gives several different values for one of these has no reading there. Source flags
-    are single characters, so the pairs within one station, day and element are few.
+    are single characters, so the pairs within one station, day and element are few. Rows are dealt by these
+    three once, and both aggregates run where they lie.
     """
     key = ["id", "obs_date", "element"]
-    rows = usable_readings(daily).where(F.col("source_flag").isNotNull())
+    usable = usable_readings(daily).where(F.col("source_flag").isNotNull())
+    rows = deal(usable.select(*key, "source_flag", "value"), *key, table=daily)
     single = rows.groupBy(*key, "source_flag").agg(F.min("value").alias("value"), F.max("value").alias("_most")).where("value = _most")
     readings = single.groupBy(*key).agg(F.array_sort(F.collect_list(F.struct("source_flag", "value"))).alias("r")).where(F.size("r") > 1)
 
