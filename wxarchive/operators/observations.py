@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wxarchive.functions.columns import country_code, days_in_year, obs_year
+from wxarchive.operators.groups import deal
 from wxarchive.schemas import CORE_ELEMENTS, DAILY_COLUMNS, MISSING_SENTINEL, TEMPERATURE_ELEMENTS
 
 SERIES_ORDER = ("id", "obs_date", "element")
@@ -300,7 +301,8 @@ def station_climate_normals(
     overlapping sources count once. A month of a year counts when it has at least `min_days`
     such days; its value is the mean of the days for temperatures and their sum for
     precipitation. The normal is the mean of the counting months over `first_year` to
-    `last_year`, reported when at least `min_years` months count.
+    `last_year`, reported when at least `min_years` months count. Rows are dealt by station, element and
+    calendar month once, and all three aggregates run where they lie.
     """
     rows = daily.where(
         F.col("element").isin("TMAX", "TMIN", "PRCP")
@@ -310,8 +312,9 @@ def station_climate_normals(
         & F.col("quality_flag").isNull()
     )
     rows = rows.where(obs_year("obs_date").between(int(first_year), int(last_year)))
-    days = rows.groupBy("id", "element", "obs_date").agg(F.avg("value").alias("day_value"))
-    months = days.groupBy("id", "element", obs_year("obs_date").alias("year"), F.month("obs_date").alias("month")).agg(
+    dated = rows.select("id", "element", "obs_date", F.month("obs_date").alias("month"), "value")
+    days = deal(dated, "id", "element", "month", table=daily).groupBy("id", "element", "month", "obs_date").agg(F.avg("value").alias("day_value"))
+    months = days.groupBy("id", "element", "month", obs_year("obs_date").alias("year")).agg(
         F.count(F.lit(1)).alias("num_days"),
         F.avg("day_value").alias("_mean"),
         F.sum("day_value").alias("_total"),
