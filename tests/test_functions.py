@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from wxarchive.functions.columns import days_in_year, parse_obs_date
 from wxarchive.functions.geo import cosines_distance_km, haversine_distance_km
 from wxarchive.operators.observations import late_arriving_rows
+from wxarchive.schemas import DAILY_RAW_SCHEMA
 from wxarchive.sources.daily import type_daily
 
 # (text, expected date) including impossible days, wrong lengths, dashes, signs and spaces.
@@ -52,9 +53,10 @@ def test_parse_obs_date_takes_eight_digits_only(spark):
     assert df.where(parse_obs_date("obs_date").isNotNull()).count() == 0
 
 
-def test_code_that_filters_and_groups_by_dates_is_compiled(spark, tables_root, capsys):
+def test_code_that_filters_and_groups_by_dates_is_compiled(spark, tmp_path, capsys):
     """The JVM interprets methods of more than 8000 bytes, which makes each row many times dearer."""
-    daily = type_daily(spark.read.parquet(f"{tables_root}/sf0.001/daily.parquet"))
+    spark.createDataFrame([("XX1", "20010101", "TMAX", 1.0, None, None, None, None, 2002)], DAILY_RAW_SCHEMA).write.parquet(f"{tmp_path}/daily")
+    daily = type_daily(spark.read.parquet(f"{tmp_path}/daily"))
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
         late_arriving_rows(daily).explain("codegen")
