@@ -7,11 +7,12 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 import tiktoken
 
-from wxarchive.llm.byte_bpe import ByteBpe, PerfectHash, decode_documents, encode_documents, token_digests
+from wxarchive.llm.byte_bpe import ByteBpe, PerfectHash, decode_documents, encode_documents, token_digests, tokenizer
 from wxarchive.llm.sharding import shard_by_weight
 from wxarchive.llm.token_counts import token_counts
 
@@ -44,6 +45,19 @@ def test_byte_bpe_equals_the_library(spark, documents, tokenizer_dir):
     assert token_digests(documents([]), raw).collect() == []
 
 
+def test_workers_forget_pieces_after_encoding(spark, documents, tokenizer_dir):
+    # Made-up words; more texts than are encoded at a time.
+    raw = (tokenizer_dir / "byte_bpe_50k.tiktoken").read_bytes()
+    docs = documents([(i, f"qzx{i} vlorp{i}") for i in range(1200)]).repartition(8).cache()
+    assert {r.doc_id for r in encode_documents(docs, raw).collect()} == set(range(1200))
+
+    def remembered(batches):
+        for _ in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([len(tokenizer(raw).known)])], names=["pieces"])
+
+    assert {r.pieces for r in docs.mapInArrow(remembered, "pieces long").collect()} == {0}
+
+
 def test_token_counts_equal_the_library(spark, documents, tokenizer_dir):
     raw = (tokenizer_dir / "piece_bpe_32k.model").read_bytes()
     library = sentencepiece.SentencePieceProcessor(model_proto=raw)

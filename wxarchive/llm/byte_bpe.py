@@ -4,7 +4,7 @@ Pre-tokens are resolved in two tiers. Most running text consists of pieces that
 themselves; a minimal perfect hash over the vocabulary finds those with one probe. The others are
 merged from single bytes: a heap holds the ranks of neighbouring pairs and a linked list joins
 them, so a pre-token of n bytes costs O(n log n), also when a text is one long run of letters.
-Results are remembered per worker up to a fixed number of pre-tokens.
+Results are remembered up to a fixed number of pre-tokens.
 """
 
 from __future__ import annotations
@@ -28,6 +28,7 @@ SPLIT_PATTERN = (
 )
 REMEMBERED = 1_000_000
 LONGEST_REMEMBERED = 64
+BATCH_TEXTS = 500  # texts whose ids are held at a time
 
 
 class PerfectHash:
@@ -169,14 +170,20 @@ def encode_documents(docs: DataFrame, rank_file: bytes, id_column: str = "doc_id
     """Encode every text: `doc_id, ids` (binary, little-endian unsigned 32-bit), in the rows' order.
 
     Each match of the split pattern is encoded on its own, without special tokens. Null and empty
-    texts have no ids; repeated rows stay repeated.
+    texts have no ids; repeated rows stay repeated. A task forgets its pre-tokens when it ends, so that
+    workers which serve later jobs do not carry them along.
     """
 
     def encode(batches):
         bpe = tokenizer(rank_file)
-        for batch in batches:
-            ids = [bpe.encode(text.as_py() or "") for text in batch.column("text")]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.binary())], names=["doc_id", "ids"])
+        try:
+            for batch in batches:
+                for first in range(0, len(batch), BATCH_TEXTS):
+                    part = batch.slice(first, BATCH_TEXTS)
+                    ids = [bpe.encode(text.as_py() or "") for text in part.column("text")]
+                    yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(ids, pa.binary())], names=["doc_id", "ids"])
+        finally:
+            bpe.known.clear()
 
     rows = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
     return rows.mapInArrow(encode, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, ids binary")
