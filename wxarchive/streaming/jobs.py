@@ -5,9 +5,10 @@ The landing folder receives the raw daily rows of each yearly file as Parquet, s
 checkpoint folder, so a stopped job resumes at the first unprocessed file.
 
 * Ingest appends typed rows through the file sink, whose commit log writes each input row once.
-* Aggregating jobs keep their groups in the state store and hand each micro-batch's changed
-  groups to `foreachBatch`, which writes them to a fresh folder and logs it when complete. A batch
-  replayed after a restart adds nothing if it was logged and is written in full if it was not. The
+* The other jobs hand each micro-batch's part of the result to `foreachBatch`, which writes it to a
+  fresh folder and logs it when complete. A batch replayed after a restart adds nothing if it was
+  logged and is written in full if it was not. Reading merges the parts, so these jobs keep no state.
+* Station activity keeps its groups in the state store and stores each micro-batch's changed ones. Its
   current result is the latest version of each group (`latest_versions`).
 """
 
@@ -92,6 +93,18 @@ def latest_versions(spark: SparkSession, path: str, keys, schema: T.StructType)
     return committed_rows(spark, path, schema).withColumn("_v", newest).where(F.col("_v") == 1).drop("_v", "batch_id")
 
 
+def _sums(*keys):
+    """Reduces a micro-batch to the sum and number of its values per group."""
+    return lambda batch: batch.groupBy(*keys).agg(F.sum("value").alias("total"), F.count("value").alias("num_values"))
+
+
+def _merged_means(spark: SparkSession, path: str, keys, schema: T.StructType) -> DataFrame:
+    """Means over all completed micro-batches that `_sums` reduced; the last field of `schema` is the mean."""
+    sums = T.StructType([*(schema[k] for k in keys), T.StructField("total", T.DoubleType()), T.StructField("num_values", T.LongType())])
+    mean = F.when(F.sum("num_values") > 0, F.sum("total") / F.sum("num_values"))
+    return committed_rows(spark, path, sums).groupBy(*keys).agg(mean.alias(schema.fieldNames()[-1]))
+
+
 # Ingest ---------------------------------------------------------------------------------------
 
 
@@ -114,14 +127,16 @@ RAINFALL_SCHEMA = T.StructType(
 
 
 def stream_rainfall_by_country_year(spark: SparkSession, landing: str, out: str, checkpoint: str, files_per_trigger: int | None = None) -> DataFrame:
-    """Mean PRCP per country and year, kept current as files land; late rows join their own year."""
+    """Mean PRCP per country and year, kept current as files land; late rows join their own year.
+
+    Each micro-batch stores its sums and numbers of values, and reading merges them.
+    """
     rows = type_daily(read_landing_stream(spark, landing, files_per_trigger))
     prcp = rows.where((F.col("element") == "PRCP") & F.col("obs_date").isNotNull())
-    means = prcp.groupBy(country_code("id").alias("country_code"), obs_year("obs_date").alias("year")).agg(
-        F.avg("value").alias("mean_rainfall")
-    )
-    run_available(means.writeStream.outputMode("update").foreachBatch(_versioned_sink(out)), checkpoint)
-    return latest_versions(spark, out, ["country_code", "year"], RAINFALL_SCHEMA)
+    rows = prcp.select(country_code("id").alias("country_code"), obs_year("obs_date").alias("year"), "value")
+    keys = ["country_code", "year"]
+    run_available(rows.writeStream.outputMode("append").foreachBatch(_versioned_sink(out, _sums(*keys))), checkpoint)
+    return _merged_means(spark, out, keys, RAINFALL_SCHEMA)
 
 
 # Unpaired temperature days --------------------------------------------------------------------
