@@ -55,6 +55,14 @@ def test_rainfall_stream_equals_batch(spark, arc, tmp_path):
     assert_same_rows(got.collect(), obs.rainfall_by_country_year(load_daily(arc)).collect(), "rainfall stream")
 
 
+def test_means_keep_no_state(spark, arc, tmp_path):
+    land(arc.daily, str(tmp_path / "in"), YEARS[:2])
+    jobs.stream_rainfall_by_country_year(spark, str(tmp_path / "in"), str(tmp_path / "rain"), str(tmp_path / "c1"))
+    jobs.stream_country_daily_mean(spark, *(str(tmp_path / p) for p in ("in", "means", "dropped", "c2")))
+    assert (tmp_path / "c1" / "commits").exists() and (tmp_path / "c2" / "means" / "commits").exists()
+    assert not list(tmp_path.rglob("state"))
+
+
 def test_unpaired_stream_drops_days_paired_later(spark, tmp_path):
     # Made-up rows: day 1 gets its TMAX one file later, day 2 never does.
     raw = spark.createDataFrame(

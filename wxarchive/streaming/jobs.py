@@ -233,18 +233,18 @@ def stream_country_daily_mean(
     """One country's daily TMAX/TMIN means over accepted rows, and the dropped late rows.
 
     Acceptance is decided per row from its file year, so the result does not depend on how files
-    are grouped into micro-batches or on the dates of other rows. The state is one row per day and
-    element of one country.
+    are grouped into micro-batches or on the dates of other rows. Each micro-batch stores its sums and
+    numbers of values per day and element, and reading merges them.
     """
     rows = type_daily(read_landing_stream(spark, landing, files_per_trigger)).where(
         F.col("id").startswith(code) & F.col("element").isin(*TEMPERATURE_ELEMENTS)
     )
     ok = accepted_within(max_delay_years)
-    means = rows.where(ok).groupBy("obs_date", "element").agg(F.avg("value").alias("mean_value"))
-    run_available(means.writeStream.outputMode("update").foreachBatch(_versioned_sink(out)), f"{checkpoint}/means")
+    accepted, keys = rows.where(ok).select("obs_date", "element", "value"), ["obs_date", "element"]
+    run_available(accepted.writeStream.outputMode("append").foreachBatch(_versioned_sink(out, _sums(*keys))), f"{checkpoint}/means")
     late = rows.where(~F.coalesce(ok, F.lit(False)))
     run_available(late.writeStream.format("parquet").option("path", dropped).outputMode("append"), f"{checkpoint}/dropped")
-    result = latest_versions(spark, out, ["obs_date", "element"], DAILY_MEAN_SCHEMA)
+    result = _merged_means(spark, out, keys, DAILY_MEAN_SCHEMA)
     return result, _read_or_empty(spark, dropped, DAILY_SCHEMA)
 
 
