@@ -188,19 +188,21 @@ def stream_heavy_rain(
 ) -> DataFrame:
     """Station-days on which the rain of three days, that day the last, reaches `threshold` tenths of a millimetre.
 
-    Each micro-batch stores its station-days' greatest readings, and reading merges them. So a row
+    Each micro-batch stores its readings, and reading keeps the greatest of a station-day. So a row
     counts however many files later it arrives, and may correct or add alerts of neighbouring days; neither the
     order of arrival nor a repeated batch changes them. `days_observed` counts the days with a reading.
     """
     rows = usable_readings(type_daily(read_landing_stream(spark, landing, files_per_trigger))).where(F.col("element") == "PRCP")
-
-    def wettest(batch: DataFrame) -> DataFrame:
-        return batch.groupBy("id", "obs_date").agg(F.max("value").alias("rain"))
-
-    run_available(rows.writeStream.outputMode("append").foreachBatch(_versioned_sink(out, wettest)), checkpoint)
+    readings = rows.select("id", "obs_date", F.col("value").alias("rain"))
+    run_available(readings.writeStream.outputMode("append").foreachBatch(_versioned_sink(out)), checkpoint)
     days = committed_rows(spark, out, DAILY_RAIN_SCHEMA).groupBy("id", "obs_date").agg(F.max("rain").alias("rain"))
-    recent = Window.partitionBy("id").orderBy(F.unix_date("obs_date")).rangeBetween(-2, 0)
-    totals = days.select("id", "obs_date", F.sum("rain").over(recent).alias("rain_3d"), F.count("rain").over(recent).cast("int").alias("days_observed"))
+    # A station has one row a day, so the two rows before hold all that can count.
+    order = Window.partitionBy("id").orderBy("obs_date")
+    earlier = days.select("*", *(F.lag(F.struct("obs_date", "rain"), k).over(order).alias(f"before_{k}") for k in (1, 2)))
+    counts = [F.coalesce(F.datediff("obs_date", f"before_{k}.obs_date") <= 2, F.lit(False)) for k in (1, 2)]
+    second, first = (F.when(near, F.col(f"before_{k}.rain")).otherwise(0.0) for k, near in zip((1, 2), counts, strict=True))
+    observed = sum((near.cast("int") for near in counts), F.lit(1))
+    totals = earlier.select("id", "obs_date", (first + second + F.col("rain")).alias("rain_3d"), observed.alias("days_observed"))
     return totals.where(F.col("rain_3d") >= threshold)
 
 
