@@ -156,18 +156,13 @@ def stream_unpaired_days(
 ) -> DataFrame:
     """Station-days with a `has` row and no `lacks` row so far; a later `lacks` row removes the day.
 
-    Each micro-batch stores which of the two elements its station-days have, and reading merges
+    Each micro-batch stores which of the two elements its rows are, and reading merges
     these flags. So the stream keeps no state, and a row counts however many files later it
     arrives. Days with an unreadable date form one group per station.
     """
     rows = type_daily(read_landing_stream(spark, landing, files_per_trigger)).where(F.col("element").isin(has, lacks))
-
-    def flags(batch: DataFrame) -> DataFrame:
-        return batch.groupBy("id", "obs_date").agg(
-            F.bool_or(F.col("element") == has).alias("has_first"), F.bool_or(F.col("element") == lacks).alias("has_second")
-        )
-
-    run_available(rows.writeStream.outputMode("append").foreachBatch(_versioned_sink(out, flags)), checkpoint)
+    flags = rows.select("id", "obs_date", (F.col("element") == has).alias("has_first"), (F.col("element") == lacks).alias("has_second"))
+    run_available(flags.writeStream.outputMode("append").foreachBatch(_versioned_sink(out)), checkpoint)
     merged = committed_rows(spark, out, UNPAIRED_FLAGS_SCHEMA).groupBy("id", "obs_date").agg(F.bool_or("has_first").alias("first"), F.bool_or("has_second").alias("second"))
     return merged.where(F.col("first") & ~F.col("second")).select("id", "obs_date")
 
